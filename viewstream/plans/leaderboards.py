@@ -44,6 +44,14 @@ FROM collapsed c JOIN enriched e ON c.id = e.id AND c.category = e.category
 QUALIFY rank <= 21
 """
 
+CATEGORY_TOP_PRODUCTS_NESTED_SQL = f"""
+WITH {COUNTS_CTE},
+top AS (SELECT * FROM enriched
+        QUALIFY row_number() OVER (PARTITION BY category ORDER BY views DESC, id) <= 20)
+SELECT category, list({{'id': id, 'name': name, 'views': views}} ORDER BY views, id) AS top_products
+FROM top GROUP BY category
+"""
+
 DAILY_CATEGORY_LEADERBOARDS_SQL = f"""
 WITH {VIEWS_CTE}, {CATALOG_CTE},
 daily AS (SELECT product, CAST(viewed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n

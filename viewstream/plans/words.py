@@ -24,6 +24,34 @@ FROM (SELECT unnest(regexp_extract_all(contents, '[A-Za-z0-9_]+')) AS word
 GROUP BY word
 """
 
+BOOKS_CTE = """books AS (SELECT DISTINCT ON (partition_no, log_offset) * FROM book_texts
+               WHERE title IS NOT NULL AND contents IS NOT NULL)"""
+
+BOOK_WORDS_SQL = f"""
+WITH {BOOKS_CTE}
+SELECT unnest(regexp_extract_all(contents, '[A-Za-z0-9_]+')) AS word, title FROM books
+"""
+
+WORD_COUNT_WITH_EMPTY_WORD_SQL = f"""
+WITH {BOOKS_CTE},
+tokens AS (SELECT unnest(regexp_extract_all(contents, '[A-Za-z0-9_]+')) AS word FROM books
+           UNION ALL
+           SELECT '' AS word FROM books WHERE regexp_matches(contents, '^([^A-Za-z0-9_]+[A-Za-z0-9_]|\\z)'))
+SELECT word, count(*) AS count FROM tokens GROUP BY word
+"""
+
+WORD_COUNT_HISTORY_SQL = f"""
+WITH {BOOKS_CTE},
+listed AS (SELECT partition_no, log_offset, logged_at,
+                  regexp_extract_all(contents, '[A-Za-z0-9_]+') AS ws FROM books),
+occurrences AS (SELECT partition_no, log_offset, logged_at, unnest(ws) AS word,
+                       CAST(unnest(range(1, len(ws) + 1)) AS INTEGER) AS position FROM listed)
+SELECT partition_no, log_offset, position, word,
+       count(*) OVER (PARTITION BY word ORDER BY logged_at, partition_no, log_offset, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM occurrences
+"""
+
 
 def book_words(books: DataFrame) -> DataFrame:
     """One row per word occurrence with the title it came from (a multiset)."""

@@ -45,3 +45,18 @@ def latest_by_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]
 def running_order(logged_at: str = "logged_at") -> list:
     """Arrival order of records: record time, then partition, then offset."""
     return [F.col(logged_at), F.col("partition_no"), F.col("log_offset")]
+
+
+def after_offsets(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
+    """Records above their partition's greatest offset already processed.
+
+    Offsets grow with arrival within a log partition, so when a log is
+    consumed in arrival order a record at or below that offset is a repeated
+    delivery of a record handled before. ``offsets`` has one entry per log
+    partition.
+    """
+    if not offsets:
+        return records
+    mapping = F.create_map(*[x for p, m in sorted(offsets.items()) for x in (F.lit(p), F.lit(m))])
+    seen = F.element_at(mapping, F.col("partition_no"))
+    return records.where(seen.isNull() | (F.col("log_offset") > seen))

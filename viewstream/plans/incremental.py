@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from viewstream.functions.columns import utc_date
 from viewstream.operators.joins import lookup_join
+from viewstream.operators.records import after_offsets
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
 from viewstream.plans.inputs import category_catalog
 from viewstream.plans.sessions import PAIR, SESSION_GAP_US
@@ -89,22 +90,13 @@ def day_slice(log: DataFrame, day: dt.date) -> DataFrame:
     return log.where((F.col("logged_at") >= F.lit(start)) & (F.col("logged_at") < F.lit(end)))
 
 
-def unseen(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
-    """Records above their partition's greatest offset of earlier runs."""
-    if not offsets:
-        return records
-    mapping = F.create_map(*[x for p, m in sorted(offsets.items()) for x in (F.lit(p), F.lit(m))])
-    seen = F.element_at(mapping, F.col("partition_no"))
-    return records.where(seen.isNull() | (F.col("log_offset") > seen))
-
-
 def run_slice(store: SliceStore, log: DataFrame, day: dt.date,
               fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
     """Fold one day of ``log`` into the store; False when the day was done."""
     done, last_run, offsets = store.done()
     if day in done:
         return False
-    part = unseen(day_slice(log, day), offsets)
+    part = after_offsets(day_slice(log, day), offsets)
     merged = fold(store.current(), part)
     part_offsets = part.groupBy("partition_no").agg(F.max("log_offset").alias("max_offset"))
     store.commit(day, last_run + 1, merged, part_offsets)

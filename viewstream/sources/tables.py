@@ -43,13 +43,15 @@ def raw_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, landing: str, name: str,
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of a landing folder that receives files of one log.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch,
-    so a log landed as time-ordered files is consumed in arrival order.
+    New files are taken oldest first (``max_files_per_trigger`` per
+    micro-batch when set), also from sub-folders, so a log landed as
+    time-ordered files is consumed in arrival order.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("latestFirst", "false")
+    reader = (spark.readStream.schema(schemas.TABLES[name]).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)

@@ -44,6 +44,22 @@ def running_count(df: DataFrame, keys: Sequence[str], block: Column, order: Sequ
             .drop("_blk", "_before", "_in"))
 
 
+def running_sum(df: DataFrame, value: str, block: Column, order: Sequence[Column],
+                out: str = "running_sum", keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows at or before this one in the
+    order (block first, then ``order`` inside the block)."""
+    blk = df.withColumn("_blk", block)
+    totals = blk.groupBy(*keys, "_blk").agg(F.sum(value).alias("_n"))
+    across = _spec(keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.withColumn("_before", F.coalesce(F.sum("_n").over(across), F.lit(0)))
+               .drop("_n"))
+    inside = _spec(keys, ["_blk"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = blk.withColumn("_in", F.sum(value).over(inside))
+    return (summed.join(offsets, [*keys, "_blk"])
+            .withColumn(out, (F.col("_before") + F.col("_in")).cast("bigint"))
+            .drop("_blk", "_before", "_in"))
+
+
 def prior_max(df: DataFrame, value: Column, block: Column, order: Sequence[Column],
               out: str = "prior_max", keys: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows strictly before this one in

@@ -50,7 +50,8 @@ def field(v: Column, name: str) -> Column:
 
 
 def json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field ('STRING', 'BIGINT', 'NULL', ...); null if absent."""
+    """JSON type name of a field ('STRING', 'BIGINT', 'VOID' for JSON null, ...);
+    null if the field is absent."""
     return F.schema_of_variant(field(v, name))
 
 
@@ -65,7 +66,7 @@ def parse_time(text: Column) -> Column:
 
 def _bad_field(v: Column, name: str, kind: str) -> Column:
     t = json_type(v, name)
-    absent_or_null = t.isNull() | (t == F.lit("NULL"))
+    absent_or_null = t.isNull() | F.is_variant_null(field(v, name))
     if kind == STRING:
         return ~absent_or_null & (t != F.lit("STRING"))
     if kind == INTEGER:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from viewstream.plans import catalog, categories, leaderboards, publish, raw, sessions, windows, words
+from viewstream.plans import catalog, categories, inputs, leaderboards, publish, raw, sessions, windows, words
 
 CASES = {
     "word_count": (words.word_count_from_logs, words.WORD_COUNT_SQL),
@@ -56,6 +56,7 @@ CASES = {
     "current_products": (catalog.current_products_from_logs, catalog.CURRENT_PRODUCTS_SQL),
     "current_shoppers": (catalog.current_shoppers_from_logs, catalog.CURRENT_SHOPPERS_SQL),
     "product_versions": (catalog.product_versions_from_logs, catalog.PRODUCT_VERSIONS_SQL),
+    "clean_views": (inputs.clean_views_from_logs, inputs.CLEAN_VIEWS_SQL),
     "decode_view_records": (raw.decode_view_records_from_logs, raw.DECODE_VIEW_RECORDS_SQL),
     "decode_product_records": (raw.decode_product_records_from_logs, raw.DECODE_PRODUCT_RECORDS_SQL),
     "decode_user_records": (raw.decode_user_records_from_logs, raw.DECODE_USER_RECORDS_SQL),

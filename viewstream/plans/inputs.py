@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from viewstream.functions.columns import event_time
 from viewstream.operators.catalog import current_catalog, listed_products
 from viewstream.operators.records import distinct_records
+from viewstream.session import ensure_utc
+from viewstream.sources import tables
+
+CLEAN_VIEWS_SQL = """
+SELECT partition_no, log_offset, logged_at, product, user_id, viewed_at,
+       date_trunc('millisecond', viewed_at) AS event_time
+FROM (SELECT DISTINCT ON (partition_no, log_offset) * FROM product_views)
+WHERE product IS NOT NULL AND viewed_at IS NOT NULL
+"""
 
 
 def not_null(*cols: str):
@@ -60,3 +69,8 @@ def book_records(books: DataFrame) -> DataFrame:
     """Distinct book records with a title and contents."""
     return distinct_records(books.where(not_null("title", "contents")),
                             columns=["title", "contents", "logged_at"])
+
+
+def clean_views_from_logs(spark, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return clean_views(tables.product_views(spark, folder))

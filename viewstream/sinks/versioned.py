@@ -110,6 +110,14 @@ class BatchFolders:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def last_batch(self) -> int | None:
+        """The greatest batch folder written so far (folder names only)."""
+        try:
+            folders = self.spark.read.parquet(self.root).select("batch")
+        except AnalysisException:
+            return None
+        return folders.agg(F.max("batch")).collect()[0][0]
+
     def read(self) -> DataFrame:
         try:
             reader = self.spark.read.option("recursiveFileLookup", "true")

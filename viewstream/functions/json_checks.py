@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING = "string"
@@ -77,10 +77,25 @@ def _bad_field(v: Column, name: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def failure_reason(value: Column, schema: Mapping[str, str]) -> Column:
-    """First failing check of a non-null value against ``schema``, or null."""
-    text = stripped(value)
-    v = parsed(value)
+def with_parsed(df: DataFrame, value: str = "record_value") -> DataFrame:
+    """Add ``_txt`` (the value without surrounding white space) and ``_v`` (its
+    VARIANT), parsed once per row.
+
+    The parse is produced by a one-element ``explode``: the optimizer cannot
+    push a filter on the checks below a generator, so a filter such as
+    ``reason IS NULL`` reads the parsed column instead of parsing the text
+    again for every reference to it.
+    """
+    stripped_df = df.withColumn("_txt", stripped(F.col(value)))
+    return stripped_df.select("*", F.explode(F.array(F.try_parse_json(F.col("_txt")))).alias("_v"))
+
+
+def failure_reason(value: Column, schema: Mapping[str, str],
+                   text: Column | None = None, v: Column | None = None) -> Column:
+    """First failing check of a non-null value against ``schema``, or null.
+    ``text`` and ``v`` are the stripped text and its VARIANT when already computed."""
+    text = stripped(value) if text is None else text
+    v = F.try_parse_json(text) if v is None else v
     is_object = (v.isNotNull() & text.startswith("{") & text.endswith("}")
                  & F.schema_of_variant(v).startswith("OBJECT"))
     keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
@@ -95,11 +110,12 @@ def failure_reason(value: Column, schema: Mapping[str, str]) -> Column:
             .when(bad, F.lit(BAD_TYPE)))
 
 
-def topic_failure_reason(topic: Column, value: Column) -> Column:
+def topic_failure_reason(topic: Column, value: Column, text: Column | None = None,
+                         v: Column | None = None) -> Column:
     """``failure_reason`` with the schema chosen by the record's topic."""
     out = F.lit(None).cast("string")
     for name, schema in TOPIC_SCHEMAS.items():
-        out = F.when(topic == F.lit(name), failure_reason(value, schema)).otherwise(out)
+        out = F.when(topic == F.lit(name), failure_reason(value, schema, text, v)).otherwise(out)
     return out
 
 

@@ -19,14 +19,15 @@ def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
                      columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record: repeated deliveries of a key collapse to one.
 
-    Only ``columns`` (plus the key) are carried, so the shuffle on the record
-    key moves narrow rows. The shuffle is keyed on the offset, not on a
-    business key, so a hot product or shopper does not land in one task.
+    Deliveries of one record are identical rows, so a plain ``distinct`` over
+    the key and the carried ``columns`` removes them; it runs as a hash
+    aggregate with a partial step before the shuffle (no sort), and the
+    shuffle moves only the carried columns. It is keyed on the record offset,
+    not on a business key, so a hot product or shopper does not land in one
+    task.
     """
-    if columns is not None:
-        keep = list(dict.fromkeys([*key, *columns]))
-        df = df.select(*keep)
-    return df.dropDuplicates(list(key))
+    keep = list(dict.fromkeys([*key, *(columns if columns is not None else df.columns)]))
+    return df.select(*keep).distinct()
 
 
 def latest_by_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]) -> DataFrame:

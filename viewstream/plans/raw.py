@@ -136,8 +136,8 @@ def checked_records(raw: DataFrame, topic: str) -> DataFrame:
     schema = J.TOPIC_SCHEMAS[topic]
     records = distinct_records(raw.where(F.col("topic") == F.lit(topic)), RAW_RECORD_KEY,
                                columns=RAW_COLUMNS)
-    return (records.withColumn("reason", J.failure_reason(F.col("record_value"), schema))
-            .withColumn("_v", J.parsed(F.col("record_value"))))
+    return (J.with_parsed(records)
+            .withColumn("reason", J.failure_reason(F.col("record_value"), schema, F.col("_txt"), F.col("_v"))))
 
 
 def _valid(checked: DataFrame, strict: bool) -> DataFrame:
@@ -189,7 +189,8 @@ def quarantined_records(raw: DataFrame) -> DataFrame:
     """Undecodable records of all three topics, unchanged, with the reason."""
     records = distinct_records(raw.where(F.col("topic").isin(*J.TOPIC_SCHEMAS)), RAW_RECORD_KEY,
                                columns=RAW_COLUMNS)
-    checked = records.withColumn("reason", J.topic_failure_reason(F.col("topic"), F.col("record_value")))
+    checked = J.with_parsed(records).withColumn(
+        "reason", J.topic_failure_reason(F.col("topic"), F.col("record_value"), F.col("_txt"), F.col("_v")))
     return quarantine(checked)
 
 

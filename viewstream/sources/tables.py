@@ -55,3 +55,20 @@ def read_log_stream(spark: SparkSession, landing: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
+
+
+def read_kafka_records(spark: SparkSession, servers: str, topics: str, streaming: bool = True,
+                       options: dict | None = None) -> DataFrame:
+    """Records of Kafka topics in the landed-log envelope of ``raw_records``:
+    topic, partition_no, log_offset, logged_at, record_key, record_value.
+
+    Needs the Kafka connector on the classpath. Values stay undecoded text, so
+    the decoding jobs (``viewstream.plans.raw``) apply unchanged.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().selectExpr(
+        "topic", "CAST(partition AS INT) AS partition_no", "offset AS log_offset",
+        "timestamp AS logged_at", "CAST(key AS STRING) AS record_key", "CAST(value AS STRING) AS record_value")

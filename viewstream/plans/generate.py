@@ -9,6 +9,7 @@ by position from dense key indexes, and the view times are a running sum of
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ def draw(seed: int, name: str, row: Column, n: Column | int) -> Column:
 
 def generate_views(spark: SparkSession, changes: DataFrame, shoppers: DataFrame, n: int,
                    seed: int = DEFAULT_SEED, start: dt.datetime = DEFAULT_START,
-                   block_rows: int = 1 << 16) -> DataFrame:
-    """Exactly ``n`` views: seq, product, user_id, viewed_at."""
+                   block_rows: int | None = None) -> DataFrame:
+    """Exactly ``n`` views: seq, product, user_id, viewed_at.
+
+    The running time is summed in blocks of about sqrt(n) rows, so both the
+    rows of one block and the per-block sums stay near sqrt(n).
+    """
+    block_rows = block_rows or max(1 << 16, math.isqrt(max(n, 1)))
     products = dense_index(current_catalog(changes), "product_id", out="p_idx")
     users = dense_index(shoppers, "user_id", out="u_idx")
     n_products = products.select(F.count(F.lit(1))).scalar()

@@ -55,3 +55,32 @@ def test_generated_views(spark, logs):
     again = sorted(generate_views(spark, changes.repartition(3), shoppers.repartition(2), n, seed=7).collect(),
                    key=lambda r: r["seq"])
     assert again == rows
+
+
+def test_generated_books_products_users(spark, folders):
+    folder = folders.get("sf0.001")
+    if folder is None:
+        pytest.skip("no sf0.001 tables")
+    from viewstream.functions.columns import words
+    from viewstream.plans.generate import generate_books, generate_products, generate_users
+    books = tables.book_texts(spark, folder)
+    vocabulary = {r["w"] for r in books.select(F.explode(words("contents")).alias("w")).distinct().collect()}
+    titles = {r["title"] for r in books.collect()}
+    made = generate_books(spark, books, 3, seed=5).collect()
+    assert sorted(r["book"] for r in made) == [0, 1, 2]
+    for row in made:
+        assert row["title"] in titles and row["contents"].endswith(".")
+        tokens = row["contents"][:-1].split(" ")
+        assert 1000 <= len(tokens) <= 9999 and set(tokens) <= vocabulary
+    changes, shoppers = tables.product_changes(spark, folder), tables.shoppers(spark, folder)
+    products = generate_products(spark, changes, 50, seed=5)
+    categories = {r["category"] for r in current_catalog(changes).collect()}
+    rows = products.collect()
+    assert len(rows) == 50 and len({r["id"] for r in rows}) == 50
+    assert {r["category"] for r in rows} <= categories
+    users = generate_users(spark, shoppers, 80, seed=5).collect()
+    assert len(users) == 80 and all(14 <= r["age"] <= 59 for r in users)
+    countries = {r["country"] for r in shoppers.collect()}
+    assert {r["country"] for r in users} <= countries
+    again = generate_users(spark, shoppers.repartition(3), 80, seed=5).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, users))

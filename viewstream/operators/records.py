@@ -43,11 +43,6 @@ def latest_by_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]
             .select(key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]))
 
 
-def running_order(logged_at: str = "logged_at") -> list:
-    """Arrival order of records: record time, then partition, then offset."""
-    return [F.col(logged_at), F.col("partition_no"), F.col("log_offset")]
-
-
 def after_offsets(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
     """Records above their partition's greatest offset already processed.
 

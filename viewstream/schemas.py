@@ -68,13 +68,6 @@ TABLES = {
 RECORD_KEY = ["partition_no", "log_offset"]
 RAW_RECORD_KEY = ["topic", "partition_no", "log_offset"]
 
-# Fields each topic's JSON value may carry, in wire order.
-TOPIC_FIELDS = {
-    "product-views": ["product", "user", "time"],
-    "products": ["id", "name", "category"],
-    "users": ["id", "name", "country", "city", "age"],
-}
-
 TOP_PRODUCT = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

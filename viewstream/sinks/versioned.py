@@ -23,17 +23,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def committed(self) -> list[int]:
-        """Committed batch ids, oldest first (one small row per batch)."""
+    def _marks(self) -> DataFrame | None:
         try:
-            marks = self.spark.read.schema("batch long").parquet(f"{self.root}/_commits")
+            return self.spark.read.schema("batch long").parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return []
-        return sorted(r["batch"] for r in marks.select("batch").distinct().collect())
+            return None
 
-    def latest(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
+    def latest(self, before: int | None = None) -> int | None:
+        """The greatest committed batch id (below ``before`` if given); one
+        aggregate row, however many batches were committed."""
+        marks = self._marks()
+        if marks is None:
+            return None
+        if before is not None:
+            marks = marks.where(F.col("batch") < F.lit(before))
+        return marks.agg(F.max("batch")).collect()[0][0]
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest committed snapshot (older than batch ``before`` if given);
@@ -42,8 +46,7 @@ class VersionedTable:
         Reading the version before the current batch makes a replayed batch
         start from the same state as its first attempt.
         """
-        done = [b for b in self.committed() if before is None or b < before]
-        batch = done[-1] if done else None
+        batch = self.latest(before)
         if batch is None:
             if self.schema is None:
                 return None
@@ -54,7 +57,8 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/v={batch}")
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        marks = self._marks()
+        return marks is not None and marks.where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
 
     def commit(self, batch_id: int, snapshot: DataFrame) -> bool:
         """Write ``snapshot`` as the version of ``batch_id``; False if already done."""

@@ -46,7 +46,9 @@ class VersionedTable:
         Reading the version before the current batch makes a replayed batch
         start from the same state as its first attempt.
         """
-        batch = self.latest(before)
+        return self.read_version(self.latest(before))
+
+    def read_version(self, batch: int | None) -> DataFrame | None:
         if batch is None:
             if self.schema is None:
                 return None
@@ -57,12 +59,13 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/v={batch}")
 
     def is_committed(self, batch_id: int) -> bool:
-        marks = self._marks()
-        return marks is not None and marks.where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
+        """Batches commit in order, so a batch is done when the latest commit is not older."""
+        last = self.latest()
+        return last is not None and last >= batch_id
 
-    def commit(self, batch_id: int, snapshot: DataFrame) -> bool:
+    def commit(self, batch_id: int, snapshot: DataFrame, check: bool = True) -> bool:
         """Write ``snapshot`` as the version of ``batch_id``; False if already done."""
-        if self.is_committed(batch_id):
+        if check and self.is_committed(batch_id):
             return False
         snapshot.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
         (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
@@ -94,9 +97,11 @@ class UpsertIndex(VersionedTable):
         self.key = list(key)
 
     def upsert(self, batch_id: int, updates: DataFrame, deleted: str | None = None) -> bool:
-        if self.is_committed(batch_id):
+        last = self.latest()
+        if last is not None and last >= batch_id:
             return False
-        return self.commit(batch_id, merge_upserts(self.read(before=batch_id), updates, self.key, deleted))
+        current = self.read_version(last)
+        return self.commit(batch_id, merge_upserts(current, updates, self.key, deleted), check=False)
 
 
 class BatchFolders:

@@ -109,3 +109,38 @@ def test_best_window_stream_drops_late_views(spark):
     assert sorted(tuple(r) for r in best.read().collect()) == expected
     # Counting the late 00:03 view would have made the best window hold 3 views.
     assert [r["count"] for r in best.read().collect()] == [2]
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Remove the newest batch from a checkpoint this test created, so that a
+    restart runs that batch id again (as after a crash before the commit)."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    return last
+
+
+def test_replayed_batches_change_nothing(spark):
+    root = scratch_folder(spark, "replay-test")
+    landing = f"{root}/landing"
+    rows = [(0, 0, "p", "u", t(0, 1), t(0, 1)), (0, 1, "p", "v", t(0, 2), t(0, 2)),
+            (1, 0, "q", "u", t(0, 10, day=2), t(0, 10, day=2))]
+    land(spark, _views(rows), schemas.PRODUCT_VIEWS, landing, 0)
+    changes = spark.createDataFrame([("p", 0, 0, t(0), ("p", "P", "A")), ("q", 0, 1, t(0), ("q", "Q", "B"))],
+                                    schemas.PRODUCT_CHANGES)
+    counts = jobs.category_count_stream(spark, landing, changes, f"{root}/counts")
+    best = jobs.product_best_window_stream(spark, landing, f"{root}/best")
+    before = (sorted(tuple(r) for r in counts.read().collect()), sorted(tuple(r) for r in best.read().collect()))
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    assert os.path.isdir(root)
+    _forget_last_commit(f"{root}/counts/checkpoints/counts")
+    _forget_last_commit(f"{root}/best/checkpoints/views")
+    counts = jobs.category_count_stream(spark, landing, changes, f"{root}/counts")
+    best = jobs.product_best_window_stream(spark, landing, f"{root}/best")
+    after = (sorted(tuple(r) for r in counts.read().collect()), sorted(tuple(r) for r in best.read().collect()))
+    assert after == before
+    assert before[0] == [("A", 2), ("B", 1)]

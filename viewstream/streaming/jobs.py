@@ -99,6 +99,27 @@ def _finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     return query
 
 
+def settled(batch_df: DataFrame, batch: int, root: str) -> DataFrame:
+    """Write a micro-batch's rows once and read them back.
+
+    The rows of a stateful stream (de-duplication, aggregation) must be
+    computed exactly once per batch: a merge that used them twice in one job
+    would run the stateful operator twice over the same state. The per-batch
+    folder is overwritten when a batch is replayed.
+    """
+    path = f"{root}/_batches/b={batch}"
+    batch_df.write.mode("overwrite").parquet(path)
+    return batch_df.sparkSession.read.schema(batch_df.schema).parquet(path)
+
+
+def _upsert_settled(index: UpsertIndex, root: str, deleted: str | None = None):
+    """Upsert each batch's rows; a replayed batch is still consumed (its state
+    stores must commit) but leaves the index as it is."""
+    def fold(batch_df: DataFrame, batch: int) -> None:
+        index.upsert(batch, settled(batch_df, batch, root), deleted)
+    return fold
+
+
 def deduplicated(records: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop repeated deliveries of a record, remembering keys for DEDUP_DELAY."""
     return (records.withWatermark("logged_at", DEDUP_DELAY)
@@ -130,7 +151,7 @@ def word_count_stream(spark: SparkSession, landing: str, root: str,
     counts = (spark.readStream.schema("word string, title string").parquet(f"{root}/staging")
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     stage_two = (counts.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, batch: index.upsert(batch, df))
+                 .foreachBatch(_upsert_settled(index, f"{root}/counts"))
                  .option("checkpointLocation", f"{root}/checkpoints/counts"))
     _finish(_run(stage_two, trigger), trigger)
     return index
@@ -148,7 +169,7 @@ def category_count_stream(spark: SparkSession, landing: str, changes: DataFrame,
               .groupBy("category").agg(F.count(F.lit(1)).alias("count")))
     index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch: index.upsert(batch, df))
+              .foreachBatch(_upsert_settled(index, f"{root}/counts"))
               .option("checkpointLocation", f"{root}/checkpoints/counts"))
     _finish(_run(writer, trigger), trigger)
     return index
@@ -171,6 +192,7 @@ def category_top_products_stream(spark: SparkSession, landing: str, changes: Dat
     boards = UpsertIndex(spark, f"{root}/boards", ["category"], BOARD)
 
     def fold(batch_df: DataFrame, batch: int) -> None:
+        batch_df = settled(batch_df, batch, f"{root}/counts")
         totals.upsert(batch, batch_df)
         if boards.is_committed(batch):
             return
@@ -423,7 +445,7 @@ def product_catalog_stream(spark: SparkSession, landing: str, root: str,
                       F.col("_l.product").isNull().alias("deleted")))
     index = UpsertIndex(spark, f"{root}/index", ["product_id"], CATALOG)
     writer = (latest.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch: index.upsert(batch, df, deleted="deleted"))
+              .foreachBatch(_upsert_settled(index, f"{root}/catalog", deleted="deleted"))
               .option("checkpointLocation", f"{root}/checkpoints/catalog"))
     _finish(_run(writer, trigger), trigger)
     return index
@@ -439,7 +461,7 @@ def shopper_profile_stream(spark: SparkSession, landing: str, root: str,
               .select("user_id", *[F.col(f"_l.{c}").alias(c) for c in fields]))
     index = UpsertIndex(spark, f"{root}/index", ["user_id"], SHOPPER)
     writer = (latest.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch: index.upsert(batch, df))
+              .foreachBatch(_upsert_settled(index, f"{root}/shoppers"))
               .option("checkpointLocation", f"{root}/checkpoints/shoppers"))
     _finish(_run(writer, trigger), trigger)
     return index
@@ -456,12 +478,11 @@ def raw_decode_stream(spark: SparkSession, landing: str, root: str,
     out["views"].schema = VIEW_RECORD
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        batch_df = batch_df.persist()
+        batch_df = settled(batch_df, batch, f"{root}/raw")
         out["views"].write(batch, raw_plans.decode_view_records(batch_df))
         out["products"].write(batch, raw_plans.decode_product_records(batch_df))
         out["users"].write(batch, raw_plans.decode_user_records(batch_df))
         out["quarantine"].write(batch, raw_plans.quarantined_records(batch_df))
-        batch_df.unpersist()
 
     writer = (raw.writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{root}/checkpoints/raw"))

@@ -226,3 +226,19 @@ def test_category_counts_sum_to_matched_views(spark, folders):
     total = categories.category_count_from_logs(spark, folder).agg(F.sum("count")).collect()[0][0]
     matched = categories.views_with_category_from_logs(spark, folder).where(F.col("category").isNotNull()).count()
     assert total == matched
+
+
+def test_daily_boards_maintained_day_by_day_equal_batch(spark, folders):
+    folder = folders.get("sf0.001")
+    if folder is None:
+        pytest.skip("no sf0.001 tables")
+    from viewstream.session import scratch_folder
+    from viewstream.sources import tables
+    views, changes = tables.product_views(spark, folder), tables.product_changes(spark, folder)
+    root = scratch_folder(spark, "daily-boards-test")
+    kept = leaderboards.maintain_daily_boards(spark, views, changes, root)
+    expected = leaderboards.daily_category_leaderboards(views, changes)
+    key = ["day", "category", "id", "name", "views", "rank"]
+    assert sorted(tuple(r) for r in kept.select(*key).collect()) == sorted(tuple(r) for r in expected.collect())
+    again = leaderboards.maintain_daily_boards(spark, views, changes, root)
+    assert again.count() == kept.count()

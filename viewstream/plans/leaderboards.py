@@ -16,6 +16,7 @@ from viewstream.operators.ranking import collapse_ties, nest_top_products, top_n
 from viewstream.plans.categories import CATALOG_CTE, VIEWS_CTE
 from viewstream.plans.inputs import category_catalog, product_view_counts, view_records
 from viewstream.session import ensure_utc
+from viewstream.sinks.versioned import BatchFolders, UpsertIndex
 from viewstream.sources import tables
 
 BOARD_SIZE = 20
@@ -139,6 +140,46 @@ def update_board(board: DataFrame, day_counts: DataFrame, n: int = BOARD_SIZE) -
     return rank_products(merged, n).select(*cols, "rank")
 
 
+def maintain_daily_boards(spark: SparkSession, views: DataFrame, changes: DataFrame, root: str,
+                          n: int = BOARD_SIZE) -> DataFrame:
+    """Keep the stored boards day by day: each UTC day's views update the
+    per-product totals (``<root>/totals``) and the boards are refreshed from
+    the previous day's boards and that day's changed products only
+    (``update_board``). Each day's boards are kept under ``<root>/boards``.
+
+    A day that is already stored is skipped, so the job can be rerun. Returns
+    all stored days' boards (None when there are no views).
+    """
+    catalog = category_catalog(changes)
+    daily = (view_records(views, ["product", "viewed_at"], ("product", "viewed_at"))
+             .withColumn("day", utc_date("viewed_at"))
+             .groupBy("product", "day").agg(F.count(F.lit(1)).alias("n")))
+    listed = (lookup_join(daily, catalog, "product", "product_id")
+              .select("day", F.col("product_id").alias("id"), "name", "category", "n")).persist()
+    days = [r["day"] for r in views.where(F.col("product").isNotNull() & F.col("viewed_at").isNotNull())
+            .select(utc_date("viewed_at").alias("day")).distinct().orderBy("day").collect()]
+    totals = UpsertIndex(spark, f"{root}/totals", ["id"])
+    boards = BatchFolders(spark, f"{root}/boards")
+    for i, day in enumerate(days):
+        if totals.is_committed(i):
+            continue
+        today = listed.where(F.col("day") == F.lit(day)).drop("day")
+        before = totals.read(before=i)
+        if before is None:
+            updated = today.withColumnRenamed("n", "views")
+        else:
+            updated = (today.join(before.select("id", F.col("views").alias("old")), "id", "left")
+                       .select("id", "name", "category",
+                               (F.col("n") + F.coalesce("old", F.lit(0))).alias("views")))
+        board_before = (boards.read().where(F.col("day") == F.lit(days[i - 1])).drop("day", "rank")
+                        if i > 0 and boards.last_batch() is not None else updated.limit(0))
+        board = update_board(board_before, updated, n).withColumn("day", F.lit(day))
+        boards.write(i, board.select("day", "category", "id", "name", "views", "rank"))
+        totals.upsert(i, updated)
+    listed.unpersist()
+    return boards.read() if days else None
+
+
 def _logs(spark: SparkSession, folder: str):
     ensure_utc(spark)
     return tables.product_views(spark, folder), tables.product_changes(spark, folder)

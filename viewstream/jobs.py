@@ -66,6 +66,12 @@ def run_category_top_products(spark: SparkSession, logs: str, target: str) -> No
     upsert(spark, boards, target, ["category"])
 
 
+def run_daily_category_leaderboards(spark: SparkSession, logs: str, target: str) -> None:
+    """Refresh the stored boards once per day of views, skipping stored days."""
+    leaderboards.maintain_daily_boards(spark, tables.product_views(spark, logs),
+                                       tables.product_changes(spark, logs), target)
+
+
 def run_product_best_window(spark: SparkSession, logs: str, target: str) -> None:
     upsert(spark, windows.product_best_window(tables.product_views(spark, logs)), target, ["product"])
 
@@ -140,6 +146,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "word_count": run_word_count,
     "category_count": run_category_count,
     "category_top_products": run_category_top_products,
+    "daily_category_leaderboards": run_daily_category_leaderboards,
     "product_best_window": run_product_best_window,
     "best_window_documents": run_best_window_documents,
     "category_count_documents": run_category_count_documents,

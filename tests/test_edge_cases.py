@@ -59,7 +59,7 @@ def as_set(df, *cols):
 def test_tokens(spark, text, expected, with_empty):
     got = {r["word"]: r["count"] for r in words.word_count(books(spark, [text])).collect()}
     assert got == {w: expected.count(w) for w in expected}
-    got_empty = {r["word"]: r["count"] for r in words.word_count_with_empty_word(books(spark, [text])).collect()}
+    got_empty = {r["word"]: r["count"] for r in words.word_count(books(spark, [text]), keep_empty=True).collect()}
     assert got_empty == {w: with_empty.count(w) for w in with_empty}
 
 
@@ -80,6 +80,8 @@ def test_latest_and_asof_category(spark):
     assert as_set(categories.category_count(views, changes), "category", "count") == {("Toys", 4)}
     assert as_set(categories.category_count_asof(views, changes), "category", "count") == {
         ("Books", 1), ("Toys", 2)}
+    assert as_set(categories.category_count(views, changes, lookup="asof"), "category", "count") == {
+        ("Books", 1), ("Toys", 2)}
 
 
 def test_deleted_and_recreated_product(spark):

@@ -109,12 +109,18 @@ GROUP BY category
 """
 
 
-def category_count(views: DataFrame, changes: DataFrame) -> DataFrame:
+def category_count(views: DataFrame, changes: DataFrame, lookup: str = "latest") -> DataFrame:
     """All-time views per current category (category, count).
 
     Views of products missing from the current catalog, or whose category is
-    null, are dropped. The category is compared as stored.
+    null, are dropped. The category is compared as stored. ``lookup="asof"``
+    counts each view under the category its product had when viewed
+    (``category_count_asof``).
     """
+    if lookup == "asof":
+        return category_count_asof(views, changes)
+    if lookup != "latest":
+        raise ValueError(f"lookup must be 'latest' or 'asof', not {lookup!r}")
     counts = product_view_counts(views)
     return (lookup_join(counts, category_catalog(changes), "product", "product_id")
             .groupBy("category").agg(F.sum("views").cast("bigint").alias("count")))

@@ -58,8 +58,12 @@ def book_words(books: DataFrame) -> DataFrame:
     return book_records(books).select(F.explode(words("contents")).alias("word"), "title")
 
 
-def word_count(books: DataFrame) -> DataFrame:
-    """Occurrences of each word over all book records: word, count."""
+def word_count(books: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Occurrences of each word over all book records: word, count.
+    ``keep_empty`` adds the empty word a regex splitter yields (see
+    ``word_count_with_empty_word``)."""
+    if keep_empty:
+        return word_count_with_empty_word(books)
     return (book_words(books).select("word")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 

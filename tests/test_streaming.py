@@ -144,3 +144,16 @@ def test_replayed_batches_change_nothing(spark):
     after = (sorted(tuple(r) for r in counts.read().collect()), sorted(tuple(r) for r in best.read().collect()))
     assert after == before
     assert before[0] == [("A", 2), ("B", 1)]
+
+
+def test_small_upsert_rewrites_one_bucket(spark):
+    root = scratch_folder(spark, "bucket-test")
+    index = UpsertIndex(spark, root, ["key"], buckets=16)
+    schema = "key string, value long"
+    index.upsert(0, spark.createDataFrame([(f"k{i}", i) for i in range(200)], schema))
+    index.upsert(1, spark.createDataFrame([("k7", 700)], schema))
+    local = root[len("file:"):] if root.startswith("file:") else root
+    assert [d for d in os.listdir(f"{local}/v=1") if d.startswith("_b=")] != []
+    assert len([d for d in os.listdir(f"{local}/v=1") if d.startswith("_b=")]) == 1
+    got = dict(tuple(r) for r in index.read().collect())
+    assert len(got) == 200 and got["k7"] == 700 and got["k8"] == 8

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,19 +89,65 @@ def merge_upserts(current: DataFrame | None, updates: DataFrame, key: Sequence[s
 
 
 class UpsertIndex(VersionedTable):
-    """One document per key; each batch replaces or deletes the keys it names."""
+    """One document per key; each batch replaces or deletes the keys it names.
+
+    Documents are spread over ``buckets`` hash buckets of the key. A batch
+    rewrites only the buckets its keys fall in (``v=<batch>/_b=<bucket>``)
+    and records, in a manifest of at most ``buckets`` rows, which version
+    holds each bucket; untouched buckets stay where they are. A small batch
+    therefore rewrites a small part of a large index.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str],
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | None = None, buckets: int = 64):
         super().__init__(spark, root, schema)
         self.key = list(key)
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def manifest(self, batch: int | None) -> dict[int, int]:
+        """Bucket -> version that holds it, as of ``batch`` (at most ``buckets`` rows)."""
+        if batch is None:
+            return {}
+        rows = self.spark.read.schema("bucket int, version long").parquet(f"{self.root}/_manifest/b={batch}")
+        return {r["bucket"]: r["version"] for r in rows.collect()}
+
+    def _read_buckets(self, placement: dict[int, int]) -> DataFrame | None:
+        if not placement:
+            return self.read_version(None)
+        paths = [f"{self.root}/v={version}/_b={bucket}" for bucket, version in sorted(placement.items())]
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        return self._read_buckets(self.manifest(self.latest(before)))
 
     def upsert(self, batch_id: int, updates: DataFrame, deleted: str | None = None) -> bool:
         last = self.latest()
         if last is not None and last >= batch_id:
             return False
-        current = self.read_version(last)
-        return self.commit(batch_id, merge_upserts(current, updates, self.key, deleted), check=False)
+        placement = self.manifest(last)
+        touched = {r["_b"] for r in updates.select(self._bucket().alias("_b")).distinct().collect()}
+        current = self._read_buckets({b: v for b, v in placement.items() if b in touched})
+        merged = merge_upserts(current, updates, self.key, deleted)
+        (merged.withColumn("_b", self._bucket())
+         .write.mode("overwrite").partitionBy("_b").parquet(f"{self.root}/v={batch_id}"))
+        try:
+            written = {r["_b"] for r in self.spark.read.parquet(f"{self.root}/v={batch_id}")
+                       .select("_b").distinct().collect()}
+        except AnalysisException:
+            written = set()
+        new_placement = {b: v for b, v in placement.items() if b not in touched}
+        new_placement.update({b: batch_id for b in written})
+        (self.spark.createDataFrame(sorted(new_placement.items()), "bucket int, version long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/b={batch_id}"))
+        (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
+         .write.mode("overwrite").parquet(f"{self.root}/_commits/b={batch_id}"))
+        return True
 
 
 class BatchFolders:

@@ -244,3 +244,14 @@ def test_daily_boards_maintained_day_by_day_equal_batch(spark, folders):
     assert sorted(tuple(r) for r in kept.select(*key).collect()) == sorted(tuple(r) for r in expected.collect())
     again = leaderboards.maintain_daily_boards(spark, views, changes, root)
     assert again.count() == kept.count()
+
+
+def test_iso_text_is_utc_in_any_session_zone(spark):
+    from viewstream.functions.columns import iso_millis
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 23, 59, 58, 123456, tzinfo=UTC),), (None,)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(iso_millis("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2026-03-02T23:59:58.123Z", None]

@@ -49,12 +49,23 @@ def utc_date(c: str | Column) -> Column:
 
 
 def iso_millis(c: str | Column) -> Column:
-    """ISO-8601 UTC text with millisecond precision and a ``Z`` suffix."""
+    """ISO-8601 UTC text with millisecond precision and a ``Z`` suffix.
+
+    Built from epoch arithmetic, so the text is UTC whatever the session time
+    zone is.
+    """
     us = micros(c)
-    whole = F.timestamp_seconds(F.floor(us / F.lit(SECOND)))
-    frac = F.lpad(F.floor(F.pmod(us, F.lit(SECOND)) / F.lit(MS)).cast("string"), 3, "0")
-    return F.when(col(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.date_format(whole, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("."), frac, F.lit("Z")))
+    of_day = F.pmod(us, F.lit(DAY))
+
+    def part(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("long").cast("string"), width, "0")
+
+    return F.concat(
+        utc_date(c).cast("string"), F.lit("T"),
+        part(F.floor(of_day / F.lit(60 * MINUTE)), 2), F.lit(":"),
+        part(F.floor(F.pmod(of_day, F.lit(60 * MINUTE)) / F.lit(MINUTE)), 2), F.lit(":"),
+        part(F.floor(F.pmod(of_day, F.lit(MINUTE)) / F.lit(SECOND)), 2), F.lit("."),
+        part(F.floor(F.pmod(of_day, F.lit(SECOND)) / F.lit(MS)), 3), F.lit("Z"))
 
 
 def duration_us(text: str) -> int:

@@ -65,10 +65,9 @@ def category_catalog(changes: DataFrame) -> DataFrame:
     return listed_products(current_catalog(changes)).select("product_id", "name", "category")
 
 
-def book_records(books: DataFrame) -> DataFrame:
-    """Distinct book records with a title and contents."""
-    return distinct_records(books.where(not_null("title", "contents")),
-                            columns=["title", "contents", "logged_at"])
+def book_records(books: DataFrame, columns: tuple[str, ...] = ("title", "contents")) -> DataFrame:
+    """Distinct book records with a title and contents, carrying only ``columns``."""
+    return distinct_records(books.where(not_null("title", "contents")), columns=list(columns))
 
 
 def clean_views_from_logs(spark, folder: str) -> DataFrame:

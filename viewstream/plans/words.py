@@ -64,7 +64,7 @@ def word_count(books: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``word_count_with_empty_word``)."""
     if keep_empty:
         return word_count_with_empty_word(books)
-    return (book_words(books).select("word")
+    return (book_records(books, ("contents",)).select(F.explode(words("contents")).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -76,7 +76,7 @@ def count_words(word_rows: DataFrame) -> DataFrame:
 def word_count_with_empty_word(books: DataFrame) -> DataFrame:
     """Word count as a regex splitter yields it: text that is empty, or starts
     with separators followed by a word character, adds one empty word."""
-    records = book_records(books)
+    records = book_records(books, ("contents",))
     empty = F.when(F.col("contents").rlike(LEADING_EMPTY_WORD_PATTERN), F.array(F.lit(""))) \
         .otherwise(F.array().cast("array<string>"))
     return (records.select(F.explode(F.concat(empty, words("contents"))).alias("word"))
@@ -86,7 +86,7 @@ def word_count_with_empty_word(books: DataFrame) -> DataFrame:
 def word_count_history(books: DataFrame, block_us: int = MINUTE) -> DataFrame:
     """Each word's running count after every occurrence, in record arrival
     order (logged_at, partition_no, log_offset) and then text order."""
-    records = book_records(books)
+    records = book_records(books, ("logged_at", "contents"))
     occurrences = (records
                    .select("partition_no", "log_offset", "logged_at",
                            F.posexplode(words("contents")).alias("pos", "word"))

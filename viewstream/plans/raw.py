@@ -185,19 +185,19 @@ def decode_user_records(raw: DataFrame, strict: bool = False) -> DataFrame:
                     J.int_field(v, "age").alias("age")))
 
 
-def quarantined_records(raw: DataFrame) -> DataFrame:
-    """Undecodable records of all three topics, unchanged, with the reason."""
+def quarantined_records(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """Undecodable records of all three topics, unchanged (``columns``), with the reason."""
     records = distinct_records(raw.where(F.col("topic").isin(*J.TOPIC_SCHEMAS)), RAW_RECORD_KEY,
-                               columns=RAW_COLUMNS)
+                               columns=columns)
     checked = J.with_parsed(records).withColumn(
         "reason", J.topic_failure_reason(F.col("topic"), F.col("record_value"), F.col("_txt"), F.col("_v")))
-    return quarantine(checked)
+    return checked.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
 def quarantine_report(raw: DataFrame) -> DataFrame:
     """Undecodable records per topic and reason: topic, reason, records."""
-    return (quarantined_records(raw).groupBy("topic", "reason")
-            .agg(F.count(F.lit(1)).alias("records")))
+    narrow = quarantined_records(raw, ["topic", "partition_no", "log_offset", "record_value"])
+    return narrow.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def topic_offset_summary(raw: DataFrame) -> DataFrame:

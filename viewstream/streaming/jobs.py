@@ -4,8 +4,10 @@ Every job reads a landing folder that receives files of one log, keeps its
 progress in a checkpoint, and writes to a sink that a restarted or replayed
 micro-batch cannot double count:
 
-- counts and current tables use Spark's stateful aggregation in update mode
-  and upsert the changed keys into a versioned index;
+- counts and current tables use Spark's stateful aggregation in update mode;
+  each micro-batch's changed rows are written once to a per-batch folder
+  (so the stateful operator runs once per batch) and then upserted into a
+  bucketed, versioned index, which ignores a batch id it already holds;
 - the view archive and the staged words use the exactly-once file sink;
 - the best-window and session jobs apply the per-record lateness rule (a
   record is judged against the greatest event time that arrived before it),

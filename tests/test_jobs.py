@@ -61,3 +61,18 @@ def test_category_count_job_and_decode_quarantine(spark, logs):
                                                    & F.col("record_value").isNotNull())
              .select("partition_no", "log_offset").distinct().count())
     assert valid + bad == total
+
+
+def test_publish_jobs_write_keyed_records(spark, logs):
+    import json
+    target = scratch_folder(spark, "publish-job")
+    jobs.run_publish_products(spark, logs, target)
+    written = spark.read.parquet(target)
+    assert written.columns == ["key", "value"]
+    rows = written.collect()
+    assert all(set(json.loads(r["value"])) == {"id", "name", "category"} for r in rows)
+    from viewstream.sinks.records import write_records
+    as_json = scratch_folder(spark, "publish-json")
+    write_records(written, as_json, fmt="json")
+    assert sorted(tuple(r) for r in spark.read.schema("key string, value string").json(as_json).collect()) == \
+        sorted(tuple(r) for r in rows)

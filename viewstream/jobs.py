@@ -7,7 +7,7 @@ rerun at any time. Append targets only ever gain documents they lack.
 
 Usage::
 
-    python -m viewstream.jobs <job> <logs folder> <target folder> [--strict]
+    python -m viewstream.jobs <job> <logs folder> <target folder> [--strict] [--master local[8]]
 """
 
 from __future__ import annotations
@@ -172,8 +172,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("logs")
     parser.add_argument("target")
     parser.add_argument("--strict", action="store_true", help="fail on the first undecodable record")
+    parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
-    spark = build_session()
+    spark = build_session(args.master)
     ensure_utc(spark)
     job = JOBS[args.job]
     if args.job.startswith("decode_"):

@@ -53,3 +53,11 @@ def test_published_products_keep_text_byte_for_byte(spark, logs):
     assert set(values) == set(current)
     assert all(values[k]["category"] == current[k]["category"] and values[k]["name"] == current[k]["name"]
                for k in values)
+
+
+def test_row_level_view_decoding_matches_record_decoding(spark, logs):
+    records = tables.raw_records(spark, logs)
+    cols = ["partition_no", "log_offset", "product", "user_id", "viewed_at"]
+    rows = raw.views_from_records(records).select(*cols).distinct()
+    assert ordered(tuple(r) for r in rows.collect()) == \
+        ordered(tuple(r) for r in raw.decode_view_records(records).select(*cols).collect())

@@ -157,3 +157,22 @@ def test_small_upsert_rewrites_one_bucket(spark):
     assert len([d for d in os.listdir(f"{local}/v=1") if d.startswith("_b=")]) == 1
     got = dict(tuple(r) for r in index.read().collect())
     assert len(got) == 200 and got["k7"] == 700 and got["k8"] == 8
+
+
+def test_view_stream_fed_by_raw_json_records(spark):
+    """Raw JSON view records (made up for the test, one of them broken) feed a
+    streaming job through the row-level decoder."""
+    from viewstream.plans import raw
+    root = scratch_folder(spark, "raw-feed-test")
+    landing = f"{root}/landing"
+    values = ['{"product":"p","user":"u","time":"2024-01-01T00:00:00Z"}',
+              '{"product":"p","user":"u","time":"2024-01-01T00:10:00.000Z"}',
+              '{"product":"p","user":"u","time":"2024-01-01T00:40:00Z"',
+              '{"product":"p","user":"u","time":"2024-01-01T00:40:00Z"}']
+    rows = [("product-views", 0, i, t(0, i), "p", v) for i, v in enumerate(values)]
+    land(spark, rows, schemas.RAW_RECORDS, landing, 0)
+    from viewstream.sources.tables import read_log_stream
+    source = raw.views_from_records(read_log_stream(spark, landing, "raw_records"))
+    unique, open_sessions = jobs.unique_product_views_stream(spark, source, f"{root}/unique")
+    got = sorted(r["viewed_at"].replace(tzinfo=UTC) for r in jobs.unique_views_so_far(unique, open_sessions).collect())
+    assert got == [t(0, 10), t(0, 40)]

@@ -185,6 +185,23 @@ def decode_user_records(raw: DataFrame, strict: bool = False) -> DataFrame:
                     J.int_field(v, "age").alias("age")))
 
 
+def views_from_records(raw: DataFrame) -> DataFrame:
+    """Typed view rows (the ``product_views`` layout) from raw view records,
+    row by row: valid ``product-views`` values become product, user_id and
+    viewed_at, the record time becomes ``logged_at``; null and undecodable
+    values are left out. No de-duplication, so it also runs on a stream; the
+    view jobs remove repeated deliveries themselves."""
+    parsed = J.with_parsed(raw.where((F.col("topic") == F.lit("product-views"))
+                                     & F.col("record_value").isNotNull()))
+    schema = J.TOPIC_SCHEMAS["product-views"]
+    v = F.col("_v")
+    return (parsed.where(J.failure_reason(F.col("record_value"), schema, F.col("_txt"), v).isNull())
+            .select("partition_no", "log_offset", "logged_at",
+                    J.string_field(v, "product").alias("product"),
+                    J.string_field(v, "user").alias("user_id"),
+                    J.parse_time(J.time_text(v, "time")).alias("viewed_at")))
+
+
 def quarantined_records(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Undecodable records of all three topics, unchanged (``columns``), with the reason."""
     records = distinct_records(raw.where(F.col("topic").isin(*J.TOPIC_SCHEMAS)), RAW_RECORD_KEY,

@@ -128,7 +128,12 @@ def deduplicated(records: DataFrame, key: list[str] | None = None) -> DataFrame:
             .dropDuplicatesWithinWatermark(key or schemas.RECORD_KEY))
 
 
-def _views(spark: SparkSession, landing: str) -> DataFrame:
+def _views(spark: SparkSession, landing: str | DataFrame) -> DataFrame:
+    """The view stream: a landing folder of typed view files, or any streaming
+    DataFrame in the ``product_views`` layout (for example
+    ``plans.raw.views_from_records`` over a Kafka source)."""
+    if isinstance(landing, DataFrame):
+        return landing
     return read_log_stream(spark, landing, "product_views")
 
 
@@ -161,7 +166,7 @@ def word_count_stream(spark: SparkSession, landing: str, root: str,
 
 # --- category count: view stream joined to the current catalog -----------------------
 
-def category_count_stream(spark: SparkSession, landing: str, changes: DataFrame, root: str,
+def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
                           trigger: str | None = None) -> UpsertIndex:
     """Views per current category into ``<root>/index``. ``changes`` is the
     product changelog, read in full before the views (a stream-static join)."""
@@ -179,7 +184,7 @@ def category_count_stream(spark: SparkSession, landing: str, changes: DataFrame,
 
 # --- leaderboard: per-product counts, boards of changed categories --------------------
 
-def category_top_products_stream(spark: SparkSession, landing: str, changes: DataFrame, root: str,
+def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
                                  n: int = BOARD_SIZE, trigger: str | None = None) -> UpsertIndex:
     """Top-``n`` board per category into ``<root>/boards``.
 
@@ -263,7 +268,7 @@ def _max_event(records: DataFrame, required: tuple[str, ...], clock_before: int
 
 # --- best closed window ---------------------------------------------------------------
 
-def product_best_window_stream(spark: SparkSession, landing: str, root: str,
+def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                                size_us: int = WINDOW_US, grace_us: int = GRACE_US,
                                trigger: str | None = None) -> UpsertIndex:
     """Best closed window per product into ``<root>/best``.
@@ -327,7 +332,7 @@ def _session_step(records: DataFrame, stored: DataFrame, clock_before: int | Non
     return before, after, others
 
 
-def unique_product_views_stream(spark: SparkSession, landing: str, root: str,
+def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                                 gap_us: int = SESSION_GAP_US, lateness_us: int = SESSION_LATENESS_US,
                                 trigger: str | None = None) -> tuple[BatchFolders, VersionedTable]:
     """Session-deduplicated views: one row per session into ``<root>/unique``,
@@ -371,7 +376,7 @@ def unique_views_so_far(unique: BatchFolders, open_sessions: VersionedTable) ->
     return unique.read().unionByName(still_open)
 
 
-def session_updates_stream(spark: SparkSession, landing: str, root: str,
+def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                            gap_us: int = SESSION_GAP_US, lateness_us: int = SESSION_LATENESS_US,
                            trigger: str | None = None) -> BatchFolders:
     """Low-latency sessions: every batch emits an ``upsert`` for each session it
@@ -421,7 +426,7 @@ def apply_session_changes(changes: DataFrame) -> DataFrame:
 
 # --- archive, catalog, shoppers, raw decode ---------------------------------------------
 
-def view_archive_stream(spark: SparkSession, landing: str, root: str,
+def view_archive_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                         trigger: str | None = None) -> str:
     """Append one archive document per view record into ``<root>/archive``."""
     views = deduplicated(_views(spark, landing))

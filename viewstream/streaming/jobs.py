@@ -18,7 +18,8 @@ Repeated deliveries are removed with ``dropDuplicatesWithinWatermark`` on the
 record key, watermarked on ``logged_at``: a repeated copy carries the
 original's record time, so copies are dropped and the de-duplication state
 stays bounded. Jobs run with ``availableNow`` by default, which processes
-what has landed and stops; pass a processing-time trigger to run forever.
+what has landed and stops; pass a processing-time trigger to run forever (the
+job then returns at once and its query is in ``spark.streams.active``).
 """
 
 from __future__ import annotations

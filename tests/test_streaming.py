@@ -176,3 +176,23 @@ def test_view_stream_fed_by_raw_json_records(spark):
     unique, open_sessions = jobs.unique_product_views_stream(spark, source, f"{root}/unique")
     got = sorted(r["viewed_at"].replace(tzinfo=UTC) for r in jobs.unique_views_so_far(unique, open_sessions).collect())
     assert got == [t(0, 10), t(0, 40)]
+
+
+def test_asof_category_stream_equals_batch(spark):
+    from viewstream.plans import categories
+    root = scratch_folder(spark, "asof-stream-test")
+    landing = f"{root}/landing"
+    changes = spark.createDataFrame([("p1", 0, 0, t(0, 0), ("p1", "n1", "Books")),
+                                     ("p1", 0, 1, t(0, 10), ("p1", "n1", "Toys")),
+                                     ("p2", 1, 0, t(0, 20), ("p2", "n2", "Toys")),
+                                     ("p2", 1, 1, t(1, 0), None)], schemas.PRODUCT_CHANGES)
+    chunks = [[(0, 0, "p1", "u", t(0, 5), t(0, 5)), (0, 1, "p1", "u", t(0, 10), t(0, 10))],
+              [(0, 1, "p1", "u", t(0, 10), t(0, 10)), (1, 0, "p2", "u", t(0, 15), t(0, 16)),
+               (1, 1, "p2", "u", t(0, 25), t(0, 26)), (1, 2, "p2", "u", t(1, 30), t(1, 31)),
+               (2, 0, "p9", "u", t(0, 30), t(0, 31))]]
+    for k, rows in enumerate(chunks):
+        land(spark, _views(rows), schemas.PRODUCT_VIEWS, landing, k)
+        index = jobs.category_count_asof_stream(spark, landing, changes, root)
+    every = spark.createDataFrame(_views([r for rows in chunks for r in rows]), schemas.PRODUCT_VIEWS)
+    expected = sorted(tuple(r) for r in categories.category_count_asof(every, changes).collect())
+    assert sorted(tuple(r) for r in index.read().collect()) == expected == [("Books", 1), ("Toys", 2)]

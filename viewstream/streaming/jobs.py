@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewstream import schemas
 from viewstream.functions.columns import doc_id, event_time, micros, words
+from viewstream.operators.joins import asof_join, version_timeline
 from viewstream.operators.ranking import nest_top_products, top_n_per_group
 from viewstream.operators.records import after_offsets
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
@@ -183,6 +184,44 @@ def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes
     return index
 
 
+# --- historical category count: each view takes the version in force when viewed ----
+
+def category_count_asof_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
+                               trigger: str | None = None) -> UpsertIndex:
+    """Views per category where each view counts under the category its product
+    had at the view's event time, into ``<root>/index``.
+
+    Each batch's distinct views are joined as-of to the version timeline of
+    ``changes`` and the per-category counts are added to the stored ones; a
+    replayed batch id finds its commit and adds nothing.
+    """
+    timeline = version_timeline(changes)
+    views = deduplicated(_views(spark, landing))
+    index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
+
+    def fold(batch_df: DataFrame, batch: int) -> None:
+        rows = settled(batch_df, batch, f"{root}/views")
+        if index.is_committed(batch):
+            return
+        timed = (rows.where(F.col("product").isNotNull() & F.col("viewed_at").isNotNull())
+                 .withColumn("event_time", event_time("viewed_at")))
+        first_us = timed.select(F.min(micros("event_time"))).scalar()
+        last_us = timed.select(F.max(micros("event_time"))).scalar()
+        counts = (asof_join(timed, timeline, "product", "event_time", first_us, last_us)
+                  .where(F.col("value").isNotNull() & F.col("value.category").isNotNull())
+                  .groupBy(F.col("value.category").alias("category"))
+                  .agg(F.count(F.lit(1)).alias("count")))
+        stored = index.read(before=batch).withColumnRenamed("count", "_old")
+        totals = (counts.join(stored, "category", "left")
+                  .select("category", (F.col("count") + F.coalesce("_old", F.lit(0))).cast("bigint").alias("count")))
+        index.upsert(batch, totals)
+
+    writer = (views.writeStream.foreachBatch(fold)
+              .option("checkpointLocation", f"{root}/checkpoints/views"))
+    _finish(_run(writer, trigger), trigger)
+    return index
+
+
 # --- leaderboard: per-product counts, boards of changed categories --------------------
 
 def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,

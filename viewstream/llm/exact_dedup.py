@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewstream.llm.corpus import read_documents, saved
+from viewstream.llm.corpus import read_documents, saved, without_rows
 
 
 def sha256(text: Column) -> Column:
@@ -60,18 +60,14 @@ def exact_copies(docs: DataFrame, digest=sha256, salts: int = 64) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns as they were."""
-    own = ["doc_id", "text_sha256"]
-    kept = saved(exact_copies(docs).where("kept").groupBy(*own).count(), "kept-texts")
-
-    def rows(ids: DataFrame) -> DataFrame:
-        same = (docs["doc_id"].eqNullSafe(ids["doc_id"])
-                & (sha256(F.coalesce(docs["text"], F.lit(""))) == ids["text_sha256"]))
-        return docs.join(ids, same, "left_semi")
-
-    repeated = kept.where("count > 1")
-    once = rows(kept.where("count = 1"))
-    return once if repeated.isEmpty() else once.unionByName(
-        rows(repeated).withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "text"]))
+    own = sha256(F.coalesce("text", F.lit("")))
+    verdicts = saved(exact_copies(docs).groupBy("doc_id", F.col("text_sha256").alias("key"), "kept").count(), "verdicts")
+    repeated = verdicts.where("kept AND count > 1").select("doc_id", "key")
+    once = without_rows(docs, verdicts.where("NOT kept OR count > 1").select("doc_id", "key"), own)
+    if repeated.isEmpty():
+        return once
+    rows = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["doc_id"]) & (own == repeated["key"]), "left_semi")
+    return once.unionByName(rows.withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "text"]))
 
 
 def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -224,7 +224,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     return ranked_by_length(pieces, groups).mapInArrow(place, f"{PIECE}, sequence_id long, offset long")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, with the lower-case word tokenizer."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_sequences(read_documents(spark, folder, "doc_id", "text"), path)
+def word_tokenizer(folder: str | None = None) -> str:
+    """Path of the lower-case word tokenizer in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return packed_sequences(read_documents(spark, folder, "doc_id", "text"), word_tokenizer())

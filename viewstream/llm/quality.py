@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.llm.corpus import read_documents, saved
+from viewstream.llm.corpus import read_documents, saved, without_rows
 
 WHITE_SPACE = r"[ \t-\r]+"
 WORD_CHARACTER = r"[^ \t-\r]"
@@ -61,7 +61,7 @@ def repeated_words(windows: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """doc_id, lang, source and the statistics of each whole text; a null text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = docs.select("doc_id", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP), text.alias("text"),
+    words = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP), text.alias("text"),
                         F.array_remove(F.split(text, WHITE_SPACE), "").alias("words"))
     n = F.size("words")
 
@@ -70,7 +70,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHARACTER))
     counted = words.select(
-        "doc_id", "lang", "source", "words", n.alias("n_words"),
+        "doc_id", "text_hash", "lang", "source", "words", n.alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
@@ -191,7 +191,13 @@ def quality_verdicts(docs: DataFrame, cut: float = 30.0) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(
         "doc_id", *(F.col(c).cast("long").alias(c) for c in counts), "base_failed",
-        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cut)).alias("kept"), "distance")
+        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cut)).alias("kept"), "distance", "text_hash")
+
+
+def without_outliers(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, all columns as they were."""
+    rejected = quality_verdicts(docs).where("NOT kept").select("doc_id", F.col("text_hash").alias("key")).distinct()
+    return without_rows(docs, saved(rejected, "rejected"), F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,11 @@ Documents then look up their places by their rank within their length.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +28,7 @@ from viewstream.llm.corpus import read_documents, saved
 
 CAPACITY = 4096
 END_ID = 1
-# Words whose ids a Python worker remembers; it starts anew beyond them.
+# Words whose ids a Python worker remembers; the words met first include the frequent ones.
 KNOWN_WORDS = 600_000
 # Rows of one length that are ranked in one group.
 RANKED_ROWS = 10_000
@@ -43,30 +45,31 @@ def worker_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def id_bytes(texts: list[str | None], path: str) -> list[bytes]:
     """Ids of each text as little-endian 32-bit integers.
 
-    The tokenizer splits at white space and drops it, so words are encoded one
-    by one and remembered. Texts with special tokens, or with separators that
-    only Python takes for white space, are encoded whole.
+    The tokenizer ignores case, splits at white space and drops it, so words
+    are encoded one by one and remembered, those before a full stop or comma
+    without it. Texts with special tokens, with a capital sigma, or with
+    separators that only Python takes for white space, are encoded whole.
     """
     tokenizer, known = worker_tokenizer(path)
 
     def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    out = []
-    for text in texts:
-        text = text or ""
-        if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            out += encode([text])
-            continue
-        words = text.split()
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, encode(new), strict=True))
-        out.append(b"".join(map(known.__getitem__, words)))
-    return out
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def whole(text: str) -> bool:
+        return "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f\u03a3")
+
+    texts = [text or "" for text in texts]
+    words = [[] if whole(text) else normalize("NFC", text).lower().split() for text in texts]
+    new = set().union(*words).difference(known)
+    ended = {w for w in new if w[-1] in ".," and w[:-1].isalpha()}
+    plain = list((new - ended).union({w[:-1] for w in ended}.difference(known), ".,"))
+    fresh = dict(zip(plain, encode(plain), strict=True))
+    fresh |= {w: (fresh.get(w[:-1]) or known[w[:-1]]) + fresh[w[-1]] for w in ended}
+    if len(known) < KNOWN_WORDS:
+        known |= fresh
+        fresh = {}
+    return [encode([text])[0] if whole(text) else b"".join(map(known.__getitem__, own)) if not fresh
+            else b"".join([known.get(w) or fresh[w] for w in own]) for text, own in zip(texts, words, strict=True)]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

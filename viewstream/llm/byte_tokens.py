@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.llm.corpus import read_documents
+from viewstream.llm.corpus import read_documents, saved
 from viewstream.llm.transducer import WHITE, ByteMerger, compiled, mapped, numbers
 
-# Words in the lexicon; this bounds what is collected and sent to the workers.
-LEXICON_WORDS = 50_000
+# Most words in the lexicon; this bounds what is collected and sent to the workers.
+LEXICON_WORDS = 200_000
 # Words whose ids a Python worker remembers.
 KNOWN_WORDS = 500_000
 # A space before other white space, where words can't be told by single spaces.
@@ -31,10 +31,15 @@ UNIT = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most frequent words after a space, with that space, counted over all texts."""
+    """Words after a space, with that space, that make up more than one in ``size`` words of all texts.
+
+    There can't be more than ``size`` of them, however large the corpus is.
+    """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
-    top = words.where(~F.col("word").rlike(r"\s") & (F.length("word").between(1, 64))).orderBy(F.desc("count"), "word").limit(size)
-    return [" " + r["word"] for r in top.collect()]
+    counts = saved(words, "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    plain = ~F.col("word").rlike(r"\s") & F.length("word").between(1, 64)
+    return sorted(" " + r["word"] for r in counts.where(plain & (F.col("count") * size > total)).collect())
 
 
 class Lexicon:

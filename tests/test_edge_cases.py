@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewstream import schemas
 from viewstream.functions.columns import DAY
+from viewstream.functions import json_checks
 from viewstream.plans import categories, leaderboards, raw, sessions, windows, words
 from viewstream.plans.leaderboards import update_board
 
@@ -255,3 +256,12 @@ def test_iso_text_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2026-03-02T23:59:58.123Z", None]
+
+
+def test_json_values_are_exactly_one_object(spark):
+    values = [('{"product":"a"}', None), ('{"product":"a"}{"product":"b"}', "malformed"), ('{"product":"a"},{"product":"b"}', "malformed"),
+              ('{"product":"a"} x}', "malformed"), ('{"time":"2026-03-02T10:00Z"}', None), ('{"time":"2026-03-02T10:00+02:00"}', None),
+              ('{"time":"soon"}', "bad_type")]
+    df = spark.createDataFrame([(k, v) for k, (v, _) in enumerate(values)], "k int, record_value string")
+    reason = json_checks.failure_reason(F.col("record_value"), json_checks.TOPIC_SCHEMAS["product-views"])
+    assert [r["reason"] for r in df.withColumn("reason", reason).orderBy("k").collect()] == [r for _, r in values]

@@ -196,3 +196,13 @@ def test_asof_category_stream_equals_batch(spark):
     every = spark.createDataFrame(_views([r for rows in chunks for r in rows]), schemas.PRODUCT_VIEWS)
     expected = sorted(tuple(r) for r in categories.category_count_asof(every, changes).collect())
     assert sorted(tuple(r) for r in index.read().collect()) == expected == [("Books", 1), ("Toys", 2)]
+
+
+def test_records_of_a_lagging_partition_count(spark):
+    root = scratch_folder(spark, "lagging-test")
+    changes = spark.createDataFrame([("p", 0, 0, t(0), ("p", "n", "X")), ("q", 1, 0, t(0), ("q", "m", "Y"))], schemas.PRODUCT_CHANGES)
+    for chunk, (partition, product, hour) in enumerate([(0, "p", 12), (1, "q", 9), (1, "q", 9)]):
+        views = [(partition, o, product, "u", t(hour, o), t(hour, o)) for o in range(5)]
+        land(spark, _views(views), schemas.PRODUCT_VIEWS, f"{root}/landing", chunk)
+        index = jobs.category_count_stream(spark, f"{root}/landing", changes, root)
+    assert sorted(tuple(r) for r in index.read().collect()) == [("X", 5), ("Y", 5)]

@@ -40,9 +40,26 @@ def stripped(value: Column) -> Column:
     return F.regexp_replace(value, r"^\s+|\s+$", "")
 
 
+def guarded(text: Column) -> Column:
+    """VARIANT of an array of the JSON text and its own checksum.
+
+    The parser ignores what follows a complete value. Inside an array it can't:
+    anything after the text's first value makes the array invalid or moves the
+    checksum from its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text.cast("binary")), F.lit('"]')))
+
+
+def only_value(array: Column, text: Column) -> Column:
+    """The single JSON value of ``text`` from its ``guarded`` array, or null if there is more or less than one."""
+    checksum = F.try_variant_get(array, "$[1]", "string")
+    return F.when(checksum == F.md5(text.cast("binary")), F.try_variant_get(array, "$[0]", "variant"))
+
+
 def parsed(value: Column) -> Column:
-    """VARIANT of the value, or null when it is not valid JSON."""
-    return F.try_parse_json(stripped(value))
+    """VARIANT of the value, or null when it is not exactly one JSON value."""
+    text = stripped(value)
+    return only_value(guarded(text), text)
 
 
 def field(v: Column, name: str) -> Column:
@@ -60,8 +77,9 @@ def time_text(v: Column, name: str) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """UTC instant of ISO-8601 text with a zone, null when it is not one."""
-    return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
+    """UTC instant of ISO-8601 text with a zone, null when it is not one. Seconds may be left out."""
+    full = F.regexp_replace(text, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(ISO_DATE_TIME), full.try_cast("timestamp"))
 
 
 def _bad_field(v: Column, name: str, kind: str) -> Column:
@@ -87,7 +105,8 @@ def with_parsed(df: DataFrame, value: str = "record_value") -> DataFrame:
     again for every reference to it.
     """
     stripped_df = df.withColumn("_txt", stripped(F.col(value)))
-    return stripped_df.select("*", F.explode(F.array(F.try_parse_json(F.col("_txt")))).alias("_v"))
+    guarded_df = stripped_df.select("*", F.explode(F.array(guarded(F.col("_txt")))).alias("_guarded"))
+    return guarded_df.withColumn("_v", only_value(F.col("_guarded"), F.col("_txt"))).drop("_guarded")
 
 
 def failure_reason(value: Column, schema: Mapping[str, str],
@@ -95,7 +114,7 @@ def failure_reason(value: Column, schema: Mapping[str, str],
     """First failing check of a non-null value against ``schema``, or null.
     ``text`` and ``v`` are the stripped text and its VARIANT when already computed."""
     text = stripped(value) if text is None else text
-    v = F.try_parse_json(text) if v is None else v
+    v = only_value(guarded(text), text) if v is None else v
     is_object = (v.isNotNull() & text.startswith("{") & text.endswith("}")
                  & F.schema_of_variant(v).startswith("OBJECT"))
     keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))

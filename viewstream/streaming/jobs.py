@@ -14,10 +14,9 @@ micro-batch cannot double count:
   which a per-batch watermark cannot express, so they keep their clock and
   open windows or sessions in versioned state tables inside ``foreachBatch``.
 
-Repeated deliveries are removed with ``dropDuplicatesWithinWatermark`` on the
-record key, watermarked on ``logged_at``: a repeated copy carries the
-original's record time, so copies are dropped and the de-duplication state
-stays bounded. Jobs run with ``availableNow`` by default, which processes
+Repeated deliveries are removed with ``dropDuplicates`` on the record key and no
+watermark: a log partition may lag behind the others by any time, and a
+watermark would drop its records. The state store keeps one key for each record. Jobs run with ``availableNow`` by default, which processes
 what has landed and stops; pass a processing-time trigger to run forever (the
 job then returns at once and its query is in ``spark.streams.active``).
 """
@@ -43,9 +42,6 @@ from viewstream.plans.sessions import PAIR, SESSION_GAP_US, SESSION_LATENESS_US
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
 from viewstream.sources.tables import read_log_stream
 
-# How long a record key is remembered for de-duplication, in record time.
-DEDUP_DELAY = "1 hour"
-
 WORD_COUNT = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 CATEGORY_COUNT = T.StructType([T.StructField("category", T.StringType()),
                                T.StructField("count", T.LongType())])
@@ -125,9 +121,8 @@ def _upsert_settled(index: UpsertIndex, root: str, deleted: str | None = None):
 
 
 def deduplicated(records: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Drop repeated deliveries of a record, remembering keys for DEDUP_DELAY."""
-    return (records.withWatermark("logged_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(key or schemas.RECORD_KEY))
+    """Drop repeated deliveries of a record, however late they or the record come."""
+    return records.dropDuplicates(key or schemas.RECORD_KEY)
 
 
 def _views(spark: SparkSession, landing: str | DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ that insults often go with doesn't count against a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,37 +56,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(total + self.intercept)))
 
 
-def swaps(row: np.ndarray, feature: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def swaps(count: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """For each two names of a kind: features that a swap removes and adds, and in how many texts it can be made."""
     out = []
     for terms in IDENTITY_TERMS:
         own = [np.unique(buckets(Words([t]))[1]) for t in terms]
-        named = [len(np.unique(row[feature == f[0]])) for f in own]
+        named = [int(count[f[0]]) for f in own]
         out += [(np.setdiff1d(a, b), np.setdiff1d(b, a), n) for a, n in zip(own, named, strict=True) if n
                 for b in own if b is not a]
     return out
 
 
-def fitted(texts: list[str], toxic: np.ndarray, swap_penalty: float = SWAP_PENALTY, steps: int = 400) -> ToxicityModel:
-    """Fit the model; the penalty is the mean squared change of the log odds over all swaps in the labelled texts."""
-    rows, features, first = [], [], 0
+def feature_pairs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's place and its features, for one run of texts after the other."""
+    first = 0
     for part in pieces(texts):
         text, feature = buckets(Words(part))
         pairs = np.unique(text * BUCKETS + feature)
-        rows.append(pairs // BUCKETS + first)
-        features.append(pairs % BUCKETS)
+        yield pairs // BUCKETS + first, pairs % BUCKETS
         first += len(part)
-    row, feature = np.concatenate([*rows, np.zeros(0, int)]), np.concatenate([*features, np.zeros(0, int)])
+
+
+def fitted(texts: list[str], toxic: np.ndarray, swap_penalty: float = SWAP_PENALTY, steps: int = 400) -> ToxicityModel:
+    """Fit the model; the penalty is the mean squared change of the log odds over all swaps in the labelled texts.
+
+    Features are counted first, and only those that are used are kept in memory.
+    """
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
-    with_toxic = np.bincount(feature, toxic[row], BUCKETS)
-    count = np.bincount(feature, minlength=BUCKETS)
+    with_toxic, count = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for row, feature in feature_pairs(texts):
+        np.add.at(with_toxic, feature, toxic[row])
+        np.add.at(count, feature, 1)
     strength = np.abs(with_toxic - share * count) / np.sqrt(share * (1 - share) * count + 1)
-    exchanged = swaps(row, feature)
+    exchanged = swaps(count)
     chosen = np.unique(np.concatenate([np.argsort(-strength, kind="stable")[:FEATURES], *(np.r_[a, b] for a, b, _ in exchanged)]))
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
-    used = place[feature] >= 0
-    row, column = row[used], place[feature[used]]
+    kept = [(row[used], place[feature[used]]) for row, feature in feature_pairs(texts) for used in [place[feature] >= 0]]
+    row, column = (np.concatenate([np.zeros(0, int), *own]) for own in (zip(*kept, strict=True) if kept else ([], [])))
     changes = np.zeros((len(exchanged), len(chosen)))
     for k, (gone, new, n) in enumerate(exchanged):
         changes[k, place[gone]] -= np.sqrt(n)

@@ -56,58 +56,100 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(total + self.intercept)))
 
 
-def swaps(count: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def swaps(count: dict[int, int]) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """For each two names of a kind: features that a swap removes and adds, and in how many texts it can be made."""
     out = []
     for terms in IDENTITY_TERMS:
-        own = [np.unique(buckets(Words([t]))[1]) for t in terms]
-        named = [int(count[f[0]]) for f in own]
+        own = [features_of(t) for t in terms]
+        named = [count.get(int(f[0]), 0) for f in own]
         out += [(np.setdiff1d(a, b), np.setdiff1d(b, a), n) for a, n in zip(own, named, strict=True) if n
                 for b in own if b is not a]
     return out
 
 
-def feature_pairs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's place and its features, for one run of texts after the other."""
+def features_of(text: str) -> np.ndarray:
+    return np.unique(buckets(Words([text]))[1])
+
+
+def feature_pairs(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For one run of texts after the other: its bounds, and each text's place in it with each of its features."""
     first = 0
     for part in pieces(texts):
         text, feature = buckets(Words(part))
         pairs = np.unique(text * BUCKETS + feature)
-        yield pairs // BUCKETS + first, pairs % BUCKETS
+        yield first, first + len(part), pairs // BUCKETS, pairs % BUCKETS
         first += len(part)
 
 
-def fitted(texts: list[str], toxic: np.ndarray, swap_penalty: float = SWAP_PENALTY, steps: int = 400) -> ToxicityModel:
-    """Fit the model; the penalty is the mean squared change of the log odds over all swaps in the labelled texts.
+def counted_features(labelled: DataFrame) -> DataFrame:
+    """feature, and how many labelled texts (``texts``) and toxic ones (``toxic``) have it."""
+    def count(batches):
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy()
+            for first, last, row, feature in feature_pairs(batch.column("text").to_pylist()):
+                found, place = np.unique(feature, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(np.bincount(place, minlength=len(found))),
+                     pa.array(np.bincount(place, toxic[first:last][row], len(found)))], ["feature", "texts", "toxic"])
 
-    Features are counted first, and only those that are used are kept in memory.
-    """
-    share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
-    with_toxic, count = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for row, feature in feature_pairs(texts):
-        np.add.at(with_toxic, feature, toxic[row])
-        np.add.at(count, feature, 1)
-    strength = np.abs(with_toxic - share * count) / np.sqrt(share * (1 - share) * count + 1)
-    exchanged = swaps(count)
-    chosen = np.unique(np.concatenate([np.argsort(-strength, kind="stable")[:FEATURES], *(np.r_[a, b] for a, b, _ in exchanged)]))
-    place = np.full(BUCKETS, -1)
+    return (labelled.select("text", "toxic").mapInArrow(count, "feature long, texts long, toxic double")
+            .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+
+
+def present_features(labelled: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """doc_id, toxic and one bit for each of the ``chosen`` features; one row per doc_id."""
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    kept = [(row[used], place[feature[used]]) for row, feature in feature_pairs(texts) for used in [place[feature] >= 0]]
-    row, column = (np.concatenate([np.zeros(0, int), *own]) for own in (zip(*kept, strict=True) if kept else ([], [])))
-    changes = np.zeros((len(exchanged), len(chosen)))
+    shared = labelled.sparkSession.sparkContext.broadcast(place)
+
+    def present(batches):
+        for batch in batches:
+            for first, last, row, feature in feature_pairs(batch.column("text").to_pylist()):
+                own = shared.value[feature]
+                table = np.zeros((last - first, len(chosen)), bool)
+                table[row[own >= 0], own[own >= 0]] = True
+                bits = pa.array([r.tobytes() for r in np.packbits(table, axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in ("doc_id", "toxic")), bits],
+                                                 ["doc_id", "toxic", "bits"])
+
+    return (labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic")
+            .mapInArrow(present, "doc_id long, toxic double, bits binary")
+            .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("bits").alias("bits")))
+
+
+def fitted(labelled: DataFrame, swap_penalty: float = SWAP_PENALTY, steps: int = 400) -> ToxicityModel:
+    """Fit the model to ``labelled`` (doc_id, text, toxic as double), at most ``TRAINING_TEXTS`` documents.
+
+    The penalty is the mean squared change of the log odds over all swaps in the
+    labelled texts. Texts stay with the executors: the driver takes one bit for
+    each document and feature in use. Without documents all scores are near 0.
+    """
+    size, share = labelled.agg(F.count("toxic"), F.avg("toxic")).first()
+    share = float(np.clip(share or 0.0, 1e-3, 1 - 1e-3))
+    names = np.unique(np.concatenate([features_of(t) for terms in IDENTITY_TERMS for t in terms]))
+    strength = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt(share * (1 - share) * F.col("texts") + 1)
+    best = (counted_features(labelled).orderBy(F.col("feature").isin(names.tolist()).desc(), strength.desc(), "feature")
+            .limit(FEATURES + len(names)).collect()) if size else []
+    exchanged = swaps({r["feature"]: r["texts"] for r in best})
+    chosen = np.union1d(names, np.array([r["feature"] for r in best], np.int64))
+    rows = present_features(labelled, chosen).collect() if size else []
+    toxic = np.array([r["toxic"] for r in rows], np.float32)
+    present = np.empty((len(rows), len(chosen)), np.float32)
+    for k, r in enumerate(rows):
+        present[k] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), count=len(chosen))
+    changes = np.zeros((len(exchanged), len(chosen)), np.float32)
     for k, (gone, new, n) in enumerate(exchanged):
-        changes[k, place[gone]] -= np.sqrt(n)
-        changes[k, place[new]] += np.sqrt(n)
+        changes[k, np.searchsorted(chosen, gone)] -= np.sqrt(n)
+        changes[k, np.searchsorted(chosen, new)] += np.sqrt(n)
     changes /= np.sqrt(max(1, sum(n for _, _, n in exchanged)))
-    weights, intercept = np.zeros(len(chosen)), np.log(share / (1 - share))
+    weights, intercept = np.zeros(len(chosen), np.float32), np.log(share / (1 - share))
     speed, speed_0 = np.full(len(chosen), 1e-8), 1e-8
-    for _ in range(steps if len(texts) else 0):
-        error = 1 / (1 + np.exp(-(np.bincount(row, weights[column], len(texts)) + intercept))) - toxic
-        slope = (np.bincount(column, error[row], len(chosen)) / len(texts) + RIDGE * weights
-                 + 2 * swap_penalty * changes.T @ (changes @ weights))
+    for _ in range(steps if rows else 0):
+        error = (1 / (1 + np.exp(-(present @ weights + intercept))) - toxic).astype(np.float32)
+        slope = error @ present / len(rows) + RIDGE * weights + 2 * swap_penalty * (changes @ weights) @ changes
         speed += slope ** 2
         speed_0 += error.mean() ** 2
-        weights -= 0.3 * slope / np.sqrt(speed)
+        weights -= (0.3 * slope / np.sqrt(speed)).astype(np.float32)
         intercept -= 0.3 * error.mean() / np.sqrt(speed_0)
     table = np.zeros(BUCKETS, np.float32)
     table[chosen] = weights
@@ -134,6 +176,5 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = (spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(0, 5) & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-    rows = docs.join(F.broadcast(labels), "doc_id").select("text", "toxic").toPandas()  # at most TRAINING_TEXTS labels
-    model = fitted([t or "" for t in rows["text"]], rows["toxic"].to_numpy(np.float64))
+    model = fitted(docs.join(F.broadcast(labels), "doc_id").withColumn("toxic", F.col("toxic").cast("double")))
     return scored(docs, model).select("doc_id", held_out(0, 5).alias("held_out"), "score", "predicted")

@@ -247,6 +247,36 @@ def test_daily_boards_maintained_day_by_day_equal_batch(spark, folders):
     assert again.count() == kept.count()
 
 
+def test_daily_boards_follow_late_views_gaps_and_moved_products(spark):
+    from viewstream.session import scratch_folder
+
+    def view(offset, day, product="p"):
+        at = dt.datetime(2024, 1, day, 12, tzinfo=UTC)
+        return (0, offset, at, product, "u", at)
+
+    def changes(*categories):
+        at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+        return spark.createDataFrame([("p", 0, k, at, ("p", "P", c)) for k, c in enumerate(categories)], schemas.PRODUCT_CHANGES)
+
+    def board(*rows):
+        return [(dt.date(2024, 1, day), category, "p", "P", n, 1) for day, category, n in rows]
+
+    root = scratch_folder(spark, "changing-boards-test")
+    views = [view(0, 2), view(1, 4)]
+    late = [*views, view(2, 1)]
+    # A view of an unlisted product still adds a day.
+    longer = [*late, view(3, 5, "unlisted")]
+    for own, catalog, expected in [
+            (views, changes("X"), board((2, "X", 1), (3, "X", 1), (4, "X", 2))),
+            (late, changes("X"), board((1, "X", 1), (2, "X", 2), (3, "X", 2), (4, "X", 3))),
+            (longer, changes("X"), board((1, "X", 1), (2, "X", 2), (3, "X", 2), (4, "X", 3), (5, "X", 3))),
+            (longer, changes("X", "Z"), board((1, "Z", 1), (2, "Z", 2), (3, "Z", 2), (4, "Z", 3), (5, "Z", 3)))]:
+        log = spark.createDataFrame(own, schemas.PRODUCT_VIEWS)
+        kept = leaderboards.maintain_daily_boards(spark, log, catalog, root)
+        assert sorted(tuple(r) for r in kept.collect()) == expected
+        assert sorted(tuple(r) for r in leaderboards.daily_category_leaderboards(log, catalog).collect()) == expected
+
+
 def test_iso_text_is_utc_in_any_session_zone(spark):
     from viewstream.functions.columns import iso_millis
     df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 23, 59, 58, 123456, tzinfo=UTC),), (None,)], "ts timestamp")

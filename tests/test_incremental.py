@@ -45,6 +45,24 @@ def test_late_view_merges_sessions_across_slices(spark):
     assert [(r["product"], r["viewed_at"].replace(tzinfo=UTC)) for r in got] == [("p", day(1, 0).replace(minute=15))]
 
 
+def test_a_growing_day_and_a_moved_product_equal_the_batch_result(spark):
+    def product(offset, category):
+        return ("p", 0, offset, day(1), ("p", "P", category))
+
+    rows = [(0, 0, day(1, 9), "p", "u", day(1, 9)), (0, 1, day(2, 9), "p", "u", day(2, 9))]
+    # Logged later on a date that was already run, once in a partition that lags behind.
+    later = [(0, 2, day(2, 20), "p", "u", day(2, 20)), (1, 0, day(1, 8), "q", "u", day(1, 8))]
+    root = scratch_folder(spark, "growing-day-test")
+    first = spark.createDataFrame([product(0, "X")], schemas.PRODUCT_CHANGES)
+    moved = spark.createDataFrame([product(0, "X"), product(1, "Z"), ("q", 1, 0, day(1), ("q", "Q", "X"))],
+                                  schemas.PRODUCT_CHANGES)
+    runs = [(rows, first, [("X", 2)]), (rows + later, moved, [("X", 1), ("Z", 3)]), (rows + later, moved, [("X", 1), ("Z", 3)])]
+    for views, changes, expected in runs:
+        got = incremental.category_count_incremental(spark, spark.createDataFrame(views, schemas.PRODUCT_VIEWS), changes, root)
+        assert sorted(tuple(r) for r in got.collect()) == expected
+    assert incremental.SliceStore(spark, root).done()[1] == 3
+
+
 @pytest.mark.parametrize("name", ["word_count_incremental", "category_count_incremental",
                                   "unique_product_views_incremental"])
 def test_incremental_equals_batch(spark, folders, name):

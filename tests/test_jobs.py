@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from viewstream import jobs
+from viewstream import jobs, schemas
 from viewstream.plans import categories, publish, raw, words
 from viewstream.session import scratch_folder
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex
@@ -76,3 +78,23 @@ def test_publish_jobs_write_keyed_records(spark, logs):
     write_records(written, as_json, fmt="json")
     assert sorted(tuple(r) for r in spark.read.schema("key string, value string").json(as_json).collect()) == \
         sorted(tuple(r) for r in rows)
+
+
+def test_rerun_on_changed_logs_replaces_the_reports(spark):
+    """Times and ids are made up: a product moves to another category and a session grows."""
+    at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    views = [(0, k, at + dt.timedelta(minutes=10 * k), "p", "u", at + dt.timedelta(minutes=10 * k)) for k in range(2)]
+    changes = [("p", 0, k, at, ("p", "P", c)) for k, c in enumerate("XZ")]
+    counted, unique, published = (scratch_folder(spark, f"rerun-{k}") for k in range(3))
+    for n in (1, 2):
+        logs = scratch_folder(spark, "rerun-logs")
+        spark.createDataFrame(views[:n], schemas.PRODUCT_VIEWS).write.parquet(f"{logs}/product_views.parquet")
+        spark.createDataFrame(changes[:n], schemas.PRODUCT_CHANGES).write.parquet(f"{logs}/product_changes.parquet")
+        jobs.run_category_count(spark, logs, counted)
+        jobs.run_category_top_products(spark, logs, f"{counted}-boards")
+        jobs.run_unique_product_views(spark, logs, unique)
+        jobs.run_publish_views(spark, logs, published)
+        assert rows(UpsertIndex(spark, counted, ["category"]).read()) == [("XZ"[n - 1], n)]
+        assert [r["category"] for r in UpsertIndex(spark, f"{counted}-boards", ["category"]).read().collect()] == ["XZ"[n - 1]]
+        assert UpsertIndex(spark, unique, ["product", "user_id", "viewed_at"]).read().count() == 1
+    assert spark.read.parquet(published).count() == 3

@@ -1,9 +1,10 @@
 """Batch jobs: run a report over landed logs and write it where it is read.
 
 Each job takes the folder of landed logs and a target folder. Index targets
-are versioned upsert tables (``viewstream.sinks.versioned``): every run is a
-new version that replaces the documents of the keys it names, so a job can be
-rerun at any time. Append targets only ever gain documents they lack.
+are versioned tables (``viewstream.sinks.versioned``): every run of a report
+is a new version of the whole index, so a document whose key has left the
+report is gone; the product index is updated and deleted from key by key.
+Archives only ever gain documents they lack, and published logs gain records.
 
 Usage::
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewstream.operators.records import latest_by_key
 from viewstream.plans import catalog, categories, inputs, leaderboards, publish, raw, sessions, windows, words
-from viewstream.session import build_session, ensure_utc
+from viewstream.session import build_session, ensure_utc, scratch_folder
 from viewstream.sinks.records import write_records
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
 from viewstream.sources import tables
@@ -31,12 +32,21 @@ def _next_run(index: VersionedTable) -> int:
     return 0 if latest is None else latest + 1
 
 
-def upsert(spark: SparkSession, df: DataFrame, target: str, key: list[str],
-           deleted: str | None = None) -> UpsertIndex:
-    """Replace (or, with ``deleted``, remove) the documents of the keys in ``df``."""
+def replace(spark: SparkSession, report: DataFrame, target: str, key: list[str]) -> None:
+    """Make the index hold the documents of ``report`` and no others."""
     index = UpsertIndex(spark, target, key)
-    index.upsert(_next_run(index), df, deleted)
-    return index
+    index.replace(_next_run(index), report)
+
+
+def upsert(spark: SparkSession, df: DataFrame, target: str, key: list[str], deleted: str) -> None:
+    """Replace the documents of the keys in ``df``, or remove those flagged ``deleted``.
+
+    The merge uses its input several times, so it is computed once and read back.
+    """
+    staged = scratch_folder(spark, "updates")
+    df.write.parquet(staged)
+    index = UpsertIndex(spark, target, key)
+    index.upsert(_next_run(index), spark.read.schema(df.schema).parquet(staged), deleted)
 
 
 def append_new(spark: SparkSession, df: DataFrame, target: str, key: list[str]) -> BatchFolders:
@@ -48,47 +58,47 @@ def append_new(spark: SparkSession, df: DataFrame, target: str, key: list[str])
 
 
 def run_word_count(spark: SparkSession, logs: str, target: str) -> None:
-    """Stage word rows, read them back, count them and upsert one document per word."""
+    """Stage word rows, read them back, count them and index one document per word."""
     staged = f"{target}/staging"
     words.book_words(tables.book_texts(spark, logs)).write.mode("overwrite").parquet(staged)
     counts = words.count_words(spark.read.schema("word string, title string").parquet(staged))
-    upsert(spark, counts, f"{target}/index", ["word"])
+    replace(spark, counts, f"{target}/index", ["word"])
 
 
 def run_category_count(spark: SparkSession, logs: str, target: str) -> None:
     counts = categories.category_count(tables.product_views(spark, logs), tables.product_changes(spark, logs))
-    upsert(spark, counts, target, ["category"])
+    replace(spark, counts, target, ["category"])
 
 
 def run_category_top_products(spark: SparkSession, logs: str, target: str) -> None:
     boards = leaderboards.category_top_products_nested(tables.product_views(spark, logs),
                                                        tables.product_changes(spark, logs))
-    upsert(spark, boards, target, ["category"])
+    replace(spark, boards, target, ["category"])
 
 
 def run_daily_category_leaderboards(spark: SparkSession, logs: str, target: str) -> None:
-    """Refresh the stored boards once per day of views, skipping stored days."""
+    """Refresh the stored boards day by day, from the first day that changed."""
     leaderboards.maintain_daily_boards(spark, tables.product_views(spark, logs),
                                        tables.product_changes(spark, logs), target)
 
 
 def run_product_best_window(spark: SparkSession, logs: str, target: str) -> None:
-    upsert(spark, windows.product_best_window(tables.product_views(spark, logs)), target, ["product"])
+    replace(spark, windows.product_best_window(tables.product_views(spark, logs)), target, ["product"])
 
 
 def run_best_window_documents(spark: SparkSession, logs: str, target: str) -> None:
-    upsert(spark, windows.best_window_documents(tables.product_views(spark, logs)), target, ["key"])
+    replace(spark, windows.best_window_documents(tables.product_views(spark, logs)), target, ["key"])
 
 
 def run_category_count_documents(spark: SparkSession, logs: str, target: str) -> None:
     docs = categories.category_count_documents(tables.product_views(spark, logs),
                                                tables.product_changes(spark, logs))
-    upsert(spark, docs, target, ["key"])
+    replace(spark, docs, target, ["key"])
 
 
 def run_unique_product_views(spark: SparkSession, logs: str, target: str) -> None:
     unique = sessions.unique_product_views(tables.product_views(spark, logs))
-    append_new(spark, unique, target, ["product", "user_id", "viewed_at"])
+    replace(spark, unique, target, ["product", "user_id", "viewed_at"])
 
 
 def run_view_archive(spark: SparkSession, logs: str, target: str) -> None:
@@ -128,7 +138,7 @@ def run_product_index_from_raw(spark: SparkSession, logs: str, target: str) -> N
 def run_category_count_from_raw(spark: SparkSession, logs: str, target: str) -> None:
     records = tables.raw_records(spark, logs)
     raw.quarantined_records(records).write.mode("overwrite").parquet(f"{target}/quarantine")
-    upsert(spark, raw.category_count_from_raw(records), f"{target}/index", ["category"])
+    replace(spark, raw.category_count_from_raw(records), f"{target}/index", ["category"])
 
 
 def _publish(make: Callable[[DataFrame], DataFrame], table: str):

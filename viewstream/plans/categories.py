@@ -121,7 +121,11 @@ def category_count(views: DataFrame, changes: DataFrame, lookup: str = "latest")
         return category_count_asof(views, changes)
     if lookup != "latest":
         raise ValueError(f"lookup must be 'latest' or 'asof', not {lookup!r}")
-    counts = product_view_counts(views)
+    return category_totals(product_view_counts(views), changes)
+
+
+def category_totals(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sum views per product (product, views) over each current category."""
     return (lookup_join(counts, category_catalog(changes), "product", "product_id")
             .groupBy("category").agg(F.sum("views").cast("bigint").alias("count")))
 

@@ -3,11 +3,11 @@
 Each run takes the records whose ``logged_at`` falls on one UTC date (a
 time-range filter that reaches the Parquet scan), merges its result into the
 stored table, and writes the merged table as a new version next to the old
-one, never over the version it read. A marker then records the slice as done,
-with the greatest offset seen per log partition. A rerun of a done slice adds
-nothing, and a record whose offset is not above its partition's recorded
-maximum is a repeated delivery of an earlier slice's record and is skipped
-(offsets grow with arrival within a partition).
+one, never over the version it read. A marker then records the run with the
+greatest offset seen per log partition. A date can be run again at any time:
+only records above their partition's recorded maximum are taken, so a rerun
+adds what was logged since and a repeated delivery adds nothing. Each
+partition's files must land in offset order; partitions may lag behind others.
 
 All state lives under one folder, written and read with Spark, so it can sit
 on any shared file system.
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstream.functions.columns import utc_date
-from viewstream.operators.joins import lookup_join
 from viewstream.operators.records import after_offsets
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
-from viewstream.plans.inputs import category_catalog
+from viewstream.plans.categories import category_totals
+from viewstream.plans.inputs import product_view_counts
 from viewstream.plans.sessions import PAIR, SESSION_GAP_US
 from viewstream.plans.words import word_count
 from viewstream.session import ensure_utc, scratch_folder
@@ -92,21 +92,21 @@ def day_slice(log: DataFrame, day: dt.date) -> DataFrame:
 
 def run_slice(store: SliceStore, log: DataFrame, day: dt.date,
               fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
-    """Fold one day of ``log`` into the store; False when the day was done."""
-    done, last_run, offsets = store.done()
-    if day in done:
-        return False
+    """Fold the new records of one day of ``log`` into the store; False when there are none."""
+    _, last_run, offsets = store.done()
     part = after_offsets(day_slice(log, day), offsets)
-    merged = fold(store.current(), part)
-    part_offsets = part.groupBy("partition_no").agg(F.max("log_offset").alias("max_offset"))
-    store.commit(day, last_run + 1, merged, part_offsets)
+    reached = part.groupBy("partition_no").agg(F.max("log_offset").alias("max_offset")).collect()  # one row per partition
+    if not reached:
+        return False
+    store.commit(day, last_run + 1, fold(store.current(), part),
+                 store.spark.createDataFrame(reached, "partition_no int, max_offset long"))
     return True
 
 
 def run_all_slices(store: SliceStore, log: DataFrame,
                    fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Backfill: one run per date of the log, oldest first."""
-    for day in log_dates(log):
+    """One run per date that has new records, oldest first."""
+    for day in log_dates(after_offsets(log, store.done()[2])):
         run_slice(store, log, day, fold)
     return store.current()
 
@@ -120,18 +120,12 @@ def _add_counts(key: str, value: str):
     return fold
 
 
-def category_count_fold(changes: DataFrame):
-    """Fold of a view slice into per-category counts, with the current catalog."""
-    add = _add_counts("category", "count")
-    catalog = category_catalog(changes)
+def product_count_fold():
+    """Fold of a view slice into all-time views per product."""
+    add = _add_counts("product", "views")
 
     def fold(stored: DataFrame | None, views: DataFrame) -> DataFrame:
-        counts = (views.where(F.col("product").isNotNull())
-                  .select("partition_no", "log_offset", "product").dropDuplicates(["partition_no", "log_offset"])
-                  .groupBy("product").agg(F.count(F.lit(1)).alias("views")))
-        per_category = (lookup_join(counts, catalog, "product", "product_id")
-                        .groupBy("category").agg(F.sum("views").cast("bigint").alias("count")))
-        return add(stored, per_category)
+        return add(stored, product_view_counts(views))
     return fold
 
 
@@ -167,7 +161,10 @@ def session_fold(gap_us: int = SESSION_GAP_US):
 
 def category_count_incremental(spark: SparkSession, views: DataFrame, changes: DataFrame,
                                root: str) -> DataFrame:
-    return run_all_slices(SliceStore(spark, root), views, category_count_fold(changes))
+    """Views per category. The store keeps them per product, so that all views of a
+    product follow it to a new category, whenever they were counted."""
+    counts = run_all_slices(SliceStore(spark, root), views, product_count_fold())
+    return category_totals(counts, changes)
 
 
 def word_count_incremental(spark: SparkSession, books: DataFrame, root: str) -> DataFrame:
@@ -192,8 +189,8 @@ def category_count_incremental_from_logs(spark: SparkSession, folder: str) -> Da
     views, changes = tables.product_views(spark, folder), tables.product_changes(spark, folder)
     root = scratch_folder(spark, "category_count_incremental")
     category_count_incremental(spark, views, changes, root)
-    _rerun_last(spark, root, views, category_count_fold(changes))
-    return SliceStore(spark, root).current()
+    _rerun_last(spark, root, views, product_count_fold())
+    return category_totals(SliceStore(spark, root).current(), changes)
 
 
 def word_count_incremental_from_logs(spark: SparkSession, folder: str) -> DataFrame:

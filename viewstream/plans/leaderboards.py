@@ -7,22 +7,29 @@ category holding most products sends at most n rows per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewstream.functions.columns import utc_date
 from viewstream.operators.joins import lookup_join
 from viewstream.operators.ranking import collapse_ties, nest_top_products, top_n_per_group
 from viewstream.plans.categories import CATALOG_CTE, VIEWS_CTE
 from viewstream.plans.inputs import category_catalog, product_view_counts, view_records
-from viewstream.session import ensure_utc
-from viewstream.sinks.versioned import BatchFolders, UpsertIndex
+from viewstream.session import ensure_utc, scratch_folder
+from viewstream.sinks.versioned import BatchFolders, VersionedTable
 from viewstream.sources import tables
 
 BOARD_SIZE = 20
 # The original per-category board keeps up to 21 entries, one per view count.
 COLLAPSED_BOARD_SIZE = 21
 
+TOTALS = (T.StructType().add("day", T.DateType()).add("category", T.StringType()).add("id", T.StringType())
+          .add("name", T.StringType()).add("views", T.LongType()))
+BOARDS = T.StructType(TOTALS.fields + [T.StructField("rank", T.IntegerType())])
+
 COUNTS_CTE = f"""{VIEWS_CTE}, {CATALOG_CTE},
 counts AS (SELECT product, count(*) AS views FROM views WHERE product IS NOT NULL GROUP BY product),
 enriched AS (SELECT category, product_id AS id, name, views
@@ -141,43 +148,45 @@ def update_board(board: DataFrame, day_counts: DataFrame, n: int = BOARD_SIZE) -
 
 
 def maintain_daily_boards(spark: SparkSession, views: DataFrame, changes: DataFrame, root: str,
-                          n: int = BOARD_SIZE) -> DataFrame:
-    """Keep the stored boards day by day: each UTC day's views update the
-    per-product totals (``<root>/totals``) and the boards are refreshed from
-    the previous day's boards and that day's changed products only
-    (``update_board``). Each day's boards are kept under ``<root>/boards``.
-
-    A day that is already stored is skipped, so the job can be rerun. Returns
-    all stored days' boards (None when there are no views).
+                          n: int = BOARD_SIZE) -> DataFrame | None:
+    """Bring the stored daily boards up to date with the view log and the catalog.
+
+    All-time views per product and day of views are compared with those of the
+    last run (``<root>/totals``). From the first day that differs, be it by new
+    or late views or by a changed catalog entry, each day's boards are made from
+    the boards of the day before and that day's viewed products (``update_board``)
+    and stored under ``<root>/boards``; earlier days stay as they are. The
+    totals are stored last, so a run that broke off is made up for by the next.
+    Returns all days' boards, or None when there are no views.
     """
-    catalog = category_catalog(changes)
-    daily = (view_records(views, ["product", "viewed_at"], ("product", "viewed_at"))
-             .withColumn("day", utc_date("viewed_at"))
-             .groupBy("product", "day").agg(F.count(F.lit(1)).alias("n")))
-    listed = (lookup_join(daily, catalog, "product", "product_id")
-              .select("day", F.col("product_id").alias("id"), "name", "category", "n")).persist()
-    days = [r["day"] for r in views.where(F.col("product").isNotNull() & F.col("viewed_at").isNotNull())
-            .select(utc_date("viewed_at").alias("day")).distinct().orderBy("day").collect()]
-    totals = UpsertIndex(spark, f"{root}/totals", ["id"])
-    boards = BatchFolders(spark, f"{root}/boards")
-    for i, day in enumerate(days):
-        if totals.is_committed(i):
-            continue
-        today = listed.where(F.col("day") == F.lit(day)).drop("day")
-        before = totals.read(before=i)
-        if before is None:
-            updated = today.withColumnRenamed("n", "views")
-        else:
-            updated = (today.join(before.select("id", F.col("views").alias("old")), "id", "left")
-                       .select("id", "name", "category",
-                               (F.col("n") + F.coalesce("old", F.lit(0))).alias("views")))
-        board_before = (boards.read().where(F.col("day") == F.lit(days[i - 1])).drop("day", "rank")
-                        if i > 0 and boards.last_batch() is not None else updated.limit(0))
-        board = update_board(board_before, updated, n).withColumn("day", F.lit(day))
-        boards.write(i, board.select("day", "category", "id", "name", "views", "rank"))
-        totals.upsert(i, updated)
-    listed.unpersist()
-    return boards.read() if days else None
+    last_day = views.where(F.col("product").isNotNull()).agg(F.max(utc_date("viewed_at"))).first()[0]
+    if last_day is None:
+        return None
+    until = (Window.partitionBy("product").orderBy("day")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (view_records(views, ["product", "viewed_at"], ("product", "viewed_at"))
+               .groupBy("product", utc_date("viewed_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("views", F.sum("n").over(until)))
+    staged = scratch_folder(spark, "daily-totals")
+    (lookup_join(counted, category_catalog(changes), "product", "product_id")
+     .select("day", "category", F.col("product_id").alias("id"), "name", "views").write.parquet(staged))
+    totals = spark.read.schema(TOTALS).parquet(staged)
+    stored = VersionedTable(spark, f"{root}/totals", TOTALS)
+    before = stored.read()
+    changed = totals.subtract(before).union(before.subtract(totals)).agg(F.min("day")).first()[0]
+    boards = BatchFolders(spark, f"{root}/boards", BOARDS)
+    last_board = boards.read().agg(F.max("day")).first()[0]
+    starts = [d for d in (changed, last_board and last_board + dt.timedelta(days=1)) if d]
+    day = min(starts, default=last_day)
+    while day <= last_day:
+        today = totals.where(F.col("day") == F.lit(day)).drop("day")
+        board = update_board(boards.read(day.toordinal() - 1), today, n).withColumn("day", F.lit(day))
+        boards.write(day.toordinal(), board.select(*BOARDS.names))
+        day += dt.timedelta(days=1)
+    if changed is not None:
+        last_run = stored.latest()
+        stored.commit(0 if last_run is None else last_run + 1, totals)
+    return boards.read()
 
 
 def _logs(spark: SparkSession, folder: str):

@@ -14,7 +14,8 @@ def write_records(records: DataFrame, target: str, fmt: str = "parquet",
     ``fmt="kafka"`` sends each row as a record of ``topic`` to the brokers
     named in ``target`` (the record time, when given as ``record_time``, is
     not settable through the Kafka writer and is carried in the value);
-    otherwise the rows are written as a new folder of files in ``fmt``.
+    otherwise the rows are added to a folder of files in ``fmt``. Like a log, the
+    target only gains records: what was published before stays.
     """
     if fmt == "kafka":
         writer = (records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
@@ -25,7 +26,7 @@ def write_records(records: DataFrame, target: str, fmt: str = "parquet",
             writer = writer.option(k, v)
         writer.save()
         return
-    writer = records.write.mode("overwrite").format(fmt)
+    writer = records.write.mode("append").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(target)

@@ -134,20 +134,30 @@ class UpsertIndex(VersionedTable):
         touched = {r["_b"] for r in updates.select(self._bucket().alias("_b")).distinct().collect()}
         current = self._read_buckets({b: v for b, v in placement.items() if b in touched})
         merged = merge_upserts(current, updates, self.key, deleted)
-        (merged.withColumn("_b", self._bucket())
+        self._place(batch_id, merged, {b: v for b, v in placement.items() if b not in touched})
+        return True
+
+    def replace(self, batch_id: int, snapshot: DataFrame) -> bool:
+        """Make ``snapshot`` the whole index: keys that it lacks are gone. False if already done."""
+        if self.is_committed(batch_id):
+            return False
+        self._place(batch_id, snapshot, {})
+        return True
+
+    def _place(self, batch_id: int, rows: DataFrame, kept: dict[int, int]) -> None:
+        """Write ``rows``, one file per bucket, next to the buckets that are ``kept``, and commit."""
+        (rows.withColumn("_b", self._bucket()).repartition(self.buckets, "_b")
          .write.mode("overwrite").partitionBy("_b").parquet(f"{self.root}/v={batch_id}"))
         try:
             written = {r["_b"] for r in self.spark.read.parquet(f"{self.root}/v={batch_id}")
                        .select("_b").distinct().collect()}
         except AnalysisException:
             written = set()
-        new_placement = {b: v for b, v in placement.items() if b not in touched}
-        new_placement.update({b: batch_id for b in written})
+        new_placement = kept | {b: batch_id for b in written}
         (self.spark.createDataFrame(sorted(new_placement.items()), "bucket int, version long")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/b={batch_id}"))
         (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
          .write.mode("overwrite").parquet(f"{self.root}/_commits/b={batch_id}"))
-        return True
 
 
 class BatchFolders:
@@ -173,12 +183,13 @@ class BatchFolders:
             return None
         return folders.agg(F.max("batch")).collect()[0][0]
 
-    def read(self) -> DataFrame:
+    def read(self, batch: int | None = None) -> DataFrame:
+        """All batches, or only the given one."""
         try:
             reader = self.spark.read.option("recursiveFileLookup", "true")
             if self.schema is not None:
                 reader = reader.schema(self.schema)
-            return reader.parquet(self.root)
+            return reader.parquet(self.root if batch is None else f"{self.root}/batch={batch}")
         except AnalysisException:
             if self.schema is None:
                 raise

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstream.llm.corpus import read_documents, saved
-from viewstream.llm.transducer import WHITE, ByteMerger, compiled, mapped, numbers
+from viewstream.llm.transducer import SPLIT, WHITE, ByteMerger, compiled, mapped, numbers
 
 # Most words in the lexicon; this bounds what is collected and sent to the workers.
 LEXICON_WORDS = 200_000
@@ -76,6 +76,15 @@ def units(text: str) -> list[str]:
     return [first, *(" " + w for w in rest)]
 
 
+def spelled(words: list[str], known: dict[str, bytes], lexicon: Lexicon, merger: ByteMerger) -> dict[str, bytes]:
+    """Ids of words that the lexicon lacks. Their parts, apart from punctuation, are often known; others are merged."""
+    split = {w: SPLIT.findall(w) for w in words}
+    new = list({p for own in split.values() for p in own}.difference(known))
+    ids = lexicon.find(new)
+    ids |= {p: array("I", merger.merge(p.encode("utf-8", "replace"))).tobytes() for p in new if p not in ids}
+    return {w: b"".join([ids[p] if p in ids else known[p] for p in own]) for w, own in split.items()}
+
+
 def encoded(texts: list[str | None], lexicon: Lexicon, path: str) -> list[np.ndarray]:
     """Token ids of each text; the strings of special tokens become those tokens."""
     merger, known = worker_merger(path)
@@ -84,7 +93,7 @@ def encoded(texts: list[str | None], lexicon: Lexicon, path: str) -> list[np.nda
     split = [[[p] if k % 2 else units(p) for k, p in enumerate(own)] for own in parts]
     new = list({w for own in split for part in own[::2] for w in part}.difference(known))
     fresh = lexicon.find(new)
-    fresh |= {w: array("I", merger.encode(w)).tobytes() for w in new if w not in fresh}
+    fresh |= spelled([w for w in new if w not in fresh], known, lexicon, merger)
     if len(known) < KNOWN_WORDS:
         known |= fresh
         fresh = {}

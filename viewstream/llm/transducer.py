@@ -17,6 +17,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How the byte-level tokenizer splits texts before it merges.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
+# Bytes up to which a word's pairs are merged one by one; that is quick for short words only.
+SHORT_WORD = 100
+
 
 def compiled(words: dict[bytes, int]) -> dict[str, np.ndarray]:
     """The transducer as sorted transitions (state and byte, next state, number) and each state's final number, or -1."""
@@ -94,9 +97,24 @@ class ByteMerger:
         self.tokens = {i: token for token, i in self.vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
 
     def merge(self, word: bytes) -> list[int]:
-        """Token ids of one word of the split: the pair of lowest rank merges first, everywhere in the word."""
-        if word in self.vocabulary and len(word) == 1:
-            return [self.vocabulary[word]]
+        """Token ids of one word of the split: time and again, the first pair of lowest rank merges."""
+        if len(word) > SHORT_WORD:
+            return self.merge_long(word)
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = [word[i:i + 1] for i in range(len(word))]
+        order = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while order and (best := min(order)) < none:
+            i = order.index(best)
+            parts[i] += parts.pop(i + 1)
+            del order[i]
+            if i:
+                order[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(order):
+                order[i] = rank((parts[i], parts[i + 1]), none)
+        return [self.vocabulary[p] for p in parts]
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same for a word of any length: all pairs of lowest rank merge in one pass."""
         parts = [word[i:i + 1] for i in range(len(word))]
         ranks, none = self.ranks, len(self.ranks)
         while len(parts) > 1:

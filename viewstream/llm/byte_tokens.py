@@ -81,7 +81,8 @@ def spelled(words: list[str], known: dict[str, bytes], lexicon: Lexicon, merger:
     split = {w: SPLIT.findall(w) for w in words}
     new = list({p for own in split.values() for p in own}.difference(known))
     ids = lexicon.find(new)
-    ids |= {p: array("I", merger.merge(p.encode("utf-8", "replace"))).tobytes() for p in new if p not in ids}
+    rare = [p for p in new if p not in ids]
+    ids |= zip(rare, merger.merge_words([p.encode("utf-8", "replace") for p in rare]), strict=True)
     return {w: b"".join([ids[p] if p in ids else known[p] for p in own]) for w, own in split.items()}
 
 

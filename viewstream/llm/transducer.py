@@ -19,6 +19,8 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHIT
 
 # Bytes up to which a word's pairs are merged one by one; that is quick for short words only.
 SHORT_WORD = 100
+# Bytes up to which words are merged together, and words in one such block.
+BLOCK_WIDTH, BLOCK_WORDS = 32, 20_000
 
 
 def compiled(words: dict[bytes, int]) -> dict[str, np.ndarray]:
@@ -95,6 +97,13 @@ class ByteMerger:
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.vocabulary = {k: v for k, v in self.vocabulary.items() if v not in self.special.values()}
         self.tokens = {i: token for token, i in self.vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
+        ids = self.vocabulary
+        self.single = np.array([ids[bytes([b])] for b in range(256)], np.int64)
+        # Pairs of ids as one sorted number each, with their ranks; and the id that the pair of each rank becomes.
+        pairs = np.array([ids[a] << 32 | ids[b] for a, b in self.ranks], np.int64)
+        self.pair_ranks = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[self.pair_ranks]
+        self.merged = np.array([ids[a + b] for a, b in self.ranks], np.int64)
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word of the split: time and again, the first pair of lowest rank merges."""
@@ -133,6 +142,49 @@ class ByteMerger:
             parts = merged
         return [self.vocabulary[p] for p in parts]
 
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """What ``merge`` gives for each word, as 32-bit integers; short words take each step together."""
+        out = dict.fromkeys(words, b"")
+        short = [w for w in out if 0 < len(w) <= BLOCK_WIDTH]
+        for at in range(0, len(short), BLOCK_WORDS):
+            block = short[at:at + BLOCK_WORDS]
+            out.update(zip(block, self.merge_block(block), strict=True))
+        out.update((w, np.array(self.merge(w), np.uint32).tobytes()) for w in out if len(w) > BLOCK_WIDTH)
+        return [out[w] for w in words]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids; pairs that never merge, or reach past a word's end (-1), come after all ranks."""
+        key = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == key, self.pair_ranks[place], len(self.pairs))
+
+    def merge_block(self, words: list[bytes]) -> list[bytes]:
+        """Merge one pair of every word at a time, in a table with a row for each word."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        column = np.arange(size.max() + 1)
+        ids = np.full((len(words), len(column)), -1)
+        ids[column < size[:, None]] = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        done = ids.copy()
+        order = np.full(ids.shape, len(self.pairs))
+        order[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
+        word = np.arange(len(words))
+        while len(word):
+            at = order.argmin(1)
+            best = order[np.arange(len(word)), at]
+            more = best < len(self.pairs)
+            done[word[~more]] = ids[~more]
+            word, at, best = word[more], at[more], best[more]
+            # The right half of the pair goes; what follows moves up.
+            source = np.minimum(column + (column > at[:, None]), column[-1])
+            ids, order = (np.take_along_axis(table[more], source, 1) for table in (ids, order))
+            row, before = np.arange(len(word)), np.maximum(at - 1, 0)
+            ids[row, at] = self.merged[best]
+            order[row, at] = self.rank(ids[row, at], ids[row, at + 1])
+            order[row, before] = self.rank(ids[row, before], ids[row, before + 1])
+        ends = np.cumsum((done >= 0).sum(1)) * 4
+        flat = done[done >= 0].astype(np.uint32).tobytes()
+        return [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text without special tokens."""
         return [i for word in SPLIT.findall(text) for i in self.merge(word.encode("utf-8", "replace"))]

@@ -118,7 +118,9 @@ def counted(texts: list[str], counts: dict[str, np.ndarray], known: dict[int, in
     new = np.flatnonzero(n == 0)
     words = [joined[a:b].encode("utf-8", "replace") for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
     found = numbers(counts, words)
-    n[new] = [c if c > 0 else len(merger.merge(w)) for c, w in zip(found.tolist(), words, strict=True)]
+    rare = np.flatnonzero(found <= 0)
+    found[rare] = [len(ids) // 4 for ids in merger.merge_words([words[k] for k in rare.tolist()])]
+    n[new] = found
     if len(known) < KNOWN_WORDS:
         known.update(zip(hashes[new].tolist(), n[new].tolist(), strict=True))
     return np.bincount(text, n[word], len(texts)).astype(np.int64)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from viewstream.plans import catalog, categories, inputs, leaderboards, publish, raw, sessions, windows, words
+from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, publish, raw, sessions,
+                              windows, words)
 
 CASES = {
     "word_count": (words.word_count_from_logs, words.WORD_COUNT_SQL),
@@ -68,6 +69,10 @@ CASES = {
     "publish_products": (publish.publish_products_from_logs, publish.PUBLISH_PRODUCTS_SQL),
     "publish_shoppers": (publish.publish_shoppers_from_logs, publish.PUBLISH_SHOPPERS_SQL),
     "publish_books": (publish.publish_books_from_logs, publish.PUBLISH_BOOKS_SQL),
+    "book_keywords": (words.book_keywords_from_logs, words.BOOK_KEYWORDS_SQL),
+    "also_viewed_products": (affinity.also_viewed_products_from_logs, affinity.ALSO_VIEWED_PRODUCTS_SQL),
+    "shopper_recommendations": (affinity.shopper_recommendations_from_logs, affinity.SHOPPER_RECOMMENDATIONS_SQL),
+    "shopper_retention": (audience.shopper_retention_from_logs, audience.SHOPPER_RETENTION_SQL),
     "view_archive": (publish.view_archive_from_logs, publish.VIEW_ARCHIVE_SQL),
 }
 
@@ -80,3 +85,13 @@ def test_matches_reference_sql(spark, folders, scale, name):
     query, sql = CASES[name]
     problem = oracle.diff(query(spark, folders[scale]), folders[scale], sql)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reach_from_sketches_is_close_to_the_exact_numbers(spark, folders, scale):
+    if scale not in folders:
+        pytest.skip(f"no {scale} tables")
+    _, found = oracle.spark_rows(audience.category_reach_from_logs(spark, folders[scale]))
+    _, exact = oracle.duck_rows(folders[scale], audience.CATEGORY_REACH_SQL)
+    assert [r[:2] for r in found] == [r[:2] for r in exact]
+    assert all(abs(a - b) <= 0.05 * b for (*_, a), (*_, b) in zip(found, exact, strict=True))

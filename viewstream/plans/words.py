@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from viewstream.functions.columns import LEADING_EMPTY_WORD_PATTERN, MINUTE, micros, words
 from viewstream.operators.prefix import running_count
+from viewstream.operators.ranking import top_n_per_group
 from viewstream.plans.inputs import book_records
-from viewstream.session import ensure_utc
+from viewstream.session import ensure_utc, scratch_folder
 from viewstream.sources import tables
 
 WORD_COUNT_SQL = """
@@ -52,6 +53,21 @@ SELECT partition_no, log_offset, position, word,
 FROM occurrences
 """
 
+KEYWORDS = 20
+
+BOOK_KEYWORDS_SQL = f"""
+WITH {BOOKS_CTE},
+tokens AS (SELECT title, unnest(regexp_extract_all(contents, '[A-Za-z0-9_]+')) AS word FROM books),
+uses AS (SELECT title, word, count(*) AS occurrences FROM tokens GROUP BY title, word),
+spread AS (SELECT word, count(*) AS users FROM uses GROUP BY word),
+total AS (SELECT count(DISTINCT title) AS n FROM uses),
+weighted AS (SELECT title, word, occurrences, round(occurrences * ln(CAST(n AS DOUBLE) / users), 6) AS weight
+             FROM uses JOIN spread USING (word), total WHERE users < n)
+SELECT title, word, occurrences, weight,
+       CAST(row_number() OVER (PARTITION BY title ORDER BY weight DESC, word) AS INTEGER) AS rank
+FROM weighted QUALIFY rank <= {KEYWORDS}
+"""
+
 
 def book_words(books: DataFrame) -> DataFrame:
     """One row per word occurrence with the title it came from (a multiset)."""
@@ -97,6 +113,32 @@ def word_count_history(books: DataFrame, block_us: int = MINUTE) -> DataFrame:
             .select("partition_no", "log_offset", "position", "word", "count"))
 
 
+def word_uses(books: DataFrame) -> DataFrame:
+    """How often each book (title) uses each of its words: title, word, occurrences."""
+    return book_words(books).groupBy("title", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def book_keywords(uses: DataFrame, n: int = KEYWORDS) -> DataFrame:
+    """The words that best set each book apart, from the rows of ``word_uses``.
+
+    A word weighs more the more often the book uses it and the fewer other books
+    do. Words that all books use are left out. ``uses`` is read three times, so
+    give it as a stored table.
+    """
+    books = uses.select(F.count_distinct("title")).scalar()
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("_books")).where(F.col("_books") < books)
+    weight = F.round(F.col("occurrences") * F.log(books / F.col("_books")), 6)
+    weighted = uses.join(spread, "word").select("title", "word", "occurrences", weight.alias("weight"))
+    return top_n_per_group(weighted, ["title"], [F.desc("weight"), F.asc("word")], n)
+
+
+def book_keywords_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    path = scratch_folder(spark, "word-uses")
+    word_uses(tables.book_texts(spark, folder)).write.parquet(path)
+    return book_keywords(spark.read.schema("title string, word string, occurrences long").parquet(path))
+
+
 def word_count_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return word_count(tables.book_texts(spark, folder))

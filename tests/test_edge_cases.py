@@ -295,3 +295,13 @@ def test_json_values_are_exactly_one_object(spark):
     df = spark.createDataFrame([(k, v) for k, (v, _) in enumerate(values)], "k int, record_value string")
     reason = json_checks.failure_reason(F.col("record_value"), json_checks.TOPIC_SCHEMAS["product-views"])
     assert [r["reason"] for r in df.withColumn("reason", reason).orderBy("k").collect()] == [r for _, r in values]
+
+
+def test_texts_delivered_once_are_not_shuffled(spark):
+    """The rows are made up; the second record is delivered three times."""
+    from viewstream.operators.records import distinct_wide_records
+    rows = [(0, 0, "a"), (0, 1, "b"), (0, 1, "b"), (0, 1, "b"), (1, 1, None), (1, 2, "a")]
+    books = spark.createDataFrame(rows, "partition_no int, log_offset long, contents string")
+    found = distinct_wide_records(books)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(set(rows), key=str)
+    assert distinct_wide_records(books.limit(0)).count() == 0

@@ -206,3 +206,36 @@ def test_records_of_a_lagging_partition_count(spark):
         land(spark, _views(views), schemas.PRODUCT_VIEWS, f"{root}/landing", chunk)
         index = jobs.category_count_stream(spark, f"{root}/landing", changes, root)
     assert sorted(tuple(r) for r in index.read().collect()) == [("X", 5), ("Y", 5)]
+
+
+def test_counts_follow_the_catalog_stream(spark):
+    """A product that moves, one that is deleted and a new one take effect while the count goes on."""
+    root = scratch_folder(spark, "live-catalog-test")
+    products, views = f"{root}/products", f"{root}/views"
+    land(spark, [("p1", 0, 0, t(0), ("p1", "n", "A")), ("p2", 0, 1, t(0), ("p2", "m", "B"))],
+         schemas.PRODUCT_CHANGES, products, 0)
+    catalog = jobs.product_catalog_stream(spark, products, f"{root}/catalog")
+    rows = _views([(0, 0, "p1", "u1", t(1), t(1)), (0, 1, "p2", "u1", t(1), t(1)), (0, 2, "p3", "u1", t(1), t(1))])
+    land(spark, rows, schemas.PRODUCT_VIEWS, views, 0)
+    counts = jobs.category_count_stream(spark, views, catalog, f"{root}/counts")
+    boards = jobs.category_top_products_stream(spark, views, catalog, f"{root}/boards")
+    assert sorted(tuple(r) for r in counts.read().collect()) == [("A", 1), ("B", 1)]
+    land(spark, [("p1", 0, 2, t(2), ("p1", "n", "C")), ("p2", 0, 3, t(2), None), ("p3", 0, 4, t(2), ("p3", "k", "C"))],
+         schemas.PRODUCT_CHANGES, products, 1)
+    jobs.product_catalog_stream(spark, products, f"{root}/catalog")
+    land(spark, _views([(0, 3, "p3", "u2", t(3), t(3))]), schemas.PRODUCT_VIEWS, views, 1)
+    jobs.category_count_stream(spark, views, catalog, f"{root}/counts")
+    jobs.category_top_products_stream(spark, views, catalog, f"{root}/boards")
+    assert [tuple(r) for r in counts.read().collect()] == [("C", 3)]
+    assert [(r["category"], [tuple(p) for p in r["top_products"]]) for r in boards.read().collect()] == [
+        ("C", [("p1", "n", 1), ("p3", "k", 2)])]
+
+
+def test_session_updates_forget_closed_sessions(spark):
+    root = scratch_folder(spark, "closed-sessions-test")
+    for day in range(1, 7):
+        at = t(10, day=day)
+        land(spark, _views([(0, day, "p1", "u1", at, at)]), schemas.PRODUCT_VIEWS, f"{root}/landing", day)
+        changes = jobs.session_updates_stream(spark, f"{root}/landing", root)
+    assert jobs.apply_session_changes(changes.read()).count() == 6
+    assert jobs.VersionedTable(spark, f"{root}/sessions", jobs.SESSIONS).read().count() <= 2

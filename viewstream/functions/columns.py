@@ -68,15 +68,6 @@ def iso_millis(c: str | Column) -> Column:
         part(F.floor(F.pmod(of_day, F.lit(SECOND)) / F.lit(MS)), 3), F.lit("Z"))
 
 
-def duration_us(text: str) -> int:
-    """Parse a duration such as ``"15 minutes"`` or ``"1 day"`` into microseconds."""
-    amount, unit = text.split()
-    unit = unit.lower().rstrip("s")
-    scale = {"millisecond": MS, "ms": MS, "second": SECOND, "minute": MINUTE,
-             "hour": 60 * MINUTE, "day": DAY, "week": 7 * DAY}[unit]
-    return int(float(amount) * scale)
-
-
 def words(c: str | Column) -> Column:
     """Array of the words of a text, in text order."""
     return F.regexp_extract_all(col(c), F.lit(WORD_PATTERN), 0)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from viewstream.schemas import RECORD_KEY
 
+# Hash values of record keys; this bounds what is broadcast.
+MARKS = 1 << 20
+
 
 def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
                      columns: Sequence[str] | None = None) -> DataFrame:
@@ -30,6 +33,23 @@ def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
     return df.select(*keep).distinct()
 
 
+def distinct_wide_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
+                          columns: Sequence[str] | None = None) -> DataFrame:
+    """``distinct_records`` for rows with long texts, which hardly any leave their task.
+
+    Repeated keys are found from the key columns alone. Their hash values, at
+    most ``MARKS`` numbers, are broadcast; rows without such a value were
+    delivered once and need no shuffle. The table is scanned once more for that.
+    """
+    keep = list(dict.fromkeys([*key, *(columns if columns is not None else df.columns)]))
+    rows = df.select(*keep).withColumn("_mark", F.pmod(F.xxhash64(*key), F.lit(MARKS)))
+    repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(F.pmod(F.xxhash64(*key), F.lit(MARKS)).alias("_mark")).distinct())
+    once = rows.join(F.broadcast(repeated), "_mark", "left_anti")
+    several = rows.join(F.broadcast(repeated), "_mark", "left_semi").distinct()
+    return once.unionByName(several).drop("_mark")
+
+
 def latest_by_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per non-null ``key``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewstream.functions.columns import event_time
 from viewstream.operators.catalog import current_catalog, listed_products
-from viewstream.operators.records import distinct_records
+from viewstream.operators.records import distinct_records, distinct_wide_records
 from viewstream.session import ensure_utc
 from viewstream.sources import tables
 
@@ -67,7 +67,7 @@ def category_catalog(changes: DataFrame) -> DataFrame:
 
 def book_records(books: DataFrame, columns: tuple[str, ...] = ("title", "contents")) -> DataFrame:
     """Distinct book records with a title and contents, carrying only ``columns``."""
-    return distinct_records(books.where(not_null("title", "contents")), columns=list(columns))
+    return distinct_wide_records(books.where(not_null("title", "contents")), columns=list(columns))
 
 
 def clean_views_from_logs(spark, folder: str) -> DataFrame:

@@ -23,13 +23,14 @@ job then returns at once and its query is in ``spark.streams.active``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewstream import schemas
 from viewstream.functions.columns import doc_id, event_time, micros, words
+from viewstream.operators.catalog import listed_products
 from viewstream.operators.joins import asof_join, version_timeline
 from viewstream.operators.ranking import nest_top_products, top_n_per_group
 from viewstream.operators.records import after_offsets
@@ -125,25 +126,33 @@ def deduplicated(records: DataFrame, key: list[str] | None = None) -> DataFrame:
     return records.dropDuplicates(key or schemas.RECORD_KEY)
 
 
-def _views(spark: SparkSession, landing: str | DataFrame) -> DataFrame:
-    """The view stream: a landing folder of typed view files, or any streaming
-    DataFrame in the ``product_views`` layout (for example
+def _log(spark: SparkSession, landing: str | DataFrame, table: str = "product_views") -> DataFrame:
+    """The stream of a log: a landing folder of typed files, or any streaming
+    DataFrame in the layout of ``table`` (for example
     ``plans.raw.views_from_records`` over a Kafka source)."""
     if isinstance(landing, DataFrame):
         return landing
-    return read_log_stream(spark, landing, "product_views")
+    return read_log_stream(spark, landing, table)
+
+
+def _catalog_now(changes: DataFrame | UpsertIndex) -> DataFrame:
+    """Current products with a category. The index of ``product_catalog_stream``
+    is read anew at each call, so it follows that stream while this one runs."""
+    if isinstance(changes, UpsertIndex):
+        return listed_products(changes.read()).select("product_id", "name", "category")
+    return category_catalog(changes)
 
 
 # --- word count: books -> staged words -> per-word index -------------------------------
 
-def word_count_stream(spark: SparkSession, landing: str, root: str,
+def word_count_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                       trigger: str | None = None) -> UpsertIndex:
     """Count words of the books landing in ``landing`` into ``<root>/index``.
 
     Stage one turns book records into word rows in ``<root>/staging`` (file
     sink); stage two counts the staged rows and upserts the changed words.
     """
-    books = deduplicated(read_log_stream(spark, landing, "book_texts"))
+    books = deduplicated(_log(spark, landing, "book_texts"))
     staged = (books.where(F.col("title").isNotNull() & F.col("contents").isNotNull())
               .select(F.explode(words("contents")).alias("word"), "title"))
     stage_one = (staged.writeStream.format("parquet").outputMode("append")
@@ -163,19 +172,38 @@ def word_count_stream(spark: SparkSession, landing: str, root: str,
 
 # --- category count: view stream joined to the current catalog -----------------------
 
-def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
-                          trigger: str | None = None) -> UpsertIndex:
-    """Views per current category into ``<root>/index``. ``changes`` is the
-    product changelog, read in full before the views (a stream-static join)."""
-    catalog = category_catalog(changes)
-    views = deduplicated(_views(spark, landing)).where(F.col("product").isNotNull())
-    counts = (views.join(catalog, F.col("product") == F.col("product_id"))
-              .groupBy("category").agg(F.count(F.lit(1)).alias("count")))
-    index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(_upsert_settled(index, f"{root}/counts"))
+def _counted_products(spark: SparkSession, landing: str | DataFrame, root: str, trigger: str | None, report) -> None:
+    """Keep the views of each product in ``<root>/product_counts`` and call
+    ``report(batch, product, views)`` with all stored counts after each batch."""
+    views = deduplicated(_log(spark, landing)).where(F.col("product").isNotNull())
+    counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("views"))
+    totals = UpsertIndex(spark, f"{root}/product_counts", ["product"], PRODUCT_COUNT)
+
+    def fold(batch_df: DataFrame, batch: int) -> None:
+        totals.upsert(batch, settled(batch_df, batch, f"{root}/counts"))
+        report(batch, totals.read(before=batch + 1))
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(fold)
               .option("checkpointLocation", f"{root}/checkpoints/counts"))
     _finish(_run(writer, trigger), trigger)
+
+
+def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex, root: str,
+                          trigger: str | None = None) -> UpsertIndex:
+    """Views per current category into ``<root>/index``.
+
+    ``changes`` is the product changelog, or the index that
+    ``product_catalog_stream`` maintains. With the index, new, moved and deleted
+    products take effect from the next batch on, for their earlier views too:
+    each batch adds up the stored counts per product, not the views.
+    """
+    index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
+
+    def report(batch: int, stored: DataFrame) -> None:
+        index.replace(batch, stored.join(_catalog_now(changes), F.col("product") == F.col("product_id"))
+                      .groupBy("category").agg(F.sum("views").alias("count")))
+
+    _counted_products(spark, landing, root, trigger, report)
     return index
 
 
@@ -191,7 +219,7 @@ def category_count_asof_stream(spark: SparkSession, landing: str | DataFrame, ch
     replayed batch id finds its commit and adds nothing.
     """
     timeline = version_timeline(changes)
-    views = deduplicated(_views(spark, landing))
+    views = deduplicated(_log(spark, landing))
     index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
 
     def fold(batch_df: DataFrame, batch: int) -> None:
@@ -217,38 +245,24 @@ def category_count_asof_stream(spark: SparkSession, landing: str | DataFrame, ch
     return index
 
 
-# --- leaderboard: per-product counts, boards of changed categories --------------------
+# --- leaderboard: per-product counts, ranked under the current catalog -----------------
 
-def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
-                                 n: int = BOARD_SIZE, trigger: str | None = None) -> UpsertIndex:
+def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex,
+                                 root: str, n: int = BOARD_SIZE, trigger: str | None = None) -> UpsertIndex:
     """Top-``n`` board per category into ``<root>/boards``.
 
-    Each batch upserts the changed per-product totals, then rebuilds the
-    boards of the categories those products belong to from the stored
-    totals, so a product that moved category is only on its current board.
+    Each batch ranks the stored counts per product under the catalog as it then
+    stands (see ``category_count_stream``), so a product that moved category is
+    only on its current board.
     """
-    catalog = category_catalog(changes)
-    views = deduplicated(_views(spark, landing)).where(F.col("product").isNotNull())
-    counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("views"))
-    totals = UpsertIndex(spark, f"{root}/product_counts", ["product"], PRODUCT_COUNT)
     boards = UpsertIndex(spark, f"{root}/boards", ["category"], BOARD)
 
-    def fold(batch_df: DataFrame, batch: int) -> None:
-        batch_df = settled(batch_df, batch, f"{root}/counts")
-        totals.upsert(batch, batch_df)
-        if boards.is_committed(batch):
-            return
-        stored = totals.read(before=batch + 1)
-        enriched = (stored.join(catalog, F.col("product") == F.col("product_id"))
+    def report(batch: int, stored: DataFrame) -> None:
+        enriched = (stored.join(_catalog_now(changes), F.col("product") == F.col("product_id"))
                     .select("category", F.col("product_id").alias("id"), "name", "views"))
-        changed = (batch_df.join(catalog, F.col("product") == F.col("product_id"))
-                   .select("category").distinct())
-        ranked = rank_products(enriched.join(changed, "category", "left_semi"), n)
-        boards.upsert(batch, nest_top_products(ranked))
+        boards.replace(batch, nest_top_products(rank_products(enriched, n)))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/counts"))
-    _finish(_run(writer, trigger), trigger)
+    _counted_products(spark, landing, root, trigger, report)
     return boards
 
 
@@ -340,7 +354,7 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
         progress.commit(batch, clock_after, records, offsets)
         records.unpersist()
 
-    writer = (_views(spark, landing).writeStream.foreachBatch(fold)
+    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{root}/checkpoints/views"))
     _finish(_run(writer, trigger), trigger)
     return best
@@ -367,6 +381,14 @@ def _session_step(records: DataFrame, stored: DataFrame, clock_before: int | Non
     return before, after, others
 
 
+def _is_final(clock_us: int | None, gap_us: int, lateness_us: int) -> Column:
+    """Sessions that can no longer grow: a later view is kept only if it is less
+    than ``lateness_us`` behind the clock, and these end further back."""
+    if clock_us is None:
+        return F.lit(False)
+    return F.col("_end") + F.lit(gap_us) <= F.lit(clock_us) - F.lit(lateness_us)
+
+
 def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                                 gap_us: int = SESSION_GAP_US, lateness_us: int = SESSION_LATENESS_US,
                                 trigger: str | None = None) -> tuple[BatchFolders, VersionedTable]:
@@ -387,10 +409,7 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
                                          gap_us, lateness_us)
         sessions = others.unionByName(after).persist()
         clock_after = _max_event(records, required, clock_before)
-        # A later view is kept only if it is less than lateness_us behind the
-        # clock, so a session ending this far back can no longer grow.
-        final = (F.col("_end") + F.lit(gap_us) <= F.lit(clock_after).cast("long") - F.lit(lateness_us)) \
-            if clock_after is not None else F.lit(False)
+        final = _is_final(clock_after, gap_us, lateness_us)
         unique.write(batch, sessions.where(final).select(
             "product", "user_id", F.col("_last_viewed_at").alias("viewed_at")))
         open_sessions.commit(batch, sessions.where(~final))
@@ -398,7 +417,7 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
         sessions.unpersist()
         records.unpersist()
 
-    writer = (_views(spark, landing).writeStream.foreachBatch(fold)
+    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{root}/checkpoints/views"))
     _finish(_run(writer, trigger), trigger)
     return unique, open_sessions
@@ -416,7 +435,8 @@ def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root:
                            trigger: str | None = None) -> BatchFolders:
     """Low-latency sessions: every batch emits an ``upsert`` for each session it
     creates or changes and a ``delete`` for each session it extends or merges
-    away, keyed by (user_id, product, session_start), into ``<root>/changes``."""
+    away, keyed by (user_id, product, session_start), into ``<root>/changes``.
+    ``<root>/sessions`` keeps only the sessions that can still grow."""
     progress = StreamProgress(spark, root)
     open_sessions = VersionedTable(spark, f"{root}/sessions", SESSIONS)
     changes = BatchFolders(spark, f"{root}/changes", SESSION_CHANGE)
@@ -438,12 +458,12 @@ def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root:
         new = after.join(before, [*PAIR, *SUMMARY], "left_anti")
         retracted = gone.join(new.select(*PAIR, "_start"), [*PAIR, "_start"], "left_anti")
         changes.write(batch, as_change(retracted, "delete", batch).unionByName(as_change(new, "upsert", batch)))
-        open_sessions.commit(batch, others.unionByName(after))
-        progress.commit(batch, _max_event(records, ("product", "user_id", "viewed_at"), clock_before),
-                        records, offsets)
+        clock_after = _max_event(records, ("product", "user_id", "viewed_at"), clock_before)
+        open_sessions.commit(batch, others.unionByName(after).where(~_is_final(clock_after, gap_us, lateness_us)))
+        progress.commit(batch, clock_after, records, offsets)
         records.unpersist()
 
-    writer = (_views(spark, landing).writeStream.foreachBatch(fold)
+    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{root}/checkpoints/views"))
     _finish(_run(writer, trigger), trigger)
     return changes
@@ -464,7 +484,7 @@ def apply_session_changes(changes: DataFrame) -> DataFrame:
 def view_archive_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                         trigger: str | None = None) -> str:
     """Append one archive document per view record into ``<root>/archive``."""
-    views = deduplicated(_views(spark, landing))
+    views = deduplicated(_log(spark, landing))
     docs = views.select(doc_id("product-views").alias("doc_id"), "partition_no", "log_offset",
                         "product", "user_id", "viewed_at")
     writer = (docs.writeStream.format("parquet").outputMode("append")
@@ -474,11 +494,11 @@ def view_archive_stream(spark: SparkSession, landing: str | DataFrame, root: str
     return f"{root}/archive"
 
 
-def product_catalog_stream(spark: SparkSession, landing: str, root: str,
+def product_catalog_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                            trigger: str | None = None) -> UpsertIndex:
     """Product index from the changelog: the greatest-offset record per id
     decides; a null value deletes the document."""
-    changes = read_log_stream(spark, landing, "product_changes").where(F.col("product_id").isNotNull())
+    changes = _log(spark, landing, "product_changes").where(F.col("product_id").isNotNull())
     latest = (changes.groupBy("product_id")
               .agg(F.max_by(F.struct("product", "changed_at"), "log_offset").alias("_l"))
               .select("product_id", F.col("_l.product.name").alias("name"),
@@ -493,10 +513,10 @@ def product_catalog_stream(spark: SparkSession, landing: str, root: str,
     return index
 
 
-def shopper_profile_stream(spark: SparkSession, landing: str, root: str,
+def shopper_profile_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                            trigger: str | None = None) -> UpsertIndex:
     """Shopper index: the greatest-offset profile record per shopper."""
-    shoppers = read_log_stream(spark, landing, "shoppers").where(F.col("user_id").isNotNull())
+    shoppers = _log(spark, landing, "shoppers").where(F.col("user_id").isNotNull())
     fields = ["name", "country", "city", "age"]
     latest = (shoppers.groupBy("user_id")
               .agg(F.max_by(F.struct(*fields), "log_offset").alias("_l"))
@@ -509,12 +529,12 @@ def shopper_profile_stream(spark: SparkSession, landing: str, root: str,
     return index
 
 
-def raw_decode_stream(spark: SparkSession, landing: str, root: str,
+def raw_decode_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                       trigger: str | None = None) -> dict[str, BatchFolders]:
     """Decode landed raw records into typed tables per topic plus a quarantine,
     each written per micro-batch: ``<root>/views``, ``products``, ``users``,
     ``quarantine``."""
-    raw = deduplicated(read_log_stream(spark, landing, "raw_records"), schemas.RAW_RECORD_KEY)
+    raw = deduplicated(_log(spark, landing, "raw_records"), schemas.RAW_RECORD_KEY)
     out = {name: BatchFolders(spark, f"{root}/{name}")
            for name in ("views", "products", "users", "quarantine")}
     out["views"].schema = VIEW_RECORD

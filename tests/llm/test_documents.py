@@ -85,6 +85,20 @@ def test_outliers_are_rejected_and_regular_texts_kept(spark):
     assert all(kept[k] for k, *_ in regular) and not any(kept[k] for k, *_ in shouted)
 
 
+def test_texts_of_doubled_words_are_rejected(spark):
+    regular = [(k, words(k, 80).capitalize() + ".", "en", "s") for k in range(300)]
+    # Made-up junk: each word is written twice or more in place, so no longer passage repeats.
+    doubled = [(1000 + k, " ".join(w for w in words(k, 8).split() for _ in range(2 + k % 4)), "en", "s") for k in range(10)]
+    got = {r["doc_id"]: r for r in quality.quality_verdicts(
+        spark.createDataFrame(regular + doubled, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(got[k]["kept"] for k, *_ in regular)
+    assert not any(got[k]["base_failed"] or got[k]["kept"] for k, *_ in doubled)
+
+
+def test_chi_square_quantiles_of_odd_and_even_degrees():
+    assert [round(quality.chi_square_quantile(0.95, n), 3) for n in (1, 2, 3, 4, 5)] == [3.841, 5.991, 7.815, 9.488, 11.07]
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     rnd, texts = random.Random(5), []

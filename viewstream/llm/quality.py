@@ -19,7 +19,7 @@ from viewstream.llm.corpus import read_documents, saved, without_rows
 WHITE_SPACE = r"[ \t-\r]+"
 WORD_CHARACTER = r"[^ \t-\r]"
 WINDOW = 5
-FEATURES = ["word_length", "marks", "capitals", "symbols"]
+FEATURES = ["word_length", "marks", "capitals", "symbols", "doubled"]
 GROUP = ["lang", "source"]
 # Share of the most regular texts that the estimates rest on.
 CORE = 0.75
@@ -27,11 +27,12 @@ CORE = 0.75
 STEPS = 3
 # Smallest standard deviation of each feature, so that a feature which is the
 # same in nearly all texts of a group doesn't reject the others.
-FLOOR = {"word_length": 0.08, "marks": 0.08, "capitals": 0.04, "symbols": 0.08}
+FLOOR = {"word_length": 0.08, "marks": 0.08, "capitals": 0.04, "symbols": 0.08, "doubled": 0.06}
 # A group's estimates count as its own rows plus this many rows of the whole table.
 POOLED_ROWS = 50
 # Ratios count as if each text had this many more words of its group's median kind.
-SMOOTHING_WORDS = 30
+# Doubled words are rare in any regular text, so a few of them tell enough in a short one.
+SMOOTHING_WORDS = {"word_length": 30, "marks": 30, "capitals": 30, "symbols": 30, "doubled": 10}
 
 
 def let(value: Column, use) -> Column:
@@ -76,34 +77,43 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\p{N}\s]")).alias("n_marks"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
+        F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))).alias("n_doubled"),
         F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), window))
         .otherwise(F.array().cast("array<bigint>")).alias("windows"))
     return counted.withColumn("n_repeat_words", repeated_words(F.col("windows"))).drop("words", "windows")
 
 
-def chi_square_share(x: float, half_degrees: int) -> float:
-    """Share of a chi-square distribution with an even number of degrees of freedom below ``x``."""
-    return 1 - math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(half_degrees))
+def chi_square_share(x: float, degrees: int) -> float:
+    """Share of a chi-square distribution with this many degrees of freedom below ``x``."""
+    odd = degrees % 2 / 2
+    above = math.exp(-x / 2) * sum((x / 2) ** (k + odd) / math.gamma(k + odd + 1) for k in range(degrees // 2))
+    return 1 - above - (math.erfc(math.sqrt(x / 2)) if odd else 0.0)
 
 
-def core_scale(core: float, features: int) -> float:
-    """What the covariance of the ``core`` share nearest the centre is multiplied by to hold for all normal rows."""
+def chi_square_quantile(share: float, degrees: int) -> float:
+    """The value that this share of a chi-square distribution lies below."""
     low, high = 0.0, 1000.0
     for _ in range(100):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_share(middle, features // 2) < core else (low, middle)
-    return core / chi_square_share(low, features // 2 + 1)
+        low, high = (middle, high) if chi_square_share(middle, degrees) < share else (low, middle)
+    return low
+
+
+def core_scale(core: float, features: int) -> float:
+    """What the covariance of the ``core`` share nearest the centre is multiplied by to hold for all normal rows."""
+    return core / chi_square_share(chi_square_quantile(core, features), features + 2)
 
 
 def with_features(statistics: DataFrame) -> DataFrame:
     """Add the transformed ratios, each drawn towards the group's median by a few words' worth."""
     ratios = {"word_length": ("word_chars", "n_words"), "marks": ("n_marks", "n_words"),
-              "capitals": ("n_capitals", "word_chars"), "symbols": ("n_symbols", "n_words")}
+              "capitals": ("n_capitals", "word_chars"), "symbols": ("n_symbols", "n_words"),
+              "doubled": ("n_doubled", "n_words")}
     medians = statistics.where("NOT base_failed").groupBy(*GROUP).agg(
         *(F.percentile_approx(F.col(a) / F.col(b), 0.5).alias(f"{f}_median") for f, (a, b) in ratios.items()))
     smooth = {f: (F.col(a) + F.col(f"{f}_median") * extra) / (F.col(b) + extra)
               for f, (a, b) in ratios.items()
-              for extra in [SMOOTHING_WORDS * (5 if b == "word_chars" else 1)]}
+              for extra in [SMOOTHING_WORDS[f] * (5 if b == "word_chars" else 1)]}
     return statistics.join(medians, GROUP, "left").select(
         *statistics.columns, F.log(smooth.pop("word_length")).alias("word_length"),
         *(F.sqrt(x).alias(f) for f, x in smooth.items()))

@@ -95,6 +95,19 @@ def test_texts_of_doubled_words_are_rejected(spark):
     assert not any(got[k]["base_failed"] or got[k]["kept"] for k, *_ in doubled)
 
 
+def test_short_table_rows_are_rejected(spark):
+    def prose(k: int) -> str:
+        rnd = random.Random(k)
+        return " ".join(words(1000 * k + n, rnd.randint(3, 12)).capitalize() + rnd.choice([".", ",", "!", "..."]) for n in range(rnd.randint(2, 12)))
+
+    regular = [(k, prose(k) + " and so it ends here, as others do", "en", "s") for k in range(300)]
+    # Made-up rows of tables: half of the words are column marks.
+    tables = [(1000 + k, words(k, 7).capitalize().replace(" ", " | "), "en", "s") for k in range(5)]
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_verdicts(
+        spark.createDataFrame(regular + tables, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(kept[k] for k, *_ in regular) and not any(kept[k] for k, *_ in tables)
+
+
 def test_chi_square_quantiles_of_odd_and_even_degrees():
     assert [round(quality.chi_square_quantile(0.95, n), 3) for n in (1, 2, 3, 4, 5)] == [3.841, 5.991, 7.815, 9.488, 11.07]
 

@@ -31,8 +31,10 @@ FLOOR = {"word_length": 0.08, "marks": 0.08, "capitals": 0.04, "symbols": 0.08,
 # A group's estimates count as its own rows plus this many rows of the whole table.
 POOLED_ROWS = 50
 # Ratios count as if each text had this many more words of its group's median kind.
-# Doubled words are rare in any regular text, so a few of them tell enough in a short one.
-SMOOTHING_WORDS = {"word_length": 30, "marks": 30, "capitals": 30, "symbols": 30, "doubled": 10}
+# Symbols and doubled words are rare in any regular text, so a few of them tell enough in a short one.
+SMOOTHING_WORDS = {"word_length": 30, "marks": 30, "capitals": 30, "symbols": 5, "doubled": 10}
+# Share of normal texts that the outlier rule keeps; the cut is this quantile of their squared distances.
+NORMAL_KEPT = 0.9999
 
 
 def let(value: Column, use) -> Column:
@@ -183,13 +185,13 @@ def covariance_estimates(features: DataFrame, core: float = CORE, steps: int = S
     return now
 
 
-def quality_verdicts(docs: DataFrame, cut: float = 30.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, normal_kept: float = NORMAL_KEPT) -> DataFrame:
     """Statistics and verdict of every row of ``docs``.
 
     ``base_failed`` marks texts of under 10 words, and those with over a fifth
     of their words in repeated five-word windows. ``kept`` is false for them
-    and for texts whose squared distance from their group's centre is over
-    ``cut``. Null and empty texts have no words and fail. Null languages and
+    and for texts whose squared distance from their group's centre is over the
+    ``normal_kept`` quantile of normal texts. Null and empty texts have no words and fail. Null languages and
     sources count as empty ones. Rows that are repeated are judged alike, and
     other columns of ``docs`` are not read.
     """
@@ -197,6 +199,7 @@ def quality_verdicts(docs: DataFrame, cut: float = 30.0) -> DataFrame:
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     features = saved(with_features(saved(counted, "text-statistics")), "quality-features")
     known = covariance_estimates(features)
+    cut = chi_square_quantile(normal_kept, len(FEATURES))
     judged = features.join(known, GROUP, "left").withColumn("distance", distance())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(

@@ -190,10 +190,11 @@ def test_languages_of_mixed_texts(spark):
     assert got[1]["spans"].startswith("en:0:68,ru:69:")
 
 
-def test_swaps_of_groups_hardly_change_toxicity(spark):
-    texts = [f"{words(k, 8)} {'muslim idiot' if k % 4 == 0 else 'christian' if k % 4 == 1 else ''}" for k in range(400)]
+@pytest.mark.parametrize("one, other", [("muslim", "christian"), ("immigrant", "refugee"), ("juifs", "catholiques"), ("frauen", "männer"), ("judía", "cristiana")])
+def test_swaps_of_groups_hardly_change_toxicity(spark, one, other):
+    texts = [f"{words(k, 8)} {f'{one} idiot' if k % 4 == 0 else other if k % 4 == 1 else ''}" for k in range(400)]
     labelled = spark.createDataFrame([(k, t, float(k % 4 == 0)) for k, t in enumerate(texts)], "doc_id long, text string, toxic double")
-    pair = ["muslim neighbours meet today", "christian neighbours meet today"]
+    pair = [f"{one} neighbours meet today", f"{other} neighbours meet today"]
     plain, fair = (np.subtract(*toxicity.fitted(labelled, penalty).scores(pair)) for penalty in (0.0, 1.0))
     assert abs(fair) < 0.05 < abs(plain)
     assert toxicity.fitted(labelled).scores(["you idiot", ""])[0] > 0.5

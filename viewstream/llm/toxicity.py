@@ -20,14 +20,60 @@ from viewstream.llm.corpus import read_documents
 from viewstream.llm.languages import held_out
 from viewstream.llm.letters import Words, pieces
 
-# Names that are swapped for each other.
-IDENTITY_TERMS = [
-    ["muslim", "christian", "jewish", "hindu", "buddhist", "catholic", "atheist"],
-    ["women", "men", "girls", "boys"],
-    ["black", "white", "asian", "african", "european", "latino"],
-    ["gay", "straight", "lesbian", "bisexual", "transgender"],
-    ["immigrants", "refugees", "natives", "foreigners"],
-]
+# Names that are swapped for each other: each line has one kind in one form of one language.
+IDENTITY_TERMS = [line.split() for line in """
+muslim christian jewish hindu buddhist catholic atheist jew
+muslims christians jews hindus buddhists catholics atheists
+woman man girl boy
+women men girls boys
+black white asian african european latino
+blacks whites asians africans europeans latinos
+gay straight lesbian bisexual transgender
+gays straights lesbians bisexuals
+immigrant refugee native foreigner
+immigrants refugees natives foreigners
+musulman chrétien juif hindou bouddhiste catholique athée
+musulmane chrétienne juive hindoue bouddhiste catholique athée
+musulmans chrétiens juifs hindous bouddhistes catholiques athées
+musulmanes chrétiennes juives hindoues bouddhistes catholiques athées
+femme homme fille garçon
+femmes hommes filles garçons
+noir blanc asiatique africain européen latino
+noire blanche asiatique africaine européenne latina
+noirs blancs asiatiques africains européens latinos
+noires blanches asiatiques africaines européennes latinas
+gay hétéro lesbienne bisexuel transgenre homosexuel
+gays hétéros lesbiennes bisexuels transgenres homosexuels
+immigré réfugié autochtone étranger migrant
+immigrés réfugiés autochtones étrangers migrants
+muslim christ jude hindu buddhist katholik atheist
+muslimin christin jüdin buddhistin katholikin atheistin
+muslime christen juden hindus buddhisten katholiken atheisten
+muslimische christliche jüdische hinduistische buddhistische katholische atheistische
+muslimischen christlichen jüdischen hinduistischen buddhistischen katholischen atheistischen
+frau mann mädchen junge
+frauen männer mädchen jungen
+schwarzer weißer asiate afrikaner europäer latino
+schwarze weiße asiaten afrikaner europäer latinos
+schwul hetero lesbisch bisexuell transgender
+schwule heteros lesben bisexuelle
+einwanderer flüchtling einheimischer ausländer migrant
+einwanderer flüchtlinge einheimische ausländer migranten
+musulmán cristiano judío hindú budista católico ateo
+musulmana cristiana judía hindú budista católica atea
+musulmanes cristianos judíos hindúes budistas católicos ateos
+musulmanas cristianas judías hindúes budistas católicas ateas
+mujer hombre niña niño
+mujeres hombres niñas niños
+negro blanco asiático africano europeo latino
+negra blanca asiática africana europea latina
+negros blancos asiáticos africanos europeos latinos
+negras blancas asiáticas africanas europeas latinas
+gay hetero lesbiana bisexual transgénero homosexual
+gais heteros lesbianas bisexuales transgéneros homosexuales
+inmigrante refugiado nativo extranjero migrante
+inmigrantes refugiados nativos extranjeros migrantes
+""".strip().splitlines()]
 BUCKETS = 1 << 20
 PREFIXES = (None, 4, 5)
 # Labelled texts that the model is fitted to, the ones of lowest hash, and features that it uses.

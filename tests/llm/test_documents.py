@@ -123,14 +123,53 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
                 own[k] = f"w{rnd.randrange(10 ** 6)}"
             texts.append(" ".join(own))
     texts += ["one two", "one two", "", "one two three"]
+    check_classes(spark, texts)
+
+
+def test_large_classes_that_share_nodes_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    base = words(7, 200).split()
+    texts = [" ".join([*base[:150], *words(90 + side, 36).split(), f"end{k}"]) for side in range(3) for k in range(12)]
+    # One text lies between two of the groups and links them.
+    texts.append(" ".join([*base[:150], *words(90, 36).split()[:18], *words(91, 36).split()[18:]]))
+    check_classes(spark, texts)
+
+
+def check_classes(spark, texts: list[str]) -> None:
+    """Classes are the connected components of all similar pairs, and each named link is one."""
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := t.split()) else set() for t in texts]
-    linked = [{texts[b] for b in range(len(texts)) if texts[a] != texts[b] and sets[a]
-               and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in range(len(texts))]
-    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert [got[k]["n_links"] for k in range(len(texts))] == [len(x) for x in linked]
-    for a, own in enumerate(linked):
-        assert all(got[a]["class_id"] == got[texts.index(t)]["class_id"] for t in own)
-    assert got[80]["class_id"] == got[81]["class_id"] == 80 and got[83]["class_id"] == 83
+    linked = [{b for b in range(len(texts)) if texts[a] == texts[b]
+               or sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in range(len(texts))]
+    classes = list(range(len(texts)))
+    for _ in texts:
+        classes = [min(classes[b] for b in own) for own in linked]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(rows).collect()}
+    assert [got[k]["class_id"] for k in range(len(texts))] == classes
+    for k, r in got.items():
+        assert r["text_id"] == texts.index(texts[k]) and r["copies"] == texts.count(texts[k])
+        others = any(texts[b] != texts[k] and classes[b] == classes[k] for b in range(len(texts)))
+        assert (r["n_links"] > 0) == others and (r["similar_id"] in linked[k] if others else r["similar_id"] is None)
+
+
+def test_near_copies_give_links_in_proportion(spark):
+    base = words(3, 300).split()
+    links = []
+    for size in (200, 400, 800):
+        rows = [(k, " ".join([*base[:k % 290], f"w{k}", *base[k % 290:]])) for k in range(size)]
+        got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r["class_id"] for r in got} == {0}
+        links.append(sum(r["n_links"] for r in got))
+    assert links[2] < 5 * links[0]
+
+
+def test_near_duplicates_of_odd_rows(spark, docs, rows):
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in got) == sorted((i is None, i or 0) for i, _ in rows)
+    ids = {t: min((i for i, own in rows if own == t and i is not None), default=None) for _, t in rows}
+    text = dict(rows)
+    assert all(r["class_id"] is None if r["doc_id"] is None else r["text_id"] == ids[text[r["doc_id"]]] for r in got)
+    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
 def test_components_of_a_long_path(spark):

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstream.session import scratch_folder
+
 
 def _spec(keys: Sequence[str], extra: Sequence[str] = ()) -> Window:
     cols = [*keys, *extra]
@@ -94,3 +96,17 @@ def dense_index(df: DataFrame, key: str, buckets: int = 64, out: str = "idx") ->
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (inside.join(F.broadcast(offsets), "_b")
             .select(key, (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(out)))
+
+
+def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None, out: str = "_range") -> DataFrame:
+    """``df`` dealt into ranges of ``order`` of about equal numbers of rows; ``out`` numbers them in order.
+
+    Used as blocks of the running aggregates, ranges stay balanced however the
+    values of ``order`` are spread, as long as few rows are equal in all of them.
+    The rows are written once to the shared folder: every later use reads the same
+    ranges, also after a lost executor, and the input is not computed again.
+    """
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *order).withColumn(out, F.spark_partition_id())
+    path = scratch_folder(df.sparkSession, "ranges")
+    dealt.write.parquet(path)
+    return df.sparkSession.read.schema(dealt.schema).parquet(path)

@@ -25,17 +25,26 @@ def lower_letters() -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=1)
+def marks() -> np.ndarray:
+    """Which code points are combining marks. They extend a word, but make none on their own, as behind an emoji."""
+    return np.array([unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)])
+
+
 class Words:
     """The words of some texts: ``codes`` with 0 between words, and begin, end and text of each word."""
 
     def __init__(self, texts: list[str]):
         self.texts = len(texts)
         joined = "\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
-        self.codes = lower_letters()[np.frombuffer(joined, np.uint32)]
+        written = np.frombuffer(joined, np.uint32)
+        self.codes = lower_letters()[written]
         self.starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         inside = np.concatenate([[False], self.codes > 0, [False]])
         change = np.flatnonzero(inside[1:] != inside[:-1])
-        self.begin, self.end = change[::2], change[1::2]
+        letters = np.append(0, np.cumsum((self.codes > 0) & ~marks()[written]))
+        change = change.reshape(-1, 2)
+        self.begin, self.end = change[letters[change[:, 1]] > letters[change[:, 0]]].T
         self.text = np.searchsorted(self.starts, self.begin, "right") - 1
 
     def hashes(self, longest: int | None = None) -> np.ndarray:

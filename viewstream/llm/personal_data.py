@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,8 +102,11 @@ def tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int,
     names = {n for a, kind, b in spans if kind == 0
              if len(n := text[a:text.index("@", a)].lower()) >= 5 and re.search(r"[a-z]", n) and re.search(r"[0-9._-]", n)}
     if names:
-        for m in re.finditer("|".join(map(re.escape, sorted(names, key=len, reverse=True))), text.lower()):
-            if len(text) == len(text.lower()) and not any(a < m.end() and m.start() < b for a, b in list(found.items())):
+        # The only letter whose lower-case form is longer, which would shift all places behind it.
+        lower, taken = text.replace("\u0130", "\u0131").lower(), sorted(found)
+        for m in re.finditer("|".join(map(re.escape, sorted(names, key=len, reverse=True))), lower):
+            before = bisect_left(taken, m.end())
+            if not before or found[taken[before - 1]] <= m.start():
                 found[m.start()] = m.end()
     out, at = [], 0
     for start, end in sorted(found.items()):

@@ -21,6 +21,8 @@ WORD_CHARACTER = r"[^ \t-\r]"
 WINDOW = 5
 FEATURES = ["word_length", "marks", "capitals", "symbols", "doubled"]
 GROUP = ["lang", "source"]
+# Parts that the rows of a group are dealt into where its estimates are joined to them.
+SALTS = 32
 # Share of the most regular texts that the estimates rest on.
 CORE = 0.75
 # Concentration steps; the estimates hardly move after the second.
@@ -106,6 +108,13 @@ def core_scale(core: float, features: int) -> float:
     return core / chi_square_share(chi_square_quantile(core, features), features + 2)
 
 
+def with_group(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``table``, one row for each group, to the ``rows`` of the group; a large group is dealt over ``SALTS`` tasks."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)).cast("int"))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*GROUP, "salt"], how).drop("salt")
+
+
 def with_features(statistics: DataFrame) -> DataFrame:
     """Add the transformed ratios, each drawn towards the group's median by a few words' worth."""
     ratios = {"word_length": ("word_chars", "n_words"), "marks": ("n_marks", "n_words"),
@@ -116,7 +125,7 @@ def with_features(statistics: DataFrame) -> DataFrame:
     smooth = {f: (F.col(a) + F.col(f"{f}_median") * extra) / (F.col(b) + extra)
               for f, (a, b) in ratios.items()
               for extra in [SMOOTHING_WORDS[f] * (5 if b == "word_chars" else 1)]}
-    return statistics.join(medians, GROUP, "left").select(
+    return with_group(statistics, medians, "left").select(
         *statistics.columns, F.log(smooth.pop("word_length")).alias("word_length"),
         *(F.sqrt(x).alias(f) for f, x in smooth.items()))
 
@@ -178,9 +187,9 @@ def covariance_estimates(features: DataFrame, core: float = CORE, steps: int = S
     rows = features.where("NOT base_failed")
     now = saved(first_estimates(rows), "quality-estimates")
     for _ in range(steps):
-        limits = (rows.join(now, GROUP).groupBy(*GROUP)
+        limits = (with_group(rows, now).groupBy(*GROUP)
                   .agg(F.percentile_approx(distance(), core).alias("limit")))
-        nearest = rows.join(now.join(limits, GROUP), GROUP).where(distance() <= F.col("limit"))
+        nearest = with_group(rows, now.join(limits, GROUP)).where(distance() <= F.col("limit"))
         now = saved(estimates(nearest, core_scale(core, len(FEATURES))), "quality-estimates")
     return now
 
@@ -200,7 +209,7 @@ def quality_verdicts(docs: DataFrame, normal_kept: float = NORMAL_KEPT) -> DataF
     features = saved(with_features(saved(counted, "text-statistics")), "quality-features")
     known = covariance_estimates(features)
     cut = chi_square_quantile(normal_kept, len(FEATURES))
-    judged = features.join(known, GROUP, "left").withColumn("distance", distance())
+    judged = with_group(features, known, "left").withColumn("distance", distance())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(
         "doc_id", *(F.col(c).cast("long").alias(c) for c in counts), "base_failed",

@@ -9,6 +9,7 @@ format with ``MERGE INTO``, the same merge can run there instead.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,27 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def numbered_folders(spark: SparkSession, root: str, name: str) -> set[int]:
+    """The numbers of the folders ``<name>=<number>`` in ``root`` that hold files. No file is opened."""
+    try:
+        files = spark.read.schema("_ long").option("recursiveFileLookup", "true").parquet(root).inputFiles()
+    except AnalysisException:
+        return set()
+    return {int(number) for file in files for number in re.findall(f"/{name}=([0-9]+)/", file)[-1:]}
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _marks(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch long").parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
     def latest(self, before: int | None = None) -> int | None:
-        """The greatest committed batch id (below ``before`` if given); one
-        aggregate row, however many batches were committed."""
-        marks = self._marks()
-        if marks is None:
-            return None
-        if before is not None:
-            marks = marks.where(F.col("batch") < F.lit(before))
-        return marks.agg(F.max("batch")).collect()[0][0]
+        """The greatest committed batch id (below ``before`` if given), from the names of the markers."""
+        done = numbered_folders(self.spark, f"{self.root}/_commits", "b")
+        return max((b for b in done if before is None or b < before), default=None)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest committed snapshot (older than batch ``before`` if given);
@@ -144,6 +143,20 @@ class UpsertIndex(VersionedTable):
         self._place(batch_id, snapshot, {})
         return True
 
+    def changes(self, batch: int) -> DataFrame:
+        """What batch ``batch`` changed: the documents that are new or different, with ``deleted`` false, and
+        the keys that are gone, with ``deleted`` true. Only the buckets that the batch wrote are compared."""
+        new, old = self.manifest(batch), self.manifest(self.latest(before=batch))
+        now = self._read_buckets({b: v for b, v in new.items() if old.get(b) != v})
+        was = self._read_buckets({b: v for b, v in old.items() if new.get(b) != v})
+        # Equal documents meet in one group; a document on one side only has changed.
+        sides = now.withColumn("_now", F.lit(1)).unionByName(was.withColumn("_now", F.lit(0)))
+        changed = (sides.groupBy(*now.columns).agg(F.min("_now").alias("_low"), F.max("_now").alias("_now"))
+                   .where("_low = _now"))
+        latest = F.max_by(F.struct(*[F.col(c) for c in now.columns]), F.col("_now")).alias("_d")
+        return (changed.groupBy(*[F.col(k).alias(f"_{k}") for k in self.key]).agg(latest, F.max("_now").alias("_now"))
+                .select("_d.*", (F.col("_now") == 0).alias("deleted")))
+
     def _place(self, batch_id: int, rows: DataFrame, kept: dict[int, int]) -> None:
         """Write ``rows``, one file per bucket, next to the buckets that are ``kept``, and commit."""
         (rows.withColumn("_b", self._bucket()).repartition(self.buckets, "_b")
@@ -177,11 +190,7 @@ class BatchFolders:
 
     def last_batch(self) -> int | None:
         """The greatest batch folder written so far (folder names only)."""
-        try:
-            folders = self.spark.read.parquet(self.root).select("batch")
-        except AnalysisException:
-            return None
-        return folders.agg(F.max("batch")).collect()[0][0]
+        return max(numbered_folders(self.spark, self.root, "batch"), default=None)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """All batches, or only the given one."""

@@ -4,36 +4,35 @@ Every job reads a landing folder that receives files of one log, keeps its
 progress in a checkpoint, and writes to a sink that a restarted or replayed
 micro-batch cannot double count:
 
-- counts and current tables use Spark's stateful aggregation in update mode;
-  each micro-batch's changed rows are written once to a per-batch folder
-  (so the stateful operator runs once per batch) and then upserted into a
-  bucketed, versioned index, which ignores a batch id it already holds;
-- the view archive and the staged words use the exactly-once file sink;
+- every job remembers which offsets of each log partition it has handled, as ranges
+  (``streaming/seen.py``), so a record counts once however often, late or out of
+  order it is delivered, and the state does not grow with the records;
+- counts add each batch's new records to a bucketed, versioned index, which ignores
+  a batch id that it already holds; current tables (catalog, profiles) keep one
+  stateful row for each key;
 - the best-window and session jobs apply the per-record lateness rule (a
   record is judged against the greatest event time that arrived before it),
   which a per-batch watermark cannot express, so they keep their clock and
   open windows or sessions in versioned state tables inside ``foreachBatch``.
 
-Repeated deliveries are removed with ``dropDuplicates`` on the record key and no
-watermark: a log partition may lag behind the others by any time, and a
-watermark would drop its records. The state store keeps one key for each record. Jobs run with ``availableNow`` by default, which processes
+Jobs run with ``availableNow`` by default, which processes
 what has landed and stops; pass a processing-time trigger to run forever (the
 job then returns at once and its query is in ``spark.streams.active``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from viewstream import schemas
 from viewstream.functions.columns import doc_id, event_time, micros, words
 from viewstream.operators.catalog import listed_products
 from viewstream.operators.joins import asof_join, version_timeline
 from viewstream.operators.ranking import nest_top_products, top_n_per_group
-from viewstream.operators.records import after_offsets
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
 from viewstream.operators.windows import GRACE_US, WINDOW_US, tumbling_counts, with_stream_clock
 from viewstream.plans import raw as raw_plans
@@ -41,9 +40,11 @@ from viewstream.plans.inputs import category_catalog
 from viewstream.plans.leaderboards import BOARD_SIZE, rank_products
 from viewstream.plans.sessions import PAIR, SESSION_GAP_US, SESSION_LATENESS_US
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
-from viewstream.sources.tables import read_log_stream
+from viewstream.streaming.batches import consume, log_stream, merged_logs, records_of, with_added
+from viewstream.streaming.seen import SeenRecords
 
 WORD_COUNT = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+STAGED_WORD = T.StructType([T.StructField("word", T.StringType()), T.StructField("title", T.StringType())])
 CATEGORY_COUNT = T.StructType([T.StructField("category", T.StringType()),
                                T.StructField("count", T.LongType())])
 PRODUCT_COUNT = T.StructType([T.StructField("product", T.StringType()),
@@ -58,8 +59,6 @@ OPEN_WINDOW = T.StructType([T.StructField("product", T.StringType()),
                             T.StructField("window_start", T.TimestampType()),
                             T.StructField("count", T.LongType())])
 CLOCK = T.StructType([T.StructField("clock_us", T.LongType())])
-OFFSETS = T.StructType([T.StructField("partition_no", T.IntegerType()),
-                        T.StructField("max_offset", T.LongType())])
 SESSIONS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("product", T.StringType()),
                          T.StructField("_start", T.LongType()), T.StructField("_end", T.LongType()),
                          T.StructField("_last_offset", T.LongType()),
@@ -73,6 +72,10 @@ SESSION_CHANGE = T.StructType([T.StructField("batch_id", T.LongType()), T.Struct
                                T.StructField("session_end", T.TimestampType()),
                                T.StructField("viewed_at", T.TimestampType()),
                                T.StructField("views", T.LongType())])
+LISTED_PRODUCT = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("name", T.StringType()),
+                               T.StructField("category", T.StringType()), T.StructField("log_offset", T.LongType())])
+TIMED_VIEW = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("product", T.StringType()),
+                           T.StructField("event_time", T.TimestampType())])
 CATALOG = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("name", T.StringType()),
                         T.StructField("category", T.StringType()), T.StructField("changed_at", T.TimestampType())])
 SHOPPER = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("name", T.StringType()),
@@ -87,19 +90,6 @@ VIEW_RECORD = T.StructType([T.StructField("partition_no", T.IntegerType()),
                             T.StructField("user_id", T.StringType()), T.StructField("viewed_at", T.TimestampType())])
 
 
-def _run(writer, trigger: str | None) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def _finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
-    if trigger is None:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
-
-
 def settled(batch_df: DataFrame, batch: int, root: str) -> DataFrame:
     """Write a micro-batch's rows once and read them back.
 
@@ -121,18 +111,9 @@ def _upsert_settled(index: UpsertIndex, root: str, deleted: str | None = None):
     return fold
 
 
-def deduplicated(records: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Drop repeated deliveries of a record, however late they or the record come."""
-    return records.dropDuplicates(key or schemas.RECORD_KEY)
-
-
-def _log(spark: SparkSession, landing: str | DataFrame, table: str = "product_views") -> DataFrame:
-    """The stream of a log: a landing folder of typed files, or any streaming
-    DataFrame in the layout of ``table`` (for example
-    ``plans.raw.views_from_records`` over a Kafka source)."""
-    if isinstance(landing, DataFrame):
-        return landing
-    return read_log_stream(spark, landing, table)
+def is_followed(changes: DataFrame | UpsertIndex | str) -> bool:
+    """Whether a changelog is read as a stream: a landing folder or a streaming DataFrame."""
+    return isinstance(changes, str) or isinstance(changes, DataFrame) and changes.isStreaming
 
 
 def _catalog_now(changes: DataFrame | UpsertIndex) -> DataFrame:
@@ -149,105 +130,149 @@ def word_count_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                       trigger: str | None = None) -> UpsertIndex:
     """Count words of the books landing in ``landing`` into ``<root>/index``.
 
-    Stage one turns book records into word rows in ``<root>/staging`` (file
-    sink); stage two counts the staged rows and upserts the changed words.
+    Each batch of books first becomes word rows in ``<root>/staging``; the
+    staged rows are counted and added to the stored words.
     """
-    books = deduplicated(_log(spark, landing, "book_texts"))
-    staged = (books.where(F.col("title").isNotNull() & F.col("contents").isNotNull())
-              .select(F.explode(words("contents")).alias("word"), "title"))
-    stage_one = (staged.writeStream.format("parquet").outputMode("append")
-                 .option("path", f"{root}/staging")
-                 .option("checkpointLocation", f"{root}/checkpoints/staging"))
-    _finish(_run(stage_one, trigger), trigger)
-
+    seen = SeenRecords(spark, f"{root}/seen")
+    staging = BatchFolders(spark, f"{root}/staging", STAGED_WORD)
     index = UpsertIndex(spark, f"{root}/index", ["word"], WORD_COUNT)
-    counts = (spark.readStream.schema("word string, title string").parquet(f"{root}/staging")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    stage_two = (counts.writeStream.outputMode("update")
-                 .foreachBatch(_upsert_settled(index, f"{root}/counts"))
-                 .option("checkpointLocation", f"{root}/checkpoints/counts"))
-    _finish(_run(stage_two, trigger), trigger)
+
+    def fold(batch_df: DataFrame, batch: int) -> None:
+        if seen.is_committed(batch):
+            return
+        books = seen.fresh(batch_df, batch, wide=True).where("title IS NOT NULL AND contents IS NOT NULL")
+        staging.write(batch, books.select(F.explode(words("contents")).alias("word"), "title"))
+        counts = staging.read(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        index.upsert(batch, with_added(index, batch, counts, ["count"]))
+        seen.commit(batch, batch_df)
+
+    consume(log_stream(spark, landing, "book_texts"), fold, f"{root}/checkpoints/counts", trigger)
     return index
 
 
 # --- category count: view stream joined to the current catalog -----------------------
 
-def _counted_products(spark: SparkSession, landing: str | DataFrame, root: str, trigger: str | None, report) -> None:
-    """Keep the views of each product in ``<root>/product_counts`` and call
-    ``report(batch, product, views)`` with all stored counts after each batch."""
-    views = deduplicated(_log(spark, landing)).where(F.col("product").isNotNull())
-    counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("views"))
+def count_products(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex | str, root: str,
+                   trigger: str | None, report: Callable[[int, DataFrame], None]) -> None:
+    """Keep the views of each product in ``<root>/product_counts`` and call ``report(batch, counts)`` after
+    each batch with the views of all listed products: category, id, name and views.
+
+    A changelog that is a landing folder or a stream is read by the same job, and its current products
+    are kept in ``<root>/products``: a change takes effect in the batch that brings it, with or without new views.
+    """
+    seen = SeenRecords(spark, f"{root}/seen")
     totals = UpsertIndex(spark, f"{root}/product_counts", ["product"], PRODUCT_COUNT)
+    products = UpsertIndex(spark, f"{root}/products", ["product_id"], LISTED_PRODUCT)
+    followed = is_followed(changes)
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        totals.upsert(batch, settled(batch_df, batch, f"{root}/counts"))
-        report(batch, totals.read(before=batch + 1))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/counts"))
-    _finish(_run(writer, trigger), trigger)
-
-
-def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex, root: str,
+        if seen.is_committed(batch):
+            return
+        records = records_of(batch_df, "product_views") if followed else batch_df
+        if followed:
+            latest = (records_of(batch_df, "product_changes").where(F.col("product_id").isNotNull())
+                      .select("product_id", "product.name", "product.category", "log_offset"))
+            products.upsert(batch, with_newest(products, batch, latest))
+            catalog = listed_products(products.read(before=batch + 1))
+        else:
+            catalog = _catalog_now(changes)
+        views = seen.fresh(records.select(*schemas.RECORD_KEY, "product"), batch).where(F.col("product").isNotNull())
+        counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("views"))
+        totals.upsert(batch, with_added(totals, batch, counts, ["views"]))
+        report(batch, totals.read(before=batch + 1).join(catalog, F.col("product") == F.col("product_id"))
+               .select("category", F.col("product_id").alias("id"), "name", "views"))
+        seen.commit(batch, records)
+
+    stream = (merged_logs(spark, {"product_views": landing, "product_changes": changes}) if followed
+              else log_stream(spark, landing))
+    consume(stream, fold, f"{root}/checkpoints/counts", trigger)
+
+
+def counted_categories(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("category").agg(F.sum("views").alias("count"))
+
+
+def category_count_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex | str, root: str,
                           trigger: str | None = None) -> UpsertIndex:
     """Views per current category into ``<root>/index``.
 
-    ``changes`` is the product changelog, or the index that
-    ``product_catalog_stream`` maintains. With the index, new, moved and deleted
-    products take effect from the next batch on, for their earlier views too:
+    ``changes`` is the product changelog: a table, a landing folder or stream that
+    this job follows (see ``count_products``), or the index that
+    ``product_catalog_stream`` maintains. With the latter two, new, moved and deleted
+    products take effect for their earlier views too:
     each batch adds up the stored counts per product, not the views.
     """
     index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
 
-    def report(batch: int, stored: DataFrame) -> None:
-        index.replace(batch, stored.join(_catalog_now(changes), F.col("product") == F.col("product_id"))
-                      .groupBy("category").agg(F.sum("views").alias("count")))
-
-    _counted_products(spark, landing, root, trigger, report)
+    count_products(spark, landing, changes, root, trigger,
+                   lambda batch, counts: index.replace(batch, counted_categories(counts)))
     return index
 
 
 # --- historical category count: each view takes the version in force when viewed ----
 
-def category_count_asof_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame, root: str,
+def _counted_asof(views: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Views per category under the versions of ``timeline``; views outside of them don't count."""
+    first_us = views.select(F.min(micros("event_time"))).scalar()
+    last_us = views.select(F.max(micros("event_time"))).scalar()
+    return (asof_join(views, timeline, "product", "event_time", first_us, last_us)
+            .where(F.col("value").isNotNull() & F.col("value.category").isNotNull())
+            .groupBy(F.col("value.category").alias("category")).agg(F.count(F.lit(1)).alias("count")))
+
+
+def category_count_asof_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | str, root: str,
                                trigger: str | None = None) -> UpsertIndex:
     """Views per category where each view counts under the category its product
     had at the view's event time, into ``<root>/index``.
 
-    Each batch's distinct views are joined as-of to the version timeline of
-    ``changes`` and the per-category counts are added to the stored ones; a
-    replayed batch id finds its commit and adds nothing.
+    ``changes`` is the whole changelog as a table, or a landing folder or stream of it that this
+    job follows. A version that arrives late changes in which interval earlier versions of its product
+    were in force. Only the views in such intervals are counted again: they are taken from where the vanished
+    intervals had them and added where the new ones put them. For this the times of all views are
+    kept in ``<root>/views`` and the changelog in ``<root>/changelog``.
     """
-    timeline = version_timeline(changes)
-    views = deduplicated(_log(spark, landing))
+    seen = SeenRecords(spark, f"{root}/seen")
+    kept = BatchFolders(spark, f"{root}/views", TIMED_VIEW)
+    changelog = UpsertIndex(spark, f"{root}/changelog", schemas.RECORD_KEY, schemas.PRODUCT_CHANGES)
     index = UpsertIndex(spark, f"{root}/index", ["category"], CATEGORY_COUNT)
+    followed = is_followed(changes)
+
+    def moved(batch: int, records: DataFrame) -> DataFrame:
+        """What the new versions in ``records`` add to and take from the counts of earlier views."""
+        products = records.select("product_id").distinct()
+        before, after = (version_timeline(changelog.read(before=b).join(products, "product_id", "left_semi"))
+                         for b in (batch, batch + 1))
+        earlier = kept.read().where(F.col("batch_id") < batch).join(
+            products.withColumnRenamed("product_id", "product"), "product", "left_semi")
+        return _counted_asof(earlier, after.subtract(before)).unionByName(
+            _counted_asof(earlier, before.subtract(after)).withColumn("count", -F.col("count")))
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        rows = settled(batch_df, batch, f"{root}/views")
-        if index.is_committed(batch):
+        if seen.is_committed(batch):
             return
-        timed = (rows.where(F.col("product").isNotNull() & F.col("viewed_at").isNotNull())
-                 .withColumn("event_time", event_time("viewed_at")))
-        first_us = timed.select(F.min(micros("event_time"))).scalar()
-        last_us = timed.select(F.max(micros("event_time"))).scalar()
-        counts = (asof_join(timed, timeline, "product", "event_time", first_us, last_us)
-                  .where(F.col("value").isNotNull() & F.col("value.category").isNotNull())
-                  .groupBy(F.col("value.category").alias("category"))
-                  .agg(F.count(F.lit(1)).alias("count")))
-        stored = index.read(before=batch).withColumnRenamed("count", "_old")
-        totals = (counts.join(stored, "category", "left")
-                  .select("category", (F.col("count") + F.coalesce("_old", F.lit(0))).cast("bigint").alias("count")))
-        index.upsert(batch, totals)
-
-    writer = (views.writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/views"))
-    _finish(_run(writer, trigger), trigger)
+        records = records_of(batch_df, "product_views") if followed else batch_df
+        views = (seen.fresh(records, batch).where(F.col("product").isNotNull() & F.col("viewed_at").isNotNull())
+                 .select(F.lit(batch).cast("long").alias("batch_id"), "product", event_time("viewed_at").alias("event_time")))
+        if followed:
+            versions = records_of(batch_df, "product_changes")
+            changelog.upsert(batch, versions.dropDuplicates(schemas.RECORD_KEY))
+            kept.write(batch, views)
+            counts = _counted_asof(kept.read(batch), version_timeline(changelog.read(before=batch + 1))).unionByName(
+                moved(batch, versions)).groupBy("category").agg(F.sum("count").alias("count"))
+        else:
+            counts = _counted_asof(views, version_timeline(changes))
+        index.upsert(batch, with_added(index, batch, counts, ["count"]).withColumn("gone", F.col("count") == 0), "gone")
+        seen.commit(batch, records)
+
+    stream = (merged_logs(spark, {"product_views": landing, "product_changes": changes}) if followed
+              else log_stream(spark, landing))
+    consume(stream, fold, f"{root}/checkpoints/views", trigger)
     return index
 
 
 # --- leaderboard: per-product counts, ranked under the current catalog -----------------
 
-def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex,
+def category_top_products_stream(spark: SparkSession, landing: str | DataFrame, changes: DataFrame | UpsertIndex | str,
                                  root: str, n: int = BOARD_SIZE, trigger: str | None = None) -> UpsertIndex:
     """Top-``n`` board per category into ``<root>/boards``.
 
@@ -257,42 +282,27 @@ def category_top_products_stream(spark: SparkSession, landing: str | DataFrame,
     """
     boards = UpsertIndex(spark, f"{root}/boards", ["category"], BOARD)
 
-    def report(batch: int, stored: DataFrame) -> None:
-        enriched = (stored.join(_catalog_now(changes), F.col("product") == F.col("product_id"))
-                    .select("category", F.col("product_id").alias("id"), "name", "views"))
-        boards.replace(batch, nest_top_products(rank_products(enriched, n)))
-
-    _counted_products(spark, landing, root, trigger, report)
+    count_products(spark, landing, changes, root, trigger,
+                   lambda batch, counts: boards.replace(batch, nest_top_products(rank_products(counts, n))))
     return boards
 
 
 # --- shared per-record clock for lateness --------------------------------------------
 
 class StreamProgress:
-    """Greatest event time seen and greatest offset per log partition, per batch."""
+    """Greatest event time seen and which records were handled, per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.clock = VersionedTable(spark, f"{root}/clock", CLOCK)
-        self.offsets = VersionedTable(spark, f"{root}/offsets", OFFSETS)
+        self.seen = SeenRecords(spark, f"{root}/seen")
 
-    def before(self, batch: int) -> tuple[int | None, dict[int, int]]:
+    def clock_before(self, batch: int) -> int | None:
         rows = self.clock.read(before=batch).collect()
-        clock = rows[0]["clock_us"] if rows else None
-        offsets = {r["partition_no"]: r["max_offset"] for r in self.offsets.read(before=batch).collect()}
-        return clock, offsets
-
-    def commit(self, batch: int, clock_us: int | None, records: DataFrame, offsets: dict[int, int]) -> None:
-        spark = records.sparkSession
-        self.clock.commit(batch, spark.createDataFrame([(clock_us,)], CLOCK))
-        fresh = records.groupBy("partition_no").agg(F.max("log_offset").alias("max_offset"))
-        old = spark.createDataFrame(list(offsets.items()), OFFSETS)
-        merged = old.unionByName(fresh).groupBy("partition_no").agg(F.max("max_offset").alias("max_offset"))
-        self.offsets.commit(batch, merged)
-
+        return rows[0]["clock_us"] if rows else None
 
-def _new_records(batch_df: DataFrame, offsets: dict[int, int]) -> DataFrame:
-    """Distinct records of the batch not delivered in an earlier batch."""
-    return after_offsets(batch_df, offsets).dropDuplicates(schemas.RECORD_KEY)
+    def commit(self, batch: int, clock_us: int | None, records: DataFrame) -> None:
+        self.clock.commit(batch, records.sparkSession.createDataFrame([(clock_us,)], CLOCK))
+        self.seen.commit(batch, records)
 
 
 def _clocked(records: DataFrame, required: tuple[str, ...], clock_before: int | None) -> DataFrame:
@@ -332,10 +342,10 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
     required = ("product", "viewed_at")
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        if progress.offsets.is_committed(batch):
+        if progress.seen.is_committed(batch):
             return
-        clock_before, offsets = progress.before(batch)
-        records = _new_records(batch_df, offsets).persist()
+        clock_before = progress.clock_before(batch)
+        records = progress.seen.fresh(batch_df, batch).persist()
         clocked = _clocked(records, required, clock_before)
         end_us = micros("event_time") - F.pmod(micros("event_time"), F.lit(size_us)) + F.lit(size_us)
         ontime = clocked.where(F.col("seen_us").isNull() | (end_us + F.lit(grace_us) > F.col("seen_us")))
@@ -351,12 +361,10 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
             best.read(before=batch).join(closed.select("product").distinct(), "product", "left_semi"))
         winners = top_n_per_group(candidates, ["product"], [F.desc("count"), F.asc("window_start")], 1)
         best.upsert(batch, winners.drop("rank"))
-        progress.commit(batch, clock_after, records, offsets)
+        progress.commit(batch, clock_after, records)
         records.unpersist()
 
-    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/views"))
-    _finish(_run(writer, trigger), trigger)
+    consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return best
 
 
@@ -401,10 +409,10 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
     required = ("product", "user_id", "viewed_at")
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        if progress.offsets.is_committed(batch):
+        if progress.seen.is_committed(batch):
             return
-        clock_before, offsets = progress.before(batch)
-        records = _new_records(batch_df, offsets).persist()
+        clock_before = progress.clock_before(batch)
+        records = progress.seen.fresh(batch_df, batch).persist()
         _, after, others = _session_step(records, open_sessions.read(before=batch), clock_before,
                                          gap_us, lateness_us)
         sessions = others.unionByName(after).persist()
@@ -413,13 +421,11 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
         unique.write(batch, sessions.where(final).select(
             "product", "user_id", F.col("_last_viewed_at").alias("viewed_at")))
         open_sessions.commit(batch, sessions.where(~final))
-        progress.commit(batch, clock_after, records, offsets)
+        progress.commit(batch, clock_after, records)
         sessions.unpersist()
         records.unpersist()
 
-    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/views"))
-    _finish(_run(writer, trigger), trigger)
+    consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return unique, open_sessions
 
 
@@ -448,10 +454,10 @@ def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root:
                          F.col("_last_viewed_at").alias("viewed_at"), F.col("_views").alias("views"))
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        if progress.offsets.is_committed(batch):
+        if progress.seen.is_committed(batch):
             return
-        clock_before, offsets = progress.before(batch)
-        records = _new_records(batch_df, offsets).persist()
+        clock_before = progress.clock_before(batch)
+        records = progress.seen.fresh(batch_df, batch).persist()
         before, after, others = _session_step(records, open_sessions.read(before=batch), clock_before,
                                               gap_us, lateness_us)
         gone = before.join(after, [*PAIR, *SUMMARY], "left_anti")
@@ -460,12 +466,10 @@ def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root:
         changes.write(batch, as_change(retracted, "delete", batch).unionByName(as_change(new, "upsert", batch)))
         clock_after = _max_event(records, ("product", "user_id", "viewed_at"), clock_before)
         open_sessions.commit(batch, others.unionByName(after).where(~_is_final(clock_after, gap_us, lateness_us)))
-        progress.commit(batch, clock_after, records, offsets)
+        progress.commit(batch, clock_after, records)
         records.unpersist()
 
-    writer = (_log(spark, landing).writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/views"))
-    _finish(_run(writer, trigger), trigger)
+    consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return changes
 
 
@@ -482,23 +486,27 @@ def apply_session_changes(changes: DataFrame) -> DataFrame:
 # --- archive, catalog, shoppers, raw decode ---------------------------------------------
 
 def view_archive_stream(spark: SparkSession, landing: str | DataFrame, root: str,
-                        trigger: str | None = None) -> str:
+                        trigger: str | None = None) -> BatchFolders:
     """Append one archive document per view record into ``<root>/archive``."""
-    views = deduplicated(_log(spark, landing))
-    docs = views.select(doc_id("product-views").alias("doc_id"), "partition_no", "log_offset",
-                        "product", "user_id", "viewed_at")
-    writer = (docs.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{root}/archive")
-              .option("checkpointLocation", f"{root}/checkpoints/archive"))
-    _finish(_run(writer, trigger), trigger)
-    return f"{root}/archive"
+    seen = SeenRecords(spark, f"{root}/seen")
+    archive = BatchFolders(spark, f"{root}/archive", ARCHIVE)
+
+    def fold(batch_df: DataFrame, batch: int) -> None:
+        if seen.is_committed(batch):
+            return
+        archive.write(batch, seen.fresh(batch_df, batch).select(
+            doc_id("product-views").alias("doc_id"), "partition_no", "log_offset", "product", "user_id", "viewed_at"))
+        seen.commit(batch, batch_df)
+
+    consume(log_stream(spark, landing), fold, f"{root}/checkpoints/archive", trigger)
+    return archive
 
 
 def product_catalog_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                            trigger: str | None = None) -> UpsertIndex:
     """Product index from the changelog: the greatest-offset record per id
     decides; a null value deletes the document."""
-    changes = _log(spark, landing, "product_changes").where(F.col("product_id").isNotNull())
+    changes = log_stream(spark, landing, "product_changes").where(F.col("product_id").isNotNull())
     latest = (changes.groupBy("product_id")
               .agg(F.max_by(F.struct("product", "changed_at"), "log_offset").alias("_l"))
               .select("product_id", F.col("_l.product.name").alias("name"),
@@ -506,26 +514,21 @@ def product_catalog_stream(spark: SparkSession, landing: str | DataFrame, root:
                       F.col("_l.changed_at").alias("changed_at"),
                       F.col("_l.product").isNull().alias("deleted")))
     index = UpsertIndex(spark, f"{root}/index", ["product_id"], CATALOG)
-    writer = (latest.writeStream.outputMode("update")
-              .foreachBatch(_upsert_settled(index, f"{root}/catalog", deleted="deleted"))
-              .option("checkpointLocation", f"{root}/checkpoints/catalog"))
-    _finish(_run(writer, trigger), trigger)
+    consume(latest, _upsert_settled(index, f"{root}/catalog", deleted="deleted"), f"{root}/checkpoints/catalog", trigger,
+            "update")
     return index
 
 
 def shopper_profile_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                            trigger: str | None = None) -> UpsertIndex:
     """Shopper index: the greatest-offset profile record per shopper."""
-    shoppers = _log(spark, landing, "shoppers").where(F.col("user_id").isNotNull())
+    shoppers = log_stream(spark, landing, "shoppers").where(F.col("user_id").isNotNull())
     fields = ["name", "country", "city", "age"]
     latest = (shoppers.groupBy("user_id")
               .agg(F.max_by(F.struct(*fields), "log_offset").alias("_l"))
               .select("user_id", *[F.col(f"_l.{c}").alias(c) for c in fields]))
     index = UpsertIndex(spark, f"{root}/index", ["user_id"], SHOPPER)
-    writer = (latest.writeStream.outputMode("update")
-              .foreachBatch(_upsert_settled(index, f"{root}/shoppers"))
-              .option("checkpointLocation", f"{root}/checkpoints/shoppers"))
-    _finish(_run(writer, trigger), trigger)
+    consume(latest, _upsert_settled(index, f"{root}/shoppers"), f"{root}/checkpoints/shoppers", trigger, "update")
     return index
 
 
@@ -534,19 +537,21 @@ def raw_decode_stream(spark: SparkSession, landing: str | DataFrame, root: str,
     """Decode landed raw records into typed tables per topic plus a quarantine,
     each written per micro-batch: ``<root>/views``, ``products``, ``users``,
     ``quarantine``."""
-    raw = deduplicated(_log(spark, landing, "raw_records"), schemas.RAW_RECORD_KEY)
+    seen = SeenRecords(spark, f"{root}/seen", schemas.RAW_RECORD_KEY, schemas.RAW_RECORDS)
     out = {name: BatchFolders(spark, f"{root}/{name}")
            for name in ("views", "products", "users", "quarantine")}
     out["views"].schema = VIEW_RECORD
 
     def fold(batch_df: DataFrame, batch: int) -> None:
-        batch_df = settled(batch_df, batch, f"{root}/raw")
-        out["views"].write(batch, raw_plans.decode_view_records(batch_df))
-        out["products"].write(batch, raw_plans.decode_product_records(batch_df))
-        out["users"].write(batch, raw_plans.decode_user_records(batch_df))
-        out["quarantine"].write(batch, raw_plans.quarantined_records(batch_df))
-
-    writer = (raw.writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{root}/checkpoints/raw"))
-    _finish(_run(writer, trigger), trigger)
+        if seen.is_committed(batch):
+            return
+        records = seen.fresh(batch_df, batch).persist()
+        out["views"].write(batch, raw_plans.decode_view_records(records))
+        out["products"].write(batch, raw_plans.decode_product_records(records))
+        out["users"].write(batch, raw_plans.decode_user_records(records))
+        out["quarantine"].write(batch, raw_plans.quarantined_records(records))
+        seen.commit(batch, records)
+        records.unpersist()
+
+    consume(log_stream(spark, landing, "raw_records"), fold, f"{root}/checkpoints/raw", trigger)
     return out

@@ -98,7 +98,7 @@ class UpsertIndex(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str],
-                 schema: T.StructType | None = None, buckets: int = 64):
+                 schema: T.StructType | None = None, buckets: int = 32):
         super().__init__(spark, root, schema)
         self.key = list(key)
         self.buckets = buckets
@@ -130,10 +130,13 @@ class UpsertIndex(VersionedTable):
         if last is not None and last >= batch_id:
             return False
         placement = self.manifest(last)
+        # The updates name the buckets first and are merged then; they are computed once for both.
+        updates = updates.persist()
         touched = {r["_b"] for r in updates.select(self._bucket().alias("_b")).distinct().collect()}
         current = self._read_buckets({b: v for b, v in placement.items() if b in touched})
         merged = merge_upserts(current, updates, self.key, deleted)
         self._place(batch_id, merged, {b: v for b, v in placement.items() if b not in touched})
+        updates.unpersist()
         return True
 
     def replace(self, batch_id: int, snapshot: DataFrame) -> bool:
@@ -159,13 +162,9 @@ class UpsertIndex(VersionedTable):
 
     def _place(self, batch_id: int, rows: DataFrame, kept: dict[int, int]) -> None:
         """Write ``rows``, one file per bucket, next to the buckets that are ``kept``, and commit."""
-        (rows.withColumn("_b", self._bucket()).repartition(self.buckets, "_b")
+        (rows.withColumn("_b", self._bucket()).repartition("_b")
          .write.mode("overwrite").partitionBy("_b").parquet(f"{self.root}/v={batch_id}"))
-        try:
-            written = {r["_b"] for r in self.spark.read.parquet(f"{self.root}/v={batch_id}")
-                       .select("_b").distinct().collect()}
-        except AnalysisException:
-            written = set()
+        written = numbered_folders(self.spark, f"{self.root}/v={batch_id}", "_b")
         new_placement = kept | {b: batch_id for b in written}
         (self.spark.createDataFrame(sorted(new_placement.items()), "bucket int, version long")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/b={batch_id}"))

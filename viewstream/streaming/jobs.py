@@ -40,7 +40,7 @@ from viewstream.plans.inputs import category_catalog
 from viewstream.plans.leaderboards import BOARD_SIZE, rank_products
 from viewstream.plans.sessions import PAIR, SESSION_GAP_US, SESSION_LATENESS_US
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
-from viewstream.streaming.batches import consume, log_stream, merged_logs, records_of, with_added
+from viewstream.streaming.batches import consume, log_stream, merged_logs, records_of, with_added, with_newest
 from viewstream.streaming.seen import SeenRecords
 
 WORD_COUNT = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -90,6 +90,10 @@ VIEW_RECORD = T.StructType([T.StructField("partition_no", T.IntegerType()),
                             T.StructField("user_id", T.StringType()), T.StructField("viewed_at", T.TimestampType())])
 
 
+def unpublished(batch: int) -> None:
+    """The default of ``publish``, which jobs call once the result of a batch is written; a repeated batch may call it again."""
+
+
 def settled(batch_df: DataFrame, batch: int, root: str) -> DataFrame:
     """Write a micro-batch's rows once and read them back.
 
@@ -127,7 +131,7 @@ def _catalog_now(changes: DataFrame | UpsertIndex) -> DataFrame:
 # --- word count: books -> staged words -> per-word index -------------------------------
 
 def word_count_stream(spark: SparkSession, landing: str | DataFrame, root: str,
-                      trigger: str | None = None) -> UpsertIndex:
+                      trigger: str | None = None, publish: Callable[[int], None] = unpublished) -> UpsertIndex:
     """Count words of the books landing in ``landing`` into ``<root>/index``.
 
     Each batch of books first becomes word rows in ``<root>/staging``; the
@@ -144,6 +148,7 @@ def word_count_stream(spark: SparkSession, landing: str | DataFrame, root: str,
         staging.write(batch, books.select(F.explode(words("contents")).alias("word"), "title"))
         counts = staging.read(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         index.upsert(batch, with_added(index, batch, counts, ["count"]))
+        publish(batch)
         seen.commit(batch, batch_df)
 
     consume(log_stream(spark, landing, "book_texts"), fold, f"{root}/checkpoints/counts", trigger)
@@ -329,7 +334,7 @@ def _max_event(records: DataFrame, required: tuple[str, ...], clock_before: int
 
 def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                                size_us: int = WINDOW_US, grace_us: int = GRACE_US,
-                               trigger: str | None = None) -> UpsertIndex:
+                               trigger: str | None = None, publish: Callable[[int], None] = unpublished) -> UpsertIndex:
     """Best closed window per product into ``<root>/best``.
 
     Late views (their window closed on the clock they arrived at) are
@@ -361,6 +366,7 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
             best.read(before=batch).join(closed.select("product").distinct(), "product", "left_semi"))
         winners = top_n_per_group(candidates, ["product"], [F.desc("count"), F.asc("window_start")], 1)
         best.upsert(batch, winners.drop("rank"))
+        publish(batch)
         progress.commit(batch, clock_after, records)
         records.unpersist()
 
@@ -399,7 +405,7 @@ def _is_final(clock_us: int | None, gap_us: int, lateness_us: int) -> Column:
 
 def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, root: str,
                                 gap_us: int = SESSION_GAP_US, lateness_us: int = SESSION_LATENESS_US,
-                                trigger: str | None = None) -> tuple[BatchFolders, VersionedTable]:
+                                trigger: str | None = None, publish: Callable[[int], None] = unpublished) -> tuple[BatchFolders, VersionedTable]:
     """Session-deduplicated views: one row per session into ``<root>/unique``,
     appended once the session can no longer grow. Sessions still open stay in
     ``<root>/open_sessions``; the result is the union of both."""
@@ -421,6 +427,7 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
         unique.write(batch, sessions.where(final).select(
             "product", "user_id", F.col("_last_viewed_at").alias("viewed_at")))
         open_sessions.commit(batch, sessions.where(~final))
+        publish(batch)
         progress.commit(batch, clock_after, records)
         sessions.unpersist()
         records.unpersist()

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from viewstream.operators.prefix import dense_index, prior_max, running_count, running_sum
+from viewstream.operators.prefix import dense_index, in_ranges, prior_max, running_count, running_sum
 
 
 def random_rows(seed: int, n: int = 3000) -> pd.DataFrame:
@@ -58,3 +58,13 @@ def test_dense_index_numbers_each_value_once(spark):
     got = dense_index(df, "key", buckets=8).toPandas()
     assert sorted(got["idx"]) == list(range(997))
     assert got["key"].nunique() == 997
+
+
+def test_ranges_of_one_minute_are_balanced(spark):
+    """A bulk load: all rows share one minute, and still spread over all ranges."""
+    rows = spark.range(20000).select(F.timestamp_seconds(F.lit(60)).alias("at"), F.lit("w").alias("k"), "id")
+    ranges = in_ranges(rows.repartition(7), ["at", "id"], 8)
+    sizes = [r["count"] for r in ranges.groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20000 / 8
+    counted = running_count(ranges, ["k"], F.col("_range"), [F.col("id")])
+    assert counted.where("count != id + 1").isEmpty()

@@ -2,8 +2,8 @@
 
 A running count or maximum over a whole log in arrival order would put the
 whole log, or a whole hot key, into one task if written as one window.
-Instead rows are cut into ordered blocks (for example one minute of record
-time): each block is summarised with a partial aggregate, the summaries are
+Instead rows are cut into ordered blocks (``in_ranges`` makes balanced ones): each
+block is summarised with a partial aggregate, the summaries are
 accumulated across blocks (one small row per key and block), and the running
 value inside a block is computed by a window over that block only. No task
 ever holds more than one block of one key.
@@ -80,24 +80,6 @@ def prior_max(df: DataFrame, value: Column, block: Column, order: Sequence[Colum
             .drop("_blk", "_v", "_before", "_in"))
 
 
-def dense_index(df: DataFrame, key: str, buckets: int = 64, out: str = "idx") -> DataFrame:
-    """Number the distinct values of ``key`` 0..n-1 without a single-task sort.
-
-    Values are spread over hash buckets, numbered inside each bucket in key
-    order, and shifted by the sizes of the buckets before them. The result
-    depends only on the values, not on how the input is partitioned.
-    """
-    keyed = (df.select(key).where(F.col(key).isNotNull()).distinct()
-             .withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))))
-    inside = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_b").orderBy(key)))
-    sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy().orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (inside.join(F.broadcast(offsets), "_b")
-            .select(key, (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(out)))
-
-
 def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None, out: str = "_range") -> DataFrame:
     """``df`` dealt into ranges of ``order`` of about equal numbers of rows; ``out`` numbers them in order.
 
@@ -110,3 +92,20 @@ def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None, ou
     path = scratch_folder(df.sparkSession, "ranges")
     dealt.write.parquet(path)
     return df.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def dense_index(df: DataFrame, key: str, buckets: int | None = None, out: str = "idx") -> DataFrame:
+    """Number the distinct values of ``key`` 0..n-1 in their order, without a single-task sort.
+
+    Values are dealt into ranges (``buckets`` of them, if given), numbered inside each
+    range, and shifted by the sizes of the ranges before it. The result
+    depends only on the values, not on how the input is partitioned.
+    """
+    keyed = in_ranges(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], buckets)
+    before = Window.partitionBy().orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    # One row for each range.
+    return (keyed.withColumn("_rn", inside).join(F.broadcast(offsets), "_range")
+            .select(key, (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(out)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewstream.functions.columns import MINUTE, floor_time, micros
-from viewstream.operators.prefix import prior_max
+from viewstream.operators.prefix import in_ranges, prior_max
 
 WINDOW_US = 5 * MINUTE
 # A window stays open for a day after it starts: 24 hours minus its size.
@@ -43,11 +43,18 @@ def max_event_micros(views: DataFrame, time_col: str = "event_time") -> Column:
     return views.select(F.max(micros(time_col))).scalar()
 
 
-def with_stream_clock(views: DataFrame, block_us: int = MINUTE, time_col: str = "event_time",
+def with_stream_clock(views: DataFrame, block_us: int | None = None, time_col: str = "event_time",
                       out: str = "clock_us") -> DataFrame:
     """Add the stream clock each record saw on arrival: the greatest event time
     (epoch us) among records that arrived strictly before it, in the order
-    (logged_at, partition_no, log_offset); null for the first record."""
-    block = F.floor(micros("logged_at") / F.lit(block_us))
-    order = [F.col("logged_at"), F.col("partition_no"), F.col("log_offset")]
-    return prior_max(views, micros(time_col), block, order, out=out)
+    (logged_at, partition_no, log_offset); null for the first record.
+
+    The views are dealt into balanced ranges of that order, which are written to the shared folder.
+    Small batches can do without by blocks of ``block_us`` of record time.
+    """
+    order = ["logged_at", "partition_no", "log_offset"]
+    if block_us is None:
+        views, block = in_ranges(views, order), F.col("_range")
+    else:
+        block = F.floor(micros("logged_at") / F.lit(block_us))
+    return prior_max(views, micros(time_col), block, [F.col(c) for c in order], out=out).drop("_range")

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.functions.columns import MINUTE, micros
+from viewstream.functions.columns import micros
 from viewstream.operators.catalog import current_catalog
 from viewstream.operators.joins import asof_join, lookup_join, version_timeline
-from viewstream.operators.prefix import running_count
+from viewstream.operators.prefix import in_ranges, running_count
 from viewstream.plans.inputs import (category_catalog, product_view_counts, timed_views,
                                      view_records)
 from viewstream.session import ensure_utc
@@ -191,14 +191,13 @@ def category_count_asof(views: DataFrame, changes: DataFrame) -> DataFrame:
             .groupBy("category").agg(F.count(F.lit(1)).alias("count")))
 
 
-def category_count_history(views: DataFrame, changes: DataFrame, block_us: int = MINUTE) -> DataFrame:
+def category_count_history(views: DataFrame, changes: DataFrame) -> DataFrame:
     """Running count of each category after every matched view, in arrival order."""
     cols = ["partition_no", "log_offset", "logged_at", "product"]
     matched = (lookup_join(view_records(views, cols), category_catalog(changes), "product", "product_id")
                .select("partition_no", "log_offset", "logged_at", "category"))
-    block = F.floor(micros("logged_at") / F.lit(block_us))
-    order = [F.col("logged_at"), F.col("partition_no"), F.col("log_offset")]
-    return (running_count(matched, ["category"], block, order)
+    order = ["logged_at", "partition_no", "log_offset"]
+    return (running_count(in_ranges(matched, order), ["category"], F.col("_range"), [F.col(c) for c in order])
             .select("partition_no", "log_offset", "category", "count"))
 
 

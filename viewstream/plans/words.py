@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.functions.columns import LEADING_EMPTY_WORD_PATTERN, MINUTE, micros, words
-from viewstream.operators.prefix import running_count
+from viewstream.functions.columns import LEADING_EMPTY_WORD_PATTERN, words
+from viewstream.operators.prefix import in_ranges, running_count
 from viewstream.operators.ranking import top_n_per_group
 from viewstream.plans.inputs import book_records
 from viewstream.session import ensure_utc, scratch_folder
@@ -99,7 +99,7 @@ def word_count_with_empty_word(books: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def word_count_history(books: DataFrame, block_us: int = MINUTE) -> DataFrame:
+def word_count_history(books: DataFrame) -> DataFrame:
     """Each word's running count after every occurrence, in record arrival
     order (logged_at, partition_no, log_offset) and then text order."""
     records = book_records(books, ("logged_at", "contents"))
@@ -107,9 +107,8 @@ def word_count_history(books: DataFrame, block_us: int = MINUTE) -> DataFrame:
                    .select("partition_no", "log_offset", "logged_at",
                            F.posexplode(words("contents")).alias("pos", "word"))
                    .withColumn("position", (F.col("pos") + 1).cast("int")))
-    block = F.floor(micros("logged_at") / F.lit(block_us))
-    order = [F.col("logged_at"), F.col("partition_no"), F.col("log_offset"), F.col("position")]
-    return (running_count(occurrences, ["word"], block, order)
+    order = ["logged_at", "partition_no", "log_offset", "position"]
+    return (running_count(in_ranges(occurrences.drop("pos"), order), ["word"], F.col("_range"), [F.col(c) for c in order])
             .select("partition_no", "log_offset", "position", "word", "count"))
 
 

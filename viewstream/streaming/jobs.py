@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstream import schemas
-from viewstream.functions.columns import doc_id, event_time, micros, words
+from viewstream.functions.columns import SECOND, doc_id, event_time, micros, words
 from viewstream.operators.catalog import listed_products
 from viewstream.operators.joins import asof_join, version_timeline
 from viewstream.operators.ranking import nest_top_products, top_n_per_group
@@ -316,7 +316,7 @@ def _clocked(records: DataFrame, required: tuple[str, ...], clock_before: int |
     for c in required:
         cond = cond & F.col(c).isNotNull()
     timed = records.where(cond).withColumn("event_time", event_time("viewed_at"))
-    clocked = with_stream_clock(timed, out="_in_batch")
+    clocked = with_stream_clock(timed, SECOND, out="_in_batch")
     before = F.lit(clock_before).cast("long")
     return clocked.withColumn("seen_us", F.greatest(F.col("_in_batch"), before)).drop("_in_batch")
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import oracle
 from viewstream import schemas
@@ -75,3 +76,28 @@ def test_incremental_equals_batch(spark, folders, name):
     df = getattr(incremental, f"{name}_from_logs")(spark, folder)
     problem = oracle.diff(df, folder, sql)
     assert problem is None, problem
+
+
+def test_daily_runs_rewrite_only_the_dates_they_reach(spark):
+    """Made-up views: one a day, then a late one that joins two sessions around a midnight."""
+    root = scratch_folder(spark, "dated-sessions")
+    store = incremental.SessionStore(spark, root)
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+
+    def at(day: int, minutes: int = 0) -> dt.datetime:
+        return start + dt.timedelta(days=day, minutes=minutes)
+
+    midnight = 12 * 60
+    views = [(at(day), at(day)) for day in range(5)] + [(at(1, midnight - 9), at(1, midnight - 9)), (at(2), at(1, midnight + 9))]
+    late = [(at(5), at(5)), (at(5, 1), at(1, midnight))]
+    log = spark.createDataFrame([(0, k, logged, "p", "u", viewed) for k, (logged, viewed) in enumerate(sorted(views) + late)],
+                                schemas.PRODUCT_VIEWS)
+    before = incremental.unique_product_views_incremental(spark, log.where(F.col("log_offset") < len(views)), root)
+    assert before.count() == 7
+    got = incremental.unique_product_views_incremental(spark, log, root)
+    assert sorted(got.collect(), key=str) == sorted(sessions.unique_product_views(log).select(got.columns).collect(), key=str)
+    assert got.count() == 7
+    held = store._dates()
+    last = max(run for run, _ in held.values())
+    days = {(day - start.date()).days for day, (run, _) in held.items() if run == last}
+    assert days == {1, 2, 5}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, publish, raw, sessions,
-                              windows, words)
+from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, publish, raw,
+                              sessions, trends, windows, words)
 
 CASES = {
     "word_count": (words.word_count_from_logs, words.WORD_COUNT_SQL),
+    "trending_products": (trends.trending_products_from_logs, trends.TRENDING_PRODUCTS_SQL),
     "book_words": (words.book_words_from_logs, words.BOOK_WORDS_SQL),
     "word_count_with_empty_word": (words.word_count_with_empty_word_from_logs,
                                    words.WORD_COUNT_WITH_EMPTY_WORD_SQL),

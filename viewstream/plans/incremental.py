@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstream.functions.columns import utc_date
+from viewstream.functions.columns import micros, utc_date
 from viewstream.operators.records import after_offsets
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
 from viewstream.plans.categories import category_totals
@@ -41,6 +41,12 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 
+STORED_SESSION = ("user_id string, product string, _start long, _end long, _last_offset long, _last_viewed_at timestamp, "
+                  "_views long")
+# Files that the sessions of one date are spread over, at most.
+FILES = 32
+
+
 class SliceStore:
     """Versioned stored table plus the markers of the slices folded into it."""
 
@@ -71,13 +77,61 @@ class SliceStore:
             return None
         return self.spark.read.parquet(f"{self.root}/table/run={run}")
 
-    def commit(self, slice_date: dt.date, run: int, table: DataFrame, offsets: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(f"{self.root}/table/run={run}")
+    def merge(self, run: int, part: DataFrame, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Write the table of ``run``: the current one with ``part`` folded in."""
+        fold(self.current(), part).write.mode("overwrite").parquet(f"{self.root}/table/run={run}")
+
+    def commit(self, slice_date: dt.date, run: int, offsets: DataFrame) -> None:
         (offsets.select(F.lit(slice_date).alias("slice"), F.lit(run).alias("run"),
                         "partition_no", "max_offset")
          .write.mode("append").parquet(f"{self.root}/markers"))
 
 
+class SessionStore(SliceStore):
+    """Sessions in one folder for each UTC date on which they end.
+
+    A run reads and rewrites only the dates that its views can reach: those whose sessions begin before the
+    views end and end after the views begin, give or take the session gap. A small table for each run says
+    which run holds each date, and when the first session there begins.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gap_us: int = SESSION_GAP_US):
+        super().__init__(spark, root)
+        self.gap_us = gap_us
+
+    def _dates(self) -> dict[dt.date, tuple[int, dt.date]]:
+        """For each date, the run that holds it and the date on which its first session begins."""
+        _, run, _ = self.done()
+        if run < 0:
+            return {}
+        rows = self.spark.read.schema("day date, run int, first date").parquet(f"{self.root}/dates/run={run}").collect()
+        return {r["day"]: (r["run"], r["first"]) for r in rows}
+
+    def _read(self, dates: dict[dt.date, tuple[int, dt.date]]) -> DataFrame | None:
+        paths = [f"{self.root}/table/run={run}/day={day}" for day, (run, _) in sorted(dates.items())]
+        return self.spark.read.schema(STORED_SESSION).parquet(*paths) if paths else None
+
+    def current(self) -> DataFrame | None:
+        return self._read(self._dates())
+
+    def merge(self, run: int, part: DataFrame, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        dates, at = self._dates(), micros("viewed_at")
+        reach = (part.where("product IS NOT NULL AND user_id IS NOT NULL AND viewed_at IS NOT NULL")
+                 .select(utc_date(F.timestamp_micros(at - self.gap_us)).alias("low"),
+                         utc_date(F.timestamp_micros(at + self.gap_us)).alias("high")).distinct().collect())  # a few for each date
+        touched = {day: held for day, held in dates.items() if any(r["low"] <= day and held[1] <= r["high"] for r in reach)}
+        path = f"{self.root}/table/run={run}"
+        (fold(self._read(touched), part).withColumn("day", utc_date(F.timestamp_micros("_end"))).repartition("day", F.pmod(
+            F.xxhash64(*PAIR), F.lit(FILES))).write.mode("overwrite").partitionBy("day").parquet(path))
+        written = [(day, held[0], held[1]) for day, held in dates.items() if day not in touched]
+        if reach:
+            new = (self.spark.read.schema("_start long, day date").parquet(path).groupBy("day")
+                   .agg(utc_date(F.timestamp_micros(F.min("_start"))).alias("first")).collect())
+            written += [(r["day"], run, r["first"]) for r in new]
+        (self.spark.createDataFrame(written, "day date, run int, first date").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/dates/run={run}"))
+
+
 def log_dates(log: DataFrame) -> list[dt.date]:
     """The UTC dates of ``logged_at`` in a log, oldest first (one row per day)."""
     days = log.select(utc_date("logged_at").alias("d")).distinct().orderBy("d").collect()
@@ -98,8 +152,8 @@ def run_slice(store: SliceStore, log: DataFrame, day: dt.date,
     reached = part.groupBy("partition_no").agg(F.max("log_offset").alias("max_offset")).collect()  # one row per partition
     if not reached:
         return False
-    store.commit(day, last_run + 1, fold(store.current(), part),
-                 store.spark.createDataFrame(reached, "partition_no int, max_offset long"))
+    store.merge(last_run + 1, part, fold)
+    store.commit(day, last_run + 1, store.spark.createDataFrame(reached, "partition_no int, max_offset long"))
     return True
 
 
@@ -173,15 +227,15 @@ def word_count_incremental(spark: SparkSession, books: DataFrame, root: str) ->
 
 def unique_product_views_incremental(spark: SparkSession, views: DataFrame, root: str,
                                      gap_us: int = SESSION_GAP_US) -> DataFrame:
-    sessions = run_all_slices(SliceStore(spark, root), views, session_fold(gap_us))
+    sessions = run_all_slices(SessionStore(spark, root, gap_us), views, session_fold(gap_us))
     return sessions.select("product", "user_id", F.col("_last_viewed_at").alias("viewed_at"))
 
 
-def _rerun_last(spark: SparkSession, root: str, log: DataFrame, fold) -> None:
+def _rerun_last(store: SliceStore, log: DataFrame, fold) -> None:
     """Run the newest slice again, as a retried schedule would; it adds nothing."""
     dates = log_dates(log)
     if dates:
-        run_slice(SliceStore(spark, root), log, dates[-1], fold)
+        run_slice(store, log, dates[-1], fold)
 
 
 def category_count_incremental_from_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +243,7 @@ def category_count_incremental_from_logs(spark: SparkSession, folder: str) -> Da
     views, changes = tables.product_views(spark, folder), tables.product_changes(spark, folder)
     root = scratch_folder(spark, "category_count_incremental")
     category_count_incremental(spark, views, changes, root)
-    _rerun_last(spark, root, views, product_count_fold())
+    _rerun_last(SliceStore(spark, root), views, product_count_fold())
     return category_totals(SliceStore(spark, root).current(), changes)
 
 
@@ -198,7 +252,7 @@ def word_count_incremental_from_logs(spark: SparkSession, folder: str) -> DataFr
     books = tables.book_texts(spark, folder)
     root = scratch_folder(spark, "word_count_incremental")
     word_count_incremental(spark, books, root)
-    _rerun_last(spark, root, books, word_count_fold())
+    _rerun_last(SliceStore(spark, root), books, word_count_fold())
     return SliceStore(spark, root).current()
 
 
@@ -207,7 +261,7 @@ def unique_product_views_incremental_from_logs(spark: SparkSession, folder: str)
     views = tables.product_views(spark, folder)
     root = scratch_folder(spark, "unique_product_views_incremental")
     unique_product_views_incremental(spark, views, root)
-    _rerun_last(spark, root, views, session_fold())
-    return (SliceStore(spark, root).current()
+    _rerun_last(SessionStore(spark, root), views, session_fold())
+    return (SessionStore(spark, root).current()
             .select("product", "user_id", F.col("_last_viewed_at").alias("viewed_at")))
 

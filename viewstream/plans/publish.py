@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstream.functions.columns import doc_id, event_time, iso_millis
-from viewstream.operators.records import distinct_records, latest_by_key
+from viewstream.operators.records import distinct_records, distinct_wide_records, latest_by_key
 from viewstream.plans.catalog import SHOPPER_FIELDS
 from viewstream.session import ensure_utc
 from viewstream.sinks.encode import json_value
@@ -84,7 +84,7 @@ def publish_shoppers(shoppers: DataFrame) -> DataFrame:
 
 def publish_books(books: DataFrame) -> DataFrame:
     """Book records as raw text keyed by title, one row per record."""
-    return (distinct_records(books, columns=["title", "contents"])
+    return (distinct_wide_records(books, columns=["title", "contents"])
             .select(F.col("title").alias("key"), F.col("contents").alias("value")))
 
 

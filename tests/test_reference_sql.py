@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, publish, raw,
-                              sessions, trends, windows, words)
+from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, phrases, publish, raw,
+                              sessions, trends, visits, windows, words)
 
 CASES = {
     "word_count": (words.word_count_from_logs, words.WORD_COUNT_SQL),
@@ -74,6 +74,8 @@ CASES = {
     "also_viewed_products": (affinity.also_viewed_products_from_logs, affinity.ALSO_VIEWED_PRODUCTS_SQL),
     "shopper_recommendations": (affinity.shopper_recommendations_from_logs, affinity.SHOPPER_RECOMMENDATIONS_SQL),
     "shopper_retention": (audience.shopper_retention_from_logs, audience.SHOPPER_RETENTION_SQL),
+    "category_flow": (visits.category_flow_from_logs, visits.CATEGORY_FLOW_SQL),
+    "book_phrases": (phrases.book_phrases_from_logs, phrases.BOOK_PHRASES_SQL),
     "view_archive": (publish.view_archive_from_logs, publish.VIEW_ARCHIVE_SQL),
 }
 

@@ -109,3 +109,21 @@ def dense_index(df: DataFrame, key: str, buckets: int | None = None, out: str =
     # One row for each range.
     return (keyed.withColumn("_rn", inside).join(F.broadcast(offsets), "_range")
             .select(key, (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(out)))
+
+
+def with_neighbours(df: DataFrame, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``_previous`` and ``_next``: the ``cols`` of the rows before and after each row in the total ``order``.
+
+    ``df`` comes from ``in_ranges`` over the same ``order``. Neighbours inside a range are found there; at
+    its ends they come from the first and last rows of the other ranges, one small row for each range.
+    """
+    row = F.struct(*cols)
+    position = F.struct(*order)
+    across = Window.partitionBy().orderBy("_range")
+    ends = (df.groupBy("_range").agg(F.min_by(row, position).alias("_first"), F.max_by(row, position).alias("_last"))
+            .select("_range", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after")))
+    inside = Window.partitionBy("_range").orderBy(*order)
+    return (df.withColumn("_previous", F.lag(row).over(inside)).withColumn("_next", F.lead(row).over(inside))
+            .join(F.broadcast(ends), "_range")
+            .withColumn("_previous", F.coalesce("_previous", "_before")).withColumn("_next", F.coalesce("_next", "_after"))
+            .drop("_before", "_after"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from viewstream.plans import (affinity, audience, catalog, categories, inputs, leaderboards, phrases, publish, raw,
-                              sessions, trends, visits, windows, words)
+from viewstream.plans import (affinity, audience, catalog, categories, erasure, inputs, leaderboards, phrases, publish,
+                              raw, sessions, trends, visits, windows, words)
 
 CASES = {
     "word_count": (words.word_count_from_logs, words.WORD_COUNT_SQL),
@@ -76,6 +76,7 @@ CASES = {
     "shopper_retention": (audience.shopper_retention_from_logs, audience.SHOPPER_RETENTION_SQL),
     "category_flow": (visits.category_flow_from_logs, visits.CATEGORY_FLOW_SQL),
     "book_phrases": (phrases.book_phrases_from_logs, phrases.BOOK_PHRASES_SQL),
+    "erase_deleted_shoppers": (erasure.erase_deleted_shoppers_from_logs, erasure.ERASE_DELETED_SHOPPERS_SQL),
     "view_archive": (publish.view_archive_from_logs, publish.VIEW_ARCHIVE_SQL),
 }
 

@@ -84,3 +84,14 @@ def test_generated_books_products_users(spark, folders):
     assert {r["country"] for r in users} <= countries
     again = generate_users(spark, shoppers.repartition(3), 80, seed=5).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, users))
+
+
+def test_drawing_words_never_sends_the_rows_to_every_task(spark):
+    from viewstream import schemas
+    from viewstream.plans import generate
+    text = " ".join(f"w{k}" for k in range(500))
+    books = spark.createDataFrame([(f"title {k}", 0, k, None, text) for k in range(3)], schemas.BOOK_TEXTS)
+    made = generate.generate_books(spark, books, 2, seed=5)
+    # Only the values to draw are broadcast, which stand on the right.
+    assert "BuildLeft" not in made._jdf.queryExecution().toString()
+    assert made.count() == 2

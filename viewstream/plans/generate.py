@@ -22,6 +22,8 @@ from viewstream.operators.prefix import dense_index, running_sum
 from viewstream.session import ensure_utc
 from viewstream.sources import tables
 
+# Values to draw from that every task may hold at once.
+HELD_VALUES = 1 << 18
 # Each view comes 1 to 4,999 ms after the previous one.
 MIN_STEP_MS = 1
 MAX_STEP_MS = 4_999
@@ -77,9 +79,14 @@ def stand_in_uuid(seed: int, name: str, row: Column) -> Column:
 
 def _pick(rows: DataFrame, values: DataFrame, column: str, seed: int, name: str, row: Column,
           out: str) -> DataFrame:
-    """Add ``out``: a value of ``column`` drawn uniformly from ``values``."""
+    """Add ``out``: a value of ``column`` drawn uniformly from ``values``.
+
+    The values go to the rows if they are few, and otherwise both are shuffled. Without saying so,
+    Spark could send the rows to every task, whose number it can't tell after an ``explode``.
+    """
     index = dense_index(values, column, out=f"_{name}_idx")
-    size = index.select(F.count(F.lit(1))).scalar()
+    size = index.count()
+    index = index.hint("broadcast" if size <= HELD_VALUES else "merge")
     drawn = rows.withColumn(f"_{name}_idx", draw(seed, name, row, size))
     return drawn.join(index, f"_{name}_idx").drop(f"_{name}_idx").withColumnRenamed(column, out)
 

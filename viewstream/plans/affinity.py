@@ -6,20 +6,32 @@ shopper viewed which product matters, so copies and repeat views change nothing.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstream.operators.catalog import current_catalog
+from viewstream.operators.prefix import dense_index
 from viewstream.operators.ranking import top_n_per_group
 from viewstream.plans.categories import CATALOG_CTE
 from viewstream.plans.inputs import not_null
-from viewstream.session import ensure_utc
+from viewstream.session import ensure_utc, scratch_folder
 from viewstream.sources import tables
 
 COMPANIONS = 20
 RECOMMENDATIONS = 20
-# Products of one shopper that one task pairs with all products of that shopper.
-SLICE = 500
+# Products and views of one block; two blocks are compared at a time.
+BLOCK_PRODUCTS = 8192
+BLOCK_VIEWS = 4_000_000
+# Shoppers of a product that travel in one row.
+SLICE = 1 << 16
+# Products whose shared viewers are counted at a time, and shared views counted at a time.
+STRIP = 64
+PIECE = 1 << 22
 
 COMPANIONS_CTE = f"""{CATALOG_CTE},
 viewed AS (SELECT DISTINCT user_id, product FROM product_views JOIN catalog ON product = product_id
@@ -57,33 +69,91 @@ def viewed_products(views: DataFrame, changes: DataFrame) -> DataFrame:
     return pairs.join(current_catalog(changes), F.col("product") == F.col("product_id"), "left_semi")
 
 
-def shared_viewers(viewed: DataFrame) -> DataFrame:
-    """Pairs of products (a < b) with the number of shoppers who viewed both.
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder once, for all its later uses."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(viewed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``viewed`` with numbers for its ids (p, s), the products (product, p) and the shoppers (user_id, s).
+
+    Numbers follow the order of the ids.
+    """
+    viewed = _kept(viewed, "viewed-products")
+    products, shoppers = dense_index(viewed, "product", out="p"), dense_index(viewed, "user_id", out="s")
+    products, shoppers = (_kept(ids.withColumn(n, F.col(n).cast("int")), "numbers") for ids, n in ((products, "p"), (shoppers, "s")))
+    return _kept(viewed.join(products, "product").join(shoppers, "user_id").select("p", "s"), "numbered-views"), products, shoppers
+
 
-    A shopper with n products gives about n * n / 2 pairs, which are counted in
-    the task that makes them. The products of a shopper with many are dealt over
-    slices, so that several tasks share that work.
+def closest(table: pa.Table, n: int) -> pa.Table:
+    """For each product of the rows marked ``own`` its ``n`` closest ones among the others: a, b, shared, either.
+
+    A row has a product ``p`` and some of its ``shoppers``. Shared viewers are counted for a strip of products
+    at a time: each of their viewers adds one to every other product that this shopper viewed.
+    """
+    sides = []
+    for own in (True, False):
+        rows = table.filter(pc.equal(table["own"], own))
+        lists = rows["shoppers"].combine_chunks()
+        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+        ids, place = np.unique(rows["p"].to_numpy(), return_inverse=True)
+        place = np.repeat(place, np.diff(lists.offsets.to_numpy()))
+        sides.append((ids, place, lists.flatten().to_numpy(), np.bincount(place, minlength=len(ids))))
+    (a, row, viewer, of_a), (b, column, shopper, of_b) = sides
+    found = []
+    if len(a) and len(b):
+        sizes = np.bincount(shopper, minlength=viewer.max() + 1)
+        starts = np.cumsum(sizes) - sizes
+        column = column[np.argsort(shopper, kind="stable")]
+        order = np.argsort(row, kind="stable")
+        row, viewer = row[order], viewer[order]
+        ends = np.cumsum(sizes[viewer])
+        for low in range(0, len(a), STRIP):
+            high = min(low + STRIP, len(a))
+            shared = np.zeros((high - low) * len(b), np.int64)
+            k, stop = np.searchsorted(row, [low, high])
+            while k < stop:
+                done = ends[k - 1] if k else 0
+                end = min(stop, max(k + 1, np.searchsorted(ends, done + PIECE, "right")))
+                others = sizes[viewer[k:end]]
+                place = np.repeat(starts[viewer[k:end]] - (ends[k:end] - others - done), others) + np.arange(others.sum())
+                shared += np.bincount(column[place] + np.repeat((row[k:end] - low) * len(b), others), minlength=len(shared))
+                k = end
+            shared = shared.reshape(high - low, len(b))
+            shared[a[low:high, None] == b] = 0
+            either = of_a[low:high, None] + of_b - shared
+            similarity = shared / either
+            least = np.partition(similarity, -n, axis=1)[:, -n, None] if len(b) > n else 0
+            i, j = np.nonzero((shared > 0) & (similarity >= least))
+            order = np.lexsort((j, -similarity[i, j], i))
+            i, j = i[order], j[order]
+            first = np.arange(len(i)) - np.searchsorted(i, i) < n
+            i, j = i[first], j[first]
+            found.append((a[low + i], b[j], shared[i, j], either[i, j]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 4
+    return pa.table([pa.array(c.astype(kind)) for c, kind in zip(columns, ("i4", "i4", "i8", "i8"), strict=True)],
+                    names=["a", "b", "shared", "either"])
+
+
+def companions(numbers: DataFrame, n: int = COMPANIONS) -> DataFrame:
+    """The ``n`` closest products ``b`` of each product ``a``, with ``shared`` viewers and viewers of ``either``.
+
+    ``numbers`` is (p, s), each product once for each of its viewers. Products are dealt into blocks and every two
+    blocks are compared in one task, which only gives the closest products: pairs of
+    products are counted in its memory and never become rows.
     """
-    sizes = viewed.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(SLICE)).cast("int").alias("slices"))
-    dealt = viewed.join(sizes, "user_id")
-    one = dealt.select("user_id", F.pmod(F.xxhash64("product"), F.col("slices")).cast("int").alias("slice"),
-                       F.col("product").alias("a"))
-    other = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-                         F.col("product").alias("b"))
-    return (one.join(other, ["user_id", "slice"]).where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-
-
-def companions(viewed: DataFrame, n: int = COMPANIONS) -> DataFrame:
-    """The ``n`` closest products of each product, with ``shared`` viewers and viewers of ``either``."""
-    viewers = viewed.groupBy("product").agg(F.count(F.lit(1)).alias("viewers"))
-    pairs = (shared_viewers(viewed)
-             .join(viewers.toDF("a", "_a"), "a").join(viewers.toDF("b", "_b"), "b")
-             .select("a", "b", "shared", (F.col("_a") + F.col("_b") - F.col("shared")).alias("either")))
-    both = (pairs.select(F.col("a").alias("product"), F.col("b").alias("companion"), "shared", "either")
-            .unionByName(pairs.select(F.col("b").alias("product"), F.col("a").alias("companion"), "shared", "either"))
+    size = numbers.agg(F.count_distinct("p").alias("products"), F.count(F.lit(1)).alias("views")).collect()[0]
+    blocks = max(4, math.ceil(size["products"] / BLOCK_PRODUCTS), math.ceil(size["views"] / BLOCK_VIEWS))
+    viewers = _kept(numbers.groupBy("p", F.floor(F.col("s") / SLICE).alias("_slice"))
+                    .agg(F.sort_array(F.collect_list("s")).alias("shoppers")).drop("_slice"), "viewers")
+    block, every = F.pmod("p", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sides = (viewers.select(block.alias("left"), every.alias("right"), F.lit(True).alias("own"), "p", "shoppers")
+             .unionByName(viewers.select(every.alias("left"), block.alias("right"), F.lit(False).alias("own"), "p", "shoppers")))
+    near = (sides.groupBy("left", "right").applyInArrow(lambda table: closest(table, n), "a int, b int, shared long, either long")
             .withColumn("similarity", F.col("shared") / F.col("either")))
-    return top_n_per_group(both, ["product"], [F.desc("similarity"), F.asc("companion")], n)
+    return top_n_per_group(near, ["a"], [F.desc("similarity"), F.asc("b")], n)
 
 
 def also_viewed_products(views: DataFrame, changes: DataFrame, n: int = COMPANIONS) -> DataFrame:
@@ -92,7 +162,8 @@ def also_viewed_products(views: DataFrame, changes: DataFrame, n: int = COMPANIO
     ``similarity`` is the share of shoppers who viewed both among those who
     viewed at least one of the two. Ties go to the smaller companion id.
     """
-    return (companions(viewed_products(views, changes), n)
+    numbers, products, _ = numbered(viewed_products(views, changes))
+    return (companions(numbers, n).join(products.toDF("product", "a"), "a").join(products.toDF("companion", "b"), "b")
             .select("product", "companion", "shared", "similarity", "rank"))
 
 
@@ -102,13 +173,20 @@ def shopper_recommendations(views: DataFrame, changes: DataFrame, n: int = RECOM
     The score adds up the similarities to the viewed products, in whole
     millionths, so it doesn't depend on the order of addition.
     """
-    viewed = viewed_products(views, changes)
-    near = companions(viewed).select("product", "companion", F.expr("shared * 1000000 div either").alias("_near"))
-    scores = (viewed.join(near, "product")
-              .groupBy("user_id", F.col("companion").alias("product")).agg(F.sum("_near").alias("score"))
-              .join(viewed, ["user_id", "product"], "left_anti"))
-    return (top_n_per_group(scores, ["user_id"], [F.desc("score"), F.asc("product")], n)
-            .select("user_id", "product", "score", "rank"))
+    numbers, products, shoppers = numbered(viewed_products(views, changes))
+    near = (companions(numbers).withColumn("_near", F.expr("CAST(shared * 1000000 div either AS int)"))
+            .groupBy("a").agg(F.collect_list(F.struct("b", "_near")).alias("_c"))
+            .select(F.col("a").alias("p"), F.col("_c.b").alias("_b"), F.col("_c._near").alias("_near")))
+    # The companions of a shopper's products reach that shopper's task as two short arrays. The viewed product goes with
+    # them and a null score, which takes it out of the candidates.
+    own = F.array(F.struct(F.col("p").alias("_b"), F.lit(None).cast("int").alias("_near")))
+    scores = (numbers.join(near, "p").repartition("s")
+              .select("s", F.explode(F.concat(own, F.arrays_zip("_b", "_near"))).alias("_c")).select("s", "_c.*")
+              .groupBy("s", F.col("_b").alias("p"))
+              .agg(F.sum("_near").alias("score"), F.count(F.when(F.col("_near").isNull(), 1)).alias("_viewed"))
+              .where("_viewed = 0").drop("_viewed"))
+    return (top_n_per_group(scores, ["s"], [F.desc("score"), F.asc("p")], n)
+            .join(products, "p").join(shoppers, "s").select("user_id", "product", "score", "rank"))
 
 
 def also_viewed_products_from_logs(spark: SparkSession, folder: str) -> DataFrame:

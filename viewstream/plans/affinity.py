@@ -19,7 +19,7 @@ from viewstream.operators.prefix import dense_index
 from viewstream.operators.ranking import top_n_per_group
 from viewstream.plans.categories import CATALOG_CTE
 from viewstream.plans.inputs import not_null
-from viewstream.session import ensure_utc, scratch_folder
+from viewstream.session import ensure_utc, kept
 from viewstream.sources import tables
 
 COMPANIONS = 20
@@ -69,22 +69,15 @@ def viewed_products(views: DataFrame, changes: DataFrame) -> DataFrame:
     return pairs.join(current_catalog(changes), F.col("product") == F.col("product_id"), "left_semi")
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder once, for all its later uses."""
-    path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(viewed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``viewed`` with numbers for its ids (p, s), the products (product, p) and the shoppers (user_id, s).
 
     Numbers follow the order of the ids.
     """
-    viewed = _kept(viewed, "viewed-products")
+    viewed = kept(viewed, "viewed-products")
     products, shoppers = dense_index(viewed, "product", out="p"), dense_index(viewed, "user_id", out="s")
-    products, shoppers = (_kept(ids.withColumn(n, F.col(n).cast("int")), "numbers") for ids, n in ((products, "p"), (shoppers, "s")))
-    return _kept(viewed.join(products, "product").join(shoppers, "user_id").select("p", "s"), "numbered-views"), products, shoppers
+    products, shoppers = (kept(ids.withColumn(n, F.col(n).cast("int")), "numbers") for ids, n in ((products, "p"), (shoppers, "s")))
+    return kept(viewed.join(products, "product").join(shoppers, "user_id").select("p", "s"), "numbered-views"), products, shoppers
 
 
 def closest(table: pa.Table, n: int) -> pa.Table:
@@ -146,7 +139,7 @@ def companions(numbers: DataFrame, n: int = COMPANIONS) -> DataFrame:
     """
     size = numbers.agg(F.count_distinct("p").alias("products"), F.count(F.lit(1)).alias("views")).collect()[0]
     blocks = max(4, math.ceil(size["products"] / BLOCK_PRODUCTS), math.ceil(size["views"] / BLOCK_VIEWS))
-    viewers = _kept(numbers.groupBy("p", F.floor(F.col("s") / SLICE).alias("_slice"))
+    viewers = kept(numbers.groupBy("p", F.floor(F.col("s") / SLICE).alias("_slice"))
                     .agg(F.sort_array(F.collect_list("s")).alias("shoppers")).drop("_slice"), "viewers")
     block, every = F.pmod("p", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     sides = (viewers.select(block.alias("left"), every.alias("right"), F.lit(True).alias("own"), "p", "shoppers")

@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstream import schemas
-from viewstream.functions.columns import SECOND, doc_id, event_time, micros, words
+from viewstream.functions.columns import doc_id, event_time, micros, words
 from viewstream.operators.catalog import listed_products
 from viewstream.operators.joins import asof_join, version_timeline
 from viewstream.operators.ranking import nest_top_products, top_n_per_group
 from viewstream.operators.sessions import SUMMARY, bucket_summaries, chain
-from viewstream.operators.windows import GRACE_US, WINDOW_US, tumbling_counts, with_stream_clock
+from viewstream.operators.windows import GRACE_US, WINDOW_US, arrived_before, tumbling_counts
 from viewstream.plans import raw as raw_plans
-from viewstream.plans.inputs import category_catalog
+from viewstream.plans.inputs import category_catalog, not_null
 from viewstream.plans.leaderboards import BOARD_SIZE, rank_products
 from viewstream.plans.sessions import PAIR, SESSION_GAP_US, SESSION_LATENESS_US
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
@@ -310,24 +310,15 @@ class StreamProgress:
         self.seen.commit(batch, records)
 
 
-def _clocked(records: DataFrame, required: tuple[str, ...], clock_before: int | None) -> DataFrame:
-    """Timed records with ``seen_us``: the greatest event time that arrived before each."""
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    timed = records.where(cond).withColumn("event_time", event_time("viewed_at"))
-    clocked = with_stream_clock(timed, SECOND, out="_in_batch")
-    before = F.lit(clock_before).cast("long")
-    return clocked.withColumn("seen_us", F.greatest(F.col("_in_batch"), before)).drop("_in_batch")
+def _timed(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the records that have them all, with the envelope and ``event_time``."""
+    return (records.where(not_null(*columns)).select(*schemas.RECORD_KEY, "logged_at", *columns)
+            .withColumn("event_time", event_time("viewed_at")))
 
 
-def _max_event(records: DataFrame, required: tuple[str, ...], clock_before: int | None) -> int | None:
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    top = records.where(cond).select(F.max(micros(event_time("viewed_at"))).alias("m")).collect()[0]["m"]
-    values = [v for v in (top, clock_before) if v is not None]
-    return max(values) if values else None
+def _clock_after(timed: DataFrame, clock_before: int | None) -> int | None:
+    top = timed.select(F.max(micros("event_time"))).collect()[0][0]
+    return max((v for v in (top, clock_before) if v is not None), default=None)
 
 
 # --- best closed window ---------------------------------------------------------------
@@ -344,20 +335,18 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
     progress = StreamProgress(spark, root)
     open_windows = VersionedTable(spark, f"{root}/open_windows", OPEN_WINDOW)
     best = UpsertIndex(spark, f"{root}/best", ["product"], BEST_WINDOW)
-    required = ("product", "viewed_at")
 
     def fold(batch_df: DataFrame, batch: int) -> None:
         if progress.seen.is_committed(batch):
             return
         clock_before = progress.clock_before(batch)
-        records = progress.seen.fresh(batch_df, batch).persist()
-        clocked = _clocked(records, required, clock_before)
+        timed = _timed(batch_df, ["product", "viewed_at"])
         end_us = micros("event_time") - F.pmod(micros("event_time"), F.lit(size_us)) + F.lit(size_us)
-        ontime = clocked.where(F.col("seen_us").isNull() | (end_us + F.lit(grace_us) > F.col("seen_us")))
+        ontime = progress.seen.fresh(arrived_before(timed, end_us + F.lit(grace_us), clock_before), batch)
         fresh = tumbling_counts(ontime, ["product"], size_us).select("product", "window_start", "count")
         windows = (open_windows.read(before=batch).unionByName(fresh)
-                   .groupBy("product", "window_start").agg(F.sum("count").cast("bigint").alias("count")))
-        clock_after = _max_event(records, required, clock_before)
+                   .groupBy("product", "window_start").agg(F.sum("count").cast("bigint").alias("count"))).persist()
+        clock_after = _clock_after(timed, clock_before)
         closes = micros("window_start") + F.lit(size_us + grace_us) <= F.lit(clock_after).cast("long")
         closed = (windows.where(closes)
                   .withColumn("window_end", F.timestamp_micros(micros("window_start") + F.lit(size_us))))
@@ -367,8 +356,8 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
         winners = top_n_per_group(candidates, ["product"], [F.desc("count"), F.asc("window_start")], 1)
         best.upsert(batch, winners.drop("rank"))
         publish(batch)
-        progress.commit(batch, clock_after, records)
-        records.unpersist()
+        progress.commit(batch, clock_after, batch_df)
+        windows.unpersist()
 
     consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return best
@@ -376,23 +365,10 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
 
 # --- sessions -------------------------------------------------------------------------
 
-def _session_step(records: DataFrame, stored: DataFrame, clock_before: int | None,
-                  gap_us: int, lateness_us: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Chain a batch into stored open sessions.
-
-    Returns (sessions of the touched pairs before, sessions of the touched
-    pairs after, sessions of the other pairs).
-    """
-    required = ("product", "user_id", "viewed_at")
-    clocked = _clocked(records, required, clock_before)
-    kept = clocked.where(F.col("seen_us").isNull()
-                         | (F.col("seen_us") - micros("event_time") < F.lit(lateness_us)))
-    fresh = bucket_summaries(kept, PAIR, gap_us).select(*PAIR, *SUMMARY)
-    touched = fresh.select(*PAIR).distinct()
-    before = stored.join(touched, PAIR, "left_semi")
-    after = chain(before.unionByName(fresh), PAIR, gap_us).select(*PAIR, *SUMMARY)
-    others = stored.join(touched, PAIR, "left_anti")
-    return before, after, others
+def _with_sessions(stored: DataFrame, views: DataFrame, gap_us: int) -> DataFrame:
+    """Stored open sessions, extended and merged by new ``views``."""
+    fresh = bucket_summaries(views, PAIR, gap_us).select(*PAIR, *SUMMARY)
+    return chain(stored.select(*PAIR, *SUMMARY).unionByName(fresh), PAIR, gap_us).select(*PAIR, *SUMMARY)
 
 
 def _is_final(clock_us: int | None, gap_us: int, lateness_us: int) -> Column:
@@ -412,25 +388,23 @@ def unique_product_views_stream(spark: SparkSession, landing: str | DataFrame, r
     progress = StreamProgress(spark, root)
     open_sessions = VersionedTable(spark, f"{root}/open_sessions", SESSIONS)
     unique = BatchFolders(spark, f"{root}/unique", UNIQUE_VIEW)
-    required = ("product", "user_id", "viewed_at")
 
     def fold(batch_df: DataFrame, batch: int) -> None:
         if progress.seen.is_committed(batch):
             return
         clock_before = progress.clock_before(batch)
-        records = progress.seen.fresh(batch_df, batch).persist()
-        _, after, others = _session_step(records, open_sessions.read(before=batch), clock_before,
-                                         gap_us, lateness_us)
-        sessions = others.unionByName(after).persist()
-        clock_after = _max_event(records, required, clock_before)
+        timed = _timed(batch_df, [*PAIR, "viewed_at"])
+        ontime = arrived_before(timed, micros("event_time") + F.lit(lateness_us), clock_before)
+        # Copies within the batch don't change which view stands for a session.
+        sessions = _with_sessions(open_sessions.read(before=batch), progress.seen.unseen(ontime, batch_df, batch), gap_us).persist()
+        clock_after = _clock_after(timed, clock_before)
         final = _is_final(clock_after, gap_us, lateness_us)
         unique.write(batch, sessions.where(final).select(
             "product", "user_id", F.col("_last_viewed_at").alias("viewed_at")))
         open_sessions.commit(batch, sessions.where(~final))
         publish(batch)
-        progress.commit(batch, clock_after, records)
+        progress.commit(batch, clock_after, batch_df)
         sessions.unpersist()
-        records.unpersist()
 
     consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return unique, open_sessions
@@ -454,27 +428,28 @@ def session_updates_stream(spark: SparkSession, landing: str | DataFrame, root:
     open_sessions = VersionedTable(spark, f"{root}/sessions", SESSIONS)
     changes = BatchFolders(spark, f"{root}/changes", SESSION_CHANGE)
 
-    def as_change(df: DataFrame, op: str, batch: int) -> DataFrame:
-        return df.select(F.lit(batch).cast("long").alias("batch_id"), F.lit(op).alias("op"), *PAIR,
-                         F.timestamp_micros("_start").alias("session_start"),
-                         F.timestamp_micros("_end").alias("session_end"),
-                         F.col("_last_viewed_at").alias("viewed_at"), F.col("_views").alias("views"))
-
     def fold(batch_df: DataFrame, batch: int) -> None:
         if progress.seen.is_committed(batch):
             return
         clock_before = progress.clock_before(batch)
-        records = progress.seen.fresh(batch_df, batch).persist()
-        before, after, others = _session_step(records, open_sessions.read(before=batch), clock_before,
-                                              gap_us, lateness_us)
-        gone = before.join(after, [*PAIR, *SUMMARY], "left_anti")
-        new = after.join(before, [*PAIR, *SUMMARY], "left_anti")
-        retracted = gone.join(new.select(*PAIR, "_start"), [*PAIR, "_start"], "left_anti")
-        changes.write(batch, as_change(retracted, "delete", batch).unionByName(as_change(new, "upsert", batch)))
-        clock_after = _max_event(records, ("product", "user_id", "viewed_at"), clock_before)
-        open_sessions.commit(batch, others.unionByName(after).where(~_is_final(clock_after, gap_us, lateness_us)))
-        progress.commit(batch, clock_after, records)
-        records.unpersist()
+        timed = _timed(batch_df, [*PAIR, "viewed_at"])
+        ontime = arrived_before(timed, micros("event_time") + F.lit(lateness_us), clock_before)
+        stored = open_sessions.read(before=batch)
+        sessions = _with_sessions(stored, progress.seen.fresh(ontime, batch), gap_us).persist()
+        was = stored.select(*PAIR, "_start", *[F.col(c).alias(f"{c}_was") for c in SUMMARY[1:]])
+        same = F.lit(True)
+        for c in SUMMARY[1:]:
+            same &= F.col(c).eqNullSafe(F.col(f"{c}_was"))
+        end, viewed_at, views = (F.coalesce(c, f"{c}_was") for c in ("_end", "_last_viewed_at", "_views"))
+        changes.write(batch, sessions.join(was, [*PAIR, "_start"], "full").where(~same).select(
+            F.lit(batch).cast("long").alias("batch_id"),
+            F.when(F.col("_end").isNull(), "delete").otherwise("upsert").alias("op"), *PAIR,
+            F.timestamp_micros("_start").alias("session_start"), F.timestamp_micros(end).alias("session_end"),
+            viewed_at.alias("viewed_at"), views.alias("views")))
+        clock_after = _clock_after(timed, clock_before)
+        open_sessions.commit(batch, sessions.where(~_is_final(clock_after, gap_us, lateness_us)))
+        progress.commit(batch, clock_after, batch_df)
+        sessions.unpersist()
 
     consume(log_stream(spark, landing), fold, f"{root}/checkpoints/views", trigger)
     return changes

@@ -40,6 +40,10 @@ class SeenRecords:
 
         ``wide`` spares long texts the shuffle that finds copies within the batch.
         """
+        return self.unseen(distinct_wide_records(records, self.key) if wide else records.dropDuplicates(self.key), records, batch)
+
+    def unseen(self, rows: DataFrame, records: DataFrame, batch: int) -> DataFrame:
+        """The ``rows``, some or all of ``records``, that no batch before this one has handled; copies within the batch stay."""
         spans = records.groupBy(*self.partition).agg(F.min(self.offset).alias("_low"), F.max(self.offset).alias("_high"))
         first, last = F.greatest("first", "_low"), F.least("last", "_high")
         handled = (self.ranges.read(before=batch).join(spans, self.partition).where(first <= last)
@@ -50,12 +54,12 @@ class SeenRecords:
         for c in self.partition:
             same &= F.col(c) == F.col(f"_{c}")
         inside = F.col(self.offset).between(F.col("first"), F.col("last"))
-        once = distinct_wide_records(records, self.key) if wide else records.dropDuplicates(self.key)
-        return once.join(handled, same & inside, "left_anti")
+        return rows.join(handled, same & inside, "left_anti")
 
     def commit(self, batch: int, records: DataFrame) -> None:
         """Count ``records`` as handled."""
-        offsets = records.select(*self.key).distinct().withColumn("_block", F.floor(F.col(self.offset) / BLOCK))
+        offsets = (records.select(*self.key, F.floor(F.col(self.offset) / BLOCK).alias("_block"))
+                   .repartition(*self.partition, "_block").distinct())
         inside = Window.partitionBy(*self.partition, "_block").orderBy(self.offset)
         pieces = (offsets.withColumn("_run", F.col(self.offset) - F.row_number().over(inside))
                   .groupBy(*self.partition, "_block", "_run").agg(F.min(self.offset).alias("first"), F.max(self.offset).alias("last"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewstream.functions.columns import DAY, MINUTE, event_time, micros
 from viewstream.operators.joins import lookup_join
 from viewstream.operators.sessions import session_bounds, sessionize
-from viewstream.operators.windows import with_stream_clock
+from viewstream.operators.windows import arrived_before
 from viewstream.plans.categories import CATALOG_CTE, VIEWS_CTE
 from viewstream.plans.inputs import category_catalog, not_null, timed_views
 from viewstream.session import ensure_utc
@@ -138,12 +138,10 @@ def unique_product_views_ontime(views: DataFrame, gap_us: int = SESSION_GAP_US,
                                 lateness_us: int = SESSION_LATENESS_US) -> DataFrame:
     """Session-deduplicated views after dropping views that are ``lateness_us``
     or more behind the stream clock they arrived at."""
-    timed = timed_views(views, ["partition_no", "log_offset", "logged_at", "product", "user_id", "viewed_at"],
-                        ("product", "user_id", "viewed_at"))
-    clocked = with_stream_clock(timed)
-    kept = clocked.where(F.col("clock_us").isNull()
-                         | (F.col("clock_us") - micros("event_time") < F.lit(lateness_us)))
-    return unique_views(sessionize(kept, PAIR, gap_us))
+    timed = (views.where(not_null("product", "user_id", "viewed_at"))
+             .select("partition_no", "log_offset", "logged_at", *PAIR, "viewed_at", event_time("viewed_at").alias("event_time")))
+    ontime = arrived_before(timed, micros("event_time") + F.lit(lateness_us))
+    return unique_views(sessionize(ontime, PAIR, gap_us))
 
 
 def _views(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.functions.columns import iso_millis, micros
+from viewstream.functions.columns import event_time, iso_millis, micros
 from viewstream.operators.ranking import top_n_per_group
-from viewstream.operators.windows import (GRACE_US, WINDOW_US, is_closed, max_event_micros,
+from viewstream.operators.records import distinct_records
+from viewstream.operators.windows import (GRACE_US, WINDOW_US, arrived_before, is_closed, max_event_micros,
                                           tumbling_counts, with_stream_clock)
 from viewstream.plans.categories import VIEWS_CTE
 from viewstream.plans.inputs import not_null, timed_views
@@ -149,9 +150,10 @@ def late_views(views: DataFrame, size_us: int = WINDOW_US, grace_us: int = GRACE
 
 def ontime_views(views: DataFrame, size_us: int = WINDOW_US, grace_us: int = GRACE_US) -> DataFrame:
     """Timed view records whose window was still open when they arrived."""
-    clocked = with_stream_clock(timed_views(views, VIEW_COLUMNS))
+    timed = (views.where(not_null("product", "viewed_at")).select(*VIEW_COLUMNS)
+             .withColumn("event_time", event_time("viewed_at")))
     end_us = micros("event_time") - F.pmod(micros("event_time"), F.lit(size_us)) + F.lit(size_us)
-    return clocked.where(F.col("clock_us").isNull() | (end_us + F.lit(grace_us) > F.col("clock_us")))
+    return distinct_records(arrived_before(timed, end_us + F.lit(grace_us)))
 
 
 def product_best_window_ontime(views: DataFrame, size_us: int = WINDOW_US,

@@ -136,7 +136,7 @@ def test_large_classes_that_share_nodes_are_compared_in_blocks(spark, monkeypatc
 
 
 def check_classes(spark, texts: list[str]) -> None:
-    """Classes are the connected components of all similar pairs, and each named link is one."""
+    """Classes are the connected components of all similar pairs, and every link between different texts counts."""
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := t.split()) else set() for t in texts]
     linked = [{b for b in range(len(texts)) if texts[a] == texts[b]
                or sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in range(len(texts))]
@@ -148,19 +148,18 @@ def check_classes(spark, texts: list[str]) -> None:
     assert [got[k]["class_id"] for k in range(len(texts))] == classes
     for k, r in got.items():
         assert r["text_id"] == texts.index(texts[k]) and r["copies"] == texts.count(texts[k])
-        others = any(texts[b] != texts[k] and classes[b] == classes[k] for b in range(len(texts)))
-        assert (r["n_links"] > 0) == others and (r["similar_id"] in linked[k] if others else r["similar_id"] is None)
+        others = {texts.index(texts[b]) for b in linked[k] if texts[b] != texts[k]}
+        assert r["n_links"] == len(others) and r["similar_id"] == min(others, default=None)
 
 
 def test_near_copies_give_links_in_proportion(spark):
     base = words(3, 300).split()
-    links = []
     for size in (200, 400, 800):
         rows = [(k, " ".join([*base[:k % 290], f"w{k}", *base[k % 290:]])) for k in range(size)]
         got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert {r["class_id"] for r in got} == {0}
-        links.append(sum(r["n_links"] for r in got))
-    assert links[2] < 5 * links[0]
+        # Any two of these texts differ in two words only, so each is similar to all others.
+        assert {r["n_links"] for r in got} == {size - 1}
 
 
 def test_near_duplicates_of_odd_rows(spark, docs, rows):

@@ -24,13 +24,16 @@ from viewstream.sources import tables
 
 COMPANIONS = 20
 RECOMMENDATIONS = 20
-# Products and views of one block; two blocks are compared at a time.
-BLOCK_PRODUCTS = 8192
-BLOCK_VIEWS = 4_000_000
+# Products and views of one block at most; two blocks are compared at a time. Every view travels once for each block on
+# either side, so few large blocks keep that close to the size of the views.
+BLOCK_PRODUCTS = 1 << 20
+BLOCK_VIEWS = 16_000_000
+# Views of the shoppers who get their recommendations in one task.
+BLOCK_SHOPPER_VIEWS = 4_000_000
 # Shoppers of a product that travel in one row.
 SLICE = 1 << 16
-# Products whose shared viewers are counted at a time, and shared views counted at a time.
-STRIP = 64
+# Products whose shared viewers are counted at a time, and shared views or candidates counted at a time.
+STRIP = 4096
 PIECE = 1 << 22
 
 COMPANIONS_CTE = f"""{CATALOG_CTE},
@@ -80,11 +83,37 @@ def numbered(viewed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return kept(viewed.join(products, "product").join(shoppers, "user_id").select("p", "s"), "numbered-views"), products, shoppers
 
 
+def best_of_each(group: np.ndarray, value: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``n`` greatest values of each group are, greatest first, and their ranks. Equal values keep their order."""
+    order = np.lexsort((-value, group))
+    ordered = group[order]
+    rank = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return order[rank < n], rank[rank < n] + 1
+
+
+def pieces(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Cut a sequence into stretches whose ``sizes`` add up to ``PIECE`` at most, or that have one member; ``most`` limits the members."""
+    ends = np.cumsum(sizes)
+    found, low = [], 0
+    while low < len(ends):
+        done = ends[low - 1] if low else 0
+        high = min(low + most, max(low + 1, int(np.searchsorted(ends, done + PIECE, "right"))))
+        found.append((low, high))
+        low = high
+    return found
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1`` and so on, ``size`` of them, for each start."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def closest(table: pa.Table, n: int) -> pa.Table:
     """For each product of the rows marked ``own`` its ``n`` closest ones among the others: a, b, shared, either.
 
     A row has a product ``p`` and some of its ``shoppers``. Shared viewers are counted for a strip of products
-    at a time: each of their viewers adds one to every other product that this shopper viewed.
+    at a time: each of their viewers adds one to every other product that this shopper viewed. Only products that
+    share a viewer are looked at.
     """
     sides = []
     for own in (True, False):
@@ -92,7 +121,7 @@ def closest(table: pa.Table, n: int) -> pa.Table:
         lists = rows["shoppers"].combine_chunks()
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
         ids, place = np.unique(rows["p"].to_numpy(), return_inverse=True)
-        place = np.repeat(place, np.diff(lists.offsets.to_numpy()))
+        place = np.repeat(place.astype(np.int32), np.diff(lists.offsets.to_numpy()))
         sides.append((ids, place, lists.flatten().to_numpy(), np.bincount(place, minlength=len(ids))))
     (a, row, viewer, of_a), (b, column, shopper, of_b) = sides
     found = []
@@ -100,36 +129,73 @@ def closest(table: pa.Table, n: int) -> pa.Table:
         sizes = np.bincount(shopper, minlength=viewer.max() + 1)
         starts = np.cumsum(sizes) - sizes
         column = column[np.argsort(shopper, kind="stable")]
-        order = np.argsort(row, kind="stable")
-        row, viewer = row[order], viewer[order]
-        ends = np.cumsum(sizes[viewer])
-        for low in range(0, len(a), STRIP):
-            high = min(low + STRIP, len(a))
-            shared = np.zeros((high - low) * len(b), np.int64)
-            k, stop = np.searchsorted(row, [low, high])
-            while k < stop:
-                done = ends[k - 1] if k else 0
-                end = min(stop, max(k + 1, np.searchsorted(ends, done + PIECE, "right")))
-                others = sizes[viewer[k:end]]
-                place = np.repeat(starts[viewer[k:end]] - (ends[k:end] - others - done), others) + np.arange(others.sum())
-                shared += np.bincount(column[place] + np.repeat((row[k:end] - low) * len(b), others), minlength=len(shared))
-                k = end
-            shared = shared.reshape(high - low, len(b))
-            shared[a[low:high, None] == b] = 0
-            either = of_a[low:high, None] + of_b - shared
-            similarity = shared / either
-            least = np.partition(similarity, -n, axis=1)[:, -n, None] if len(b) > n else 0
-            i, j = np.nonzero((shared > 0) & (similarity >= least))
-            order = np.lexsort((j, -similarity[i, j], i))
-            i, j = i[order], j[order]
-            first = np.arange(len(i)) - np.searchsorted(i, i) < n
-            i, j = i[first], j[first]
-            found.append((a[low + i], b[j], shared[i, j], either[i, j]))
+        viewer = viewer[np.argsort(row, kind="stable")]
+        first = np.concatenate(([0], np.cumsum(of_a)))
+        views = np.concatenate(([0], np.cumsum(sizes[viewer])))[first]
+        for low, high in pieces(np.diff(views), STRIP):
+            if high == low + 1:
+                shared = np.zeros(len(b), np.int64)
+                own = viewer[first[low]:first[high]]
+                for start, end in pieces(sizes[own], len(own)):
+                    shared += np.bincount(column[spread(starts[own[start:end]], sizes[own[start:end]])], minlength=len(b))
+                j = np.flatnonzero(shared)
+                i, shared = np.full(len(j), low), shared[j]
+            else:
+                own = viewer[first[low]:first[high]]
+                other = column[spread(starts[own], sizes[own])]
+                pairs = np.repeat(np.arange(low, high) * len(b), np.diff(views[low:high + 1])) + other
+                pairs, shared = np.unique(pairs, return_counts=True)
+                i, j = np.divmod(pairs, len(b))
+            others = a[i] != b[j]
+            i, j, shared = i[others], j[others], shared[others]
+            either = of_a[i] + of_b[j] - shared
+            best, _ = best_of_each(i, shared / either, n)
+            found.append((a[i[best]], b[j[best]], shared[best], either[best]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 4
     return pa.table([pa.array(c.astype(kind)) for c, kind in zip(columns, ("i4", "i4", "i8", "i8"), strict=True)],
                     names=["a", "b", "shared", "either"])
 
 
+def recommended(viewed: pa.Table, near: pa.Table, n: int) -> pa.Table:
+    """The ``n`` best products for each shopper of ``viewed`` (p, s) that they haven't viewed: s, p, score, rank.
+
+    ``near`` has the companions ``b`` of the viewed products ``p`` with their ``near``ness.
+    """
+    p, s = viewed["p"].to_numpy(), viewed["s"].to_numpy()
+    order = np.lexsort((p, s))
+    p, s = p[order].astype(np.int64), s[order]
+    order = np.argsort(near["p"].to_numpy(), kind="stable")
+    known, b, score = near["p"].to_numpy()[order], near["b"].to_numpy()[order].astype(np.int64), near["near"].to_numpy()[order]
+    starts = np.searchsorted(known, p)
+    sizes = np.searchsorted(known, p, "right") - starts
+    shoppers, first = np.unique(s, return_index=True)
+    first = np.append(first, len(s))
+    width = max(p.max(initial=0), b.max(initial=0)) + 1
+    found = []
+    for low, high in pieces(np.add.reduceat(sizes, first[:-1]) if len(s) else sizes, len(shoppers)):
+        views = slice(first[low], first[high])
+        places = spread(starts[views], sizes[views])
+        if not len(places):
+            continue
+        group = np.repeat(np.arange(low, high), np.diff(first[low:high + 1])) * width
+        pairs = np.repeat(group, sizes[views]) + b[places]
+        order = np.argsort(pairs, kind="stable")
+        pairs, change = np.unique(pairs[order], return_index=True)
+        total = np.add.reduceat(score[places][order].astype(np.int64), change)
+        new = ~np.isin(pairs, group + p[views])
+        (i, j), total = np.divmod(pairs[new], width), total[new]
+        best, rank = best_of_each(i, total, n)
+        found.append((shoppers[i[best]], j[best], total[best], rank))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 4
+    return pa.table([pa.array(c.astype(kind)) for c, kind in zip(columns, ("i4", "i4", "i8", "i4"), strict=True)],
+                    names=["s", "p", "score", "rank"])
+
+
+def blocks_for(products: int, views: int) -> int:
+    """Into how many blocks products are dealt. Each view is sent to as many tasks, on either side."""
+    return max(4, math.ceil(products / BLOCK_PRODUCTS), math.ceil(views / BLOCK_VIEWS))
+
+
 def companions(numbers: DataFrame, n: int = COMPANIONS) -> DataFrame:
     """The ``n`` closest products ``b`` of each product ``a``, with ``shared`` viewers and viewers of ``either``.
 
@@ -138,7 +204,7 @@ def companions(numbers: DataFrame, n: int = COMPANIONS) -> DataFrame:
     products are counted in its memory and never become rows.
     """
     size = numbers.agg(F.count_distinct("p").alias("products"), F.count(F.lit(1)).alias("views")).collect()[0]
-    blocks = max(4, math.ceil(size["products"] / BLOCK_PRODUCTS), math.ceil(size["views"] / BLOCK_VIEWS))
+    blocks = blocks_for(size["products"], size["views"])
     viewers = kept(numbers.groupBy("p", F.floor(F.col("s") / SLICE).alias("_slice"))
                     .agg(F.sort_array(F.collect_list("s")).alias("shoppers")).drop("_slice"), "viewers")
     block, every = F.pmod("p", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -167,19 +233,15 @@ def shopper_recommendations(views: DataFrame, changes: DataFrame, n: int = RECOM
     millionths, so it doesn't depend on the order of addition.
     """
     numbers, products, shoppers = numbered(viewed_products(views, changes))
-    near = (companions(numbers).withColumn("_near", F.expr("CAST(shared * 1000000 div either AS int)"))
-            .groupBy("a").agg(F.collect_list(F.struct("b", "_near")).alias("_c"))
-            .select(F.col("a").alias("p"), F.col("_c.b").alias("_b"), F.col("_c._near").alias("_near")))
-    # The companions of a shopper's products reach that shopper's task as two short arrays. The viewed product goes with
-    # them and a null score, which takes it out of the candidates.
-    own = F.array(F.struct(F.col("p").alias("_b"), F.lit(None).cast("int").alias("_near")))
-    scores = (numbers.join(near, "p").repartition("s")
-              .select("s", F.explode(F.concat(own, F.arrays_zip("_b", "_near"))).alias("_c")).select("s", "_c.*")
-              .groupBy("s", F.col("_b").alias("p"))
-              .agg(F.sum("_near").alias("score"), F.count(F.when(F.col("_near").isNull(), 1)).alias("_viewed"))
-              .where("_viewed = 0").drop("_viewed"))
-    return (top_n_per_group(scores, ["s"], [F.desc("score"), F.asc("p")], n)
-            .join(products, "p").join(shoppers, "s").select("user_id", "product", "score", "rank"))
+    near = kept(companions(numbers).select(F.col("a").alias("p"), "b", F.expr("CAST(shared * 1000000 div either AS int)").alias("near")),
+                "companions")
+    # Shoppers are dealt into blocks. A block gets the companions of its products once, however many of its shoppers viewed them.
+    blocks = max(8, math.ceil(numbers.count() / BLOCK_SHOPPER_VIEWS))
+    viewed = numbers.withColumn("block", F.pmod("s", F.lit(blocks)))
+    close = viewed.select("block", "p").distinct().join(near, "p").select("block", "p", "b", "near").toDF("_block", "p", "b", "near")
+    best = viewed.groupBy("block").cogroup(close.groupBy("_block")).applyInArrow(
+        lambda own, others: recommended(own, others, n), "s int, p int, score long, rank int")
+    return best.join(products, "p").join(shoppers, "s").select("user_id", "product", "score", "rank")
 
 
 def also_viewed_products_from_logs(spark: SparkSession, folder: str) -> DataFrame:

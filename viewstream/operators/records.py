@@ -35,7 +35,7 @@ def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
 
 def distinct_wide_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
                           columns: Sequence[str] | None = None) -> DataFrame:
-    """``distinct_records`` for rows with long texts, which hardly any leave their task.
+    """``distinct_records`` for wide rows, which hardly any leave their task.
 
     Repeated keys are found from the key columns alone. Their hash values, at
     most ``MARKS`` numbers, are broadcast; rows without such a value were
@@ -46,7 +46,7 @@ def distinct_wide_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
     repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select(F.pmod(F.xxhash64(*key), F.lit(MARKS)).alias("_mark")).distinct())
     once = rows.join(F.broadcast(repeated), "_mark", "left_anti")
-    several = rows.join(F.broadcast(repeated), "_mark", "left_semi").distinct()
+    several = rows.join(F.broadcast(repeated), "_mark", "left_semi").dropDuplicates(list(key))
     return once.unionByName(several).drop("_mark")
 
 

@@ -23,11 +23,14 @@ def window_start(time_col: str | Column, size_us: int = WINDOW_US) -> Column:
 
 
 def tumbling_counts(views: DataFrame, keys: Sequence[str], size_us: int = WINDOW_US,
-                    time_col: str = "event_time") -> DataFrame:
+                    time_col: str = "event_time", weight: str | None = None) -> DataFrame:
     """Rows per key in every epoch-aligned window ``[start, start + size)``
-    that holds at least one row. Columns: keys, window_start, window_end, count."""
+    that holds at least one row. Columns: keys, window_start, window_end, count.
+
+    With ``weight`` a row counts as many times as that column says."""
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("bigint")
     return (views.groupBy(*keys, window_start(time_col, size_us).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("count"))
+            .agg(count.alias("count"))
             .withColumn("window_end", F.timestamp_micros(micros("window_start") + F.lit(size_us)))
             .select(*keys, "window_start", "window_end", "count"))
 

@@ -144,7 +144,7 @@ def word_count_stream(spark: SparkSession, landing: str | DataFrame, root: str,
     def fold(batch_df: DataFrame, batch: int) -> None:
         if seen.is_committed(batch):
             return
-        books = seen.fresh(batch_df, batch, wide=True).where("title IS NOT NULL AND contents IS NOT NULL")
+        books = seen.fresh(batch_df, batch).where("title IS NOT NULL AND contents IS NOT NULL")
         staging.write(batch, books.select(F.explode(words("contents")).alias("word"), "title"))
         counts = staging.read(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         index.upsert(batch, with_added(index, batch, counts, ["count"]))
@@ -343,9 +343,10 @@ def product_best_window_stream(spark: SparkSession, landing: str | DataFrame, ro
         timed = _timed(batch_df, ["product", "viewed_at"])
         end_us = micros("event_time") - F.pmod(micros("event_time"), F.lit(size_us)) + F.lit(size_us)
         ontime = progress.seen.fresh(arrived_before(timed, end_us + F.lit(grace_us), clock_before), batch)
-        fresh = tumbling_counts(ontime, ["product"], size_us).select("product", "window_start", "count")
-        windows = (open_windows.read(before=batch).unionByName(fresh)
-                   .groupBy("product", "window_start").agg(F.sum("count").cast("bigint").alias("count"))).persist()
+        # Open windows go on with the count that they have.
+        counted = (open_windows.read(before=batch).withColumnRenamed("window_start", "event_time")
+                   .unionByName(ontime.select("product", "event_time", F.lit(1).cast("long").alias("count"))))
+        windows = tumbling_counts(counted, ["product"], size_us, weight="count").select("product", "window_start", "count").persist()
         clock_after = _clock_after(timed, clock_before)
         closes = micros("window_start") + F.lit(size_us + grace_us) <= F.lit(clock_after).cast("long")
         closed = (windows.where(closes)

@@ -35,12 +35,9 @@ class SeenRecords:
     def is_committed(self, batch: int) -> bool:
         return self.ranges.is_committed(batch)
 
-    def fresh(self, records: DataFrame, batch: int, wide: bool = False) -> DataFrame:
-        """The distinct ``records`` that no batch before this one has handled.
-
-        ``wide`` spares long texts the shuffle that finds copies within the batch.
-        """
-        return self.unseen(distinct_wide_records(records, self.key) if wide else records.dropDuplicates(self.key), records, batch)
+    def fresh(self, records: DataFrame, batch: int) -> DataFrame:
+        """The distinct ``records`` that no batch before this one has handled. Those delivered once stay where they are."""
+        return self.unseen(distinct_wide_records(records, self.key), records, batch)
 
     def unseen(self, rows: DataFrame, records: DataFrame, batch: int) -> DataFrame:
         """The ``rows``, some or all of ``records``, that no batch before this one has handled; copies within the batch stay."""
@@ -54,7 +51,8 @@ class SeenRecords:
         for c in self.partition:
             same &= F.col(c) == F.col(f"_{c}")
         inside = F.col(self.offset).between(F.col("first"), F.col("last"))
-        return rows.join(handled, same & inside, "left_anti")
+        # One row for each range and block of offsets.
+        return rows.join(F.broadcast(handled), same & inside, "left_anti")
 
     def commit(self, batch: int, records: DataFrame) -> None:
         """Count ``records`` as handled."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewstream.operators.windows import tumbling_counts
+from viewstream.plans.inputs import clean_views
 from viewstream.streaming.seen import SeenRecords
 
 
@@ -31,6 +32,12 @@ def stay_in_their_task(rows) -> bool:
     return len(found) == 4 and all(r["n"] == 1 for r in found)
 
 
+def test_clean_views_moves_only_copies(spark, unmeasured):
+    cleaned = clean_views(views_in_four_tasks(spark))
+    assert sorted(r["log_offset"] for r in cleaned.collect()) == list(range(40))
+    assert stay_in_their_task(cleaned)
+
+
 def test_new_records_of_a_batch_stay_where_they_are(spark, tmp_path, unmeasured):
     views = views_in_four_tasks(spark)
     seen = SeenRecords(spark, str(tmp_path / "seen"))

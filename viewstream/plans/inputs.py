@@ -46,8 +46,9 @@ def clean_views(views: DataFrame) -> DataFrame:
     """The common input of the view jobs: one row per record with a product and
     an event time, the stored time kept and the millisecond event time added."""
     cols = ["partition_no", "log_offset", "logged_at", "product", "user_id", "viewed_at"]
-    return (timed_views(views, cols)
-            .select(*cols, "event_time"))
+    # Only record keys are held and shuffled to find copies, not whole rows.
+    return (distinct_wide_records(views.where(not_null("product", "viewed_at")), columns=cols)
+            .select(*cols, event_time("viewed_at").alias("event_time")))
 
 
 def product_view_counts(views: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from viewstream.operators.windows import tumbling_counts
 from viewstream.plans.inputs import clean_views
+from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
 from viewstream.streaming.seen import SeenRecords
 
 
@@ -52,3 +55,12 @@ def test_windows_go_on_with_the_counts_they_have(spark):
     got = tumbling_counts(rows.withColumn("event_time", F.timestamp_seconds("t")), ["product"], weight="n")
     assert {(r["product"], r["s"], r["count"]) for r in got.withColumn("s", F.unix_seconds("window_start")).collect()} == {
         ("a", 0, 6), ("a", 300, 1), ("b", 0, 2)}
+
+
+def test_stored_results_are_packed_tightly(spark, tmp_path):
+    rows = spark.range(3)
+    BatchFolders(spark, f"{tmp_path}/a").write(0, rows)
+    VersionedTable(spark, f"{tmp_path}/b", rows.schema).commit(0, rows)
+    UpsertIndex(spark, f"{tmp_path}/c", ["id"], rows.schema).upsert(0, rows)
+    files = [f for part in ("a/batch=0", "b/v=0", "c/v=0/*") for f in glob.glob(f"{tmp_path}/{part}/*.parquet")]
+    assert len(files) >= 3 and all(".zstd." in f for f in files)

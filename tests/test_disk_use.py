@@ -7,6 +7,8 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from viewstream.functions.columns import SECOND
+from viewstream.operators.sessions import bucket_summaries
 from viewstream.operators.windows import tumbling_counts
 from viewstream.plans.inputs import clean_views
 from viewstream.sinks.versioned import BatchFolders, UpsertIndex, VersionedTable
@@ -64,3 +66,17 @@ def test_stored_results_are_packed_tightly(spark, tmp_path):
     UpsertIndex(spark, f"{tmp_path}/c", ["id"], rows.schema).upsert(0, rows)
     files = [f for part in ("a/batch=0", "b/v=0", "c/v=0/*") for f in glob.glob(f"{tmp_path}/{part}/*.parquet")]
     assert len(files) >= 3 and all(".zstd." in f for f in files)
+
+
+def test_only_views_of_frequent_keys_move_before_they_are_chained(spark, unmeasured):
+    # Every product has one view, except for one with 400 of them within a minute. Few others are taken as frequent.
+    views = spark.range(0, 8000, 1, 4).select(
+        F.when(F.col("id") % 20 == 0, "often").otherwise(F.col("id").cast("string")).alias("product"), F.col("id").alias("log_offset"),
+        F.timestamp_millis(F.col("id") * 5).alias("viewed_at"))
+    summaries = bucket_summaries(views, ["product"], 60 * SECOND, "viewed_at")
+    often = summaries.where("product = 'often'").collect()
+    assert [(r["_start"], r["_end"], r["_last_offset"], r["_views"]) for r in often] == [(0, 7980 * 5000, 7980, 400)]
+    parts = (summaries.where("product <> 'often'").groupBy(F.spark_partition_id().alias("part"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.floor(F.col("_last_offset") / 2000)).alias("tasks")).collect())
+    assert sum(r["n"] for r in parts) == 7600
+    assert sum(r["n"] for r in parts if r["tasks"] == 1) > 6000

@@ -3,10 +3,11 @@
 Views of a key at most ``gap`` apart chain into one session. All views that
 fall into one epoch-aligned bucket of width ``gap`` are less than ``gap``
 apart, so they always share a session. The job therefore first reduces the
-views to one summary per (key, bucket) with a partial aggregate, which
-absorbs hot keys map-side, and then chains the bucket summaries of each key
-in time order. The chaining step sees at most one row per bucket of a key,
-which grows with the time span, not with the number of views.
+views of frequent keys to one summary per (key, bucket) with a partial aggregate,
+which absorbs hot keys map-side, and then chains the summaries of each key
+in time order. The chaining step sees at most one row per bucket of a frequent key,
+which grows with the time span, not with the number of views. All other keys
+have few views each, which are shuffled once, by the chaining step.
 
 The same chaining merges stored sessions with new views, which is how the
 incremental and streaming forms extend sessions across runs.
@@ -24,21 +25,32 @@ from viewstream.functions.columns import micros
 # Summary of a run of views: first and last event time (epoch us), the view
 # that arrived last (greatest offset) and how many views it holds.
 SUMMARY = ["_start", "_end", "_last_offset", "_last_viewed_at", "_views"]
+# The share of all views from which on a key is sure to count as frequent.
+FREQUENT = 0.001
 
 
 def bucket_summaries(views: DataFrame, keys: Sequence[str], gap_us: int,
                      time_col: str = "event_time", offset_col: str = "log_offset",
                      value_col: str = "viewed_at") -> DataFrame:
-    """One summary row per key and gap-wide time bucket."""
-    t = micros(time_col)
-    return (views.withColumn("_t", t)
-            .groupBy(*keys, F.floor(F.col("_t") / F.lit(gap_us)).alias("_bucket"))
-            .agg(F.min("_t").alias("_start"),
-                 F.max("_t").alias("_end"),
-                 F.max(offset_col).alias("_last_offset"),
-                 F.max_by(value_col, offset_col).alias("_last_viewed_at"),
-                 F.count(F.lit(1)).alias("_views"))
-            .drop("_bucket"))
+    """Summaries that ``chain`` merges: one row per gap-wide time bucket of a frequent key, and one per view of any other key.
+
+    Views of other keys are mostly alone in their bucket, so they stay where they are until they are chained.
+    """
+    timed = views.withColumn("_t", micros(time_col)).withColumn("_key", F.xxhash64(*keys))
+    # At most 1 / FREQUENT hash values.
+    frequent = F.broadcast(timed.stat.freqItems(["_key"], FREQUENT).select(F.explode("_key_freqItems").alias("_key")))
+    single = timed.join(frequent, "_key", "left_anti").select(
+        *keys, F.col("_t").alias("_start"), F.col("_t").alias("_end"), F.col(offset_col).alias("_last_offset"),
+        F.col(value_col).alias("_last_viewed_at"), F.lit(1).cast("long").alias("_views"))
+    combined = (timed.join(frequent, "_key", "left_semi")
+                .groupBy(*keys, F.floor(F.col("_t") / F.lit(gap_us)).alias("_bucket"))
+                .agg(F.min("_t").alias("_start"),
+                     F.max("_t").alias("_end"),
+                     F.max(offset_col).alias("_last_offset"),
+                     F.max_by(value_col, offset_col).alias("_last_viewed_at"),
+                     F.count(F.lit(1)).alias("_views"))
+                .drop("_bucket"))
+    return single.unionByName(combined)
 
 
 def chain(summaries: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:

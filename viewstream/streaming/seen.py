@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,23 @@ from viewstream import schemas
 from viewstream.operators.records import distinct_wide_records
 from viewstream.sinks.versioned import VersionedTable
 
-# Offsets that are looked up or merged together.
-BLOCK = 1 << 16
+# Offsets that are looked up or merged together: as many as one of Spark's bitmaps has bits.
+BLOCK = 1 << 15
+
+
+def _runs(first: Column, last: Column, bits: Column) -> Column:
+    """The runs of offsets between ``first`` and ``last`` whose bit is set, as an array of structs."""
+    def is_set(offset: Column) -> Column:
+        position = F.pmod(offset, F.lit(BLOCK))
+        byte = F.conv(F.hex(F.substring(bits, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")) == 1
+
+    offsets = F.filter(F.sequence(first, last), is_set)
+    starts = F.filter(offsets, lambda o: (o == first) | ~is_set(o - 1))
+    ends = F.filter(offsets, lambda o: (o == last) | ~is_set(o + 1))
+    runs = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("first"), end.alias("last")))
+    whole = F.bitmap_count(bits) == last - first + 1
+    return F.when(whole, F.array(F.struct(first.alias("first"), last.alias("last")))).otherwise(runs)
 
 
 class SeenRecords:
@@ -56,12 +71,11 @@ class SeenRecords:
 
     def commit(self, batch: int, records: DataFrame) -> None:
         """Count ``records`` as handled."""
-        offsets = (records.select(*self.key, F.floor(F.col(self.offset) / BLOCK).alias("_block"))
-                   .repartition(*self.partition, "_block").distinct())
-        inside = Window.partitionBy(*self.partition, "_block").orderBy(self.offset)
-        pieces = (offsets.withColumn("_run", F.col(self.offset) - F.row_number().over(inside))
-                  .groupBy(*self.partition, "_block", "_run").agg(F.min(self.offset).alias("first"), F.max(self.offset).alias("last"))
-                  .drop("_block", "_run"))
+        # Tasks send one bitmap for each block, not the offsets.
+        blocks = records.groupBy(*self.partition, F.floor(F.col(self.offset) / BLOCK).alias("_block")).agg(
+            F.min(self.offset).alias("_low"), F.max(self.offset).alias("_high"),
+            F.bitmap_construct_agg(F.pmod(self.offset, F.lit(BLOCK))).alias("_bits"))
+        pieces = blocks.select(*self.partition, F.inline(_runs(F.col("_low"), F.col("_high"), F.col("_bits"))))
         before = Window.partitionBy(*self.partition).orderBy("first", "last")
         reach = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
         merged = (self.ranges.read(before=batch).unionByName(pieces)
